@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import gold, normalize, silver
+from daybook.plans import analytics, gold, normalize, silver
 from daybook.session import use_utc
 from daybook.sources.landed import Landed
 
@@ -111,3 +111,73 @@ def name_dimension(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_squad_names(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
     return gold.unmatched_squad_names(t.squad_roster, t.player_feed)
+
+
+# Player, team, gameweek and fixture analyses
+
+def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_change_events(load_player_daily(_landed(spark, root)))
+
+
+def status_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.status_change_log(load_player_daily(_landed(spark, root)))
+
+
+def fixture_reschedule_log(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fixture_reschedule_log(normalize.fixtures_daily(_landed(spark, root).fixture_feed))
+
+
+def gameweek_deadline_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.gameweek_deadline_changes(normalize.gameweeks_daily(_landed(spark, root).gameweek_feed))
+
+
+def team_rename_log(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_rename_log(normalize.teams_daily(_landed(spark, root).team_feed))
+
+
+def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_market_summary(load_silver_player_daily(_landed(spark, root)))
+
+
+def position_price_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.position_price_distribution(load_silver_player_daily(_landed(spark, root)))
+
+
+def team_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_daily_summary(load_player_daily(_landed(spark, root)))
+
+
+def top_movers_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_movers_per_day(load_silver_player_daily(_landed(spark, root)))
+
+
+def ownership_calendar_change(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ownership_calendar_change(load_silver_player_daily(_landed(spark, root)))
+
+
+def ownership_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ownership_trend_slope(load_silver_player_daily(_landed(spark, root)))
+
+
+def approx_ownership_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_ownership_quantiles(load_silver_player_daily(_landed(spark, root)))
+
+
+def player_gameweek_points(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_gameweek_points(load_player_daily(_landed(spark, root)))
+
+
+def rolling_form(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_form(analytics.player_gameweek_points(load_player_daily(_landed(spark, root))))
+
+
+def league_standings(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.league_standings(_landed(spark, root).fixture_feed)
+
+
+def fixture_difficulty_next5(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fixture_difficulty_next(_landed(spark, root).fixture_feed, 5)
+
+
+def fixture_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fixture_player_stats(_landed(spark, root).fixture_feed)
