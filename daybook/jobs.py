@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import analytics, gold, normalize, silver
+from daybook.plans import analytics, gold, managers, normalize, silver
 from daybook.session import use_utc
 from daybook.sources.landed import Landed
 
@@ -181,3 +181,74 @@ def fixture_difficulty_next5(spark: SparkSession, root: str) -> DataFrame:
 
 def fixture_player_stats(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fixture_player_stats(_landed(spark, root).fixture_feed)
+
+
+# Tracked managers
+
+def _final_payloads(t: Landed) -> DataFrame:
+    return managers.final_pick_payloads(t.manager_picks, t.gameweek_feed)
+
+
+def _distinct_transfers(t: Landed) -> DataFrame:
+    return managers.distinct_transfers(normalize.manager_transfers_daily(t.manager_transfers))
+
+
+def _history_final(t: Landed) -> DataFrame:
+    return managers.gw_history_final_merge(normalize.manager_gw_history_daily(t.manager_history))
+
+
+def tracked_ownership(spark: SparkSession, root: str) -> DataFrame:
+    return managers.tracked_ownership(_final_payloads(_landed(spark, root)))
+
+
+def chip_usage(spark: SparkSession, root: str) -> DataFrame:
+    return managers.chip_usage(_final_payloads(_landed(spark, root)))
+
+
+def captain_returns(spark: SparkSession, root: str) -> DataFrame:
+    t = _landed(spark, root)
+    points = analytics.player_gameweek_points(load_player_daily(t))
+    return managers.captain_returns(_final_payloads(t), points)
+
+
+def ownership_gap(spark: SparkSession, root: str) -> DataFrame:
+    t = _landed(spark, root)
+    points = analytics.player_gameweek_points(load_player_daily(t), extra=("selected_by_percent",))
+    return managers.ownership_gap(managers.tracked_ownership(_final_payloads(t)), points)
+
+
+def approx_distinct_owners(spark: SparkSession, root: str) -> DataFrame:
+    return managers.approx_distinct_owners(_landed(spark, root).manager_picks)
+
+
+def transfer_log_distinct_merge(spark: SparkSession, root: str) -> DataFrame:
+    return managers.transfer_log_distinct_merge(_distinct_transfers(_landed(spark, root)))
+
+
+def transfer_activity_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    return managers.transfer_activity_by_gameweek(_distinct_transfers(_landed(spark, root)))
+
+
+def heavy_hitter_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return managers.heavy_hitter_transfers(_distinct_transfers(_landed(spark, root)))
+
+
+def transfer_cost_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _landed(spark, root)
+    return managers.transfer_cost_check(_distinct_transfers(t), t.player_feed)
+
+
+def gw_history_final_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _history_final(_landed(spark, root))
+
+
+def manager_league_table(spark: SparkSession, root: str) -> DataFrame:
+    return managers.manager_league_table(_history_final(_landed(spark, root)))
+
+
+def manager_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    return managers.manager_rank_movement(_history_final(_landed(spark, root)))
+
+
+def manager_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    return managers.manager_season_summary(_history_final(_landed(spark, root)))

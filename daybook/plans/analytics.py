@@ -184,16 +184,18 @@ def approx_ownership_quantiles(silver: DataFrame, accuracy: int = 10_000) -> Dat
 
 # Gameweek points
 
-def player_gameweek_points(players: DataFrame) -> DataFrame:
-    """Per player and gameweek, figures from the last snapshot taken while it was current."""
-    rows = players.where(F.col("current_gw").isNotNull()).select(
-        "id", "current_gw", "snapshot_date", "event_points", "total_points", "minutes")
-    last = latest_per_key(rows, ["id", "current_gw"], ["snapshot_date"],
-                          ["snapshot_date", "event_points", "total_points", "minutes"])
+def player_gameweek_points(players: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per player and gameweek, figures from the last snapshot taken while it was current.
+
+    ``extra`` player columns of that snapshot are carried after the standard ones.
+    """
+    values = ["snapshot_date", "event_points", "total_points", "minutes", *extra]
+    rows = players.where(F.col("current_gw").isNotNull()).select("id", "current_gw", *values)
+    last = latest_per_key(rows, ["id", "current_gw"], ["snapshot_date"], values)
     return last.select(
         F.col("id").alias("player_id"), F.col("current_gw").alias("gameweek"),
         F.col("event_points").alias("points"), "total_points", "minutes",
-        F.col("snapshot_date").alias("as_of"))
+        F.col("snapshot_date").alias("as_of"), *extra)
 
 
 def rolling_form(gw_points: DataFrame, span: int = 4) -> DataFrame:
