@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def is_untrimmed(col: Column) -> Column:
@@ -14,7 +15,7 @@ def is_untrimmed(col: Column) -> Column:
     return col.rlike(r"^\s|\s$")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: s if s is None else unicodedata.normalize("NFC", s))
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import analytics, gold, managers, normalize, silver
+from daybook.plans import analytics, dimensions, gold, managers, normalize, quality, silver
+from daybook.session import fresh_dir
 from daybook.session import use_utc
 from daybook.sources.landed import Landed
 
@@ -252,3 +253,38 @@ def manager_rank_movement(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return managers.manager_season_summary(_history_final(_landed(spark, root)))
+
+
+# Data quality
+
+def snapshot_inventory(spark: SparkSession, root: str, as_of: str = "2025-11-15") -> DataFrame:
+    t = _landed(spark, root)
+    return quality.snapshot_inventory({name: getattr(t, name) for name in quality.INVENTORY_TABLES}, as_of)
+
+
+def payload_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict per manager profile request; unusable requests go to a quarantine table."""
+    verdicts, quarantine = quality.payload_verdicts(_landed(spark, root).entry_payloads)
+    quarantine.write.mode("errorifexists").parquet(f"{fresh_dir(spark, 'entry-quarantine')}/entry_payloads")
+    return verdicts
+
+
+def player_feed_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Findings per player feed row, written to a quarantine table; clean rows are written on."""
+    t = _landed(spark, root)
+    findings = quality.player_feed_findings(t.player_feed, t.team_feed, t.position_types)
+    out = fresh_dir(spark, "player-feed-checks")
+    findings.write.parquet(f"{out}/quarantine")
+    kept = spark.read.parquet(f"{out}/quarantine")
+    quality.rows_without_findings(t.player_feed, kept).write.parquet(f"{out}/clean")
+    return kept
+
+
+# Keyed player tables
+
+def player_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.merge_player_dimension(None, load_player_daily(_landed(spark, root)))
+
+
+def current_player_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.upsert_player_state(None, load_silver_player_daily(_landed(spark, root)))
