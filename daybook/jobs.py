@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import analytics, dimensions, gold, managers, normalize, quality, silver
+from daybook.plans import analytics, dimensions, gold, managers, normalize, quality, silver, warehouse
+from daybook.sources import archive, catalog, storage
 from daybook.session import fresh_dir
 from daybook.session import use_utc
 from daybook.sources.landed import Landed
@@ -288,3 +289,79 @@ def player_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def current_player_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.upsert_player_state(None, load_silver_player_daily(_landed(spark, root)))
+
+
+# Stores, archive and whole runs
+
+SNAPSHOT_CORE_COLUMNS = ("snapshot_date", "snapshot_ts", "landed_at", "id", "code", "web_name", "team",
+                         "element_type", "status", "news", "now_cost", "selected_by_percent",
+                         "transfers_in_event", "transfers_out_event", "total_points", "event_points",
+                         "form", "minutes", "photo")
+
+
+def snapshot_overwrite_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Write every player feed run in run order into a fresh store; return what it holds."""
+    t = _landed(spark, root)
+    store = f"{fresh_dir(spark, 'player-feed-store')}/player_feed"
+    storage.write_runs_in_order(t.player_feed, store)
+    return spark.read.parquet(store).select(*SNAPSHOT_CORE_COLUMNS)
+
+
+def stringify_complex_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze fixture and gameweek tables with lists and structs as JSON text."""
+    from daybook.functions.nested import stringify_complex
+
+    t = _landed(spark, root)
+    ns = _fresh_namespace(spark, "bronze")
+    catalog.save_table(stringify_complex(normalize.fixtures_daily(t.fixture_feed)), ns, "bronze_fixtures")
+    catalog.save_table(stringify_complex(normalize.gameweeks_daily(t.gameweek_feed)), ns, "bronze_events_daily")
+    return spark.table(f"`{ns}`.bronze_fixtures")
+
+
+def raw_archive_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Archive each day's bootstrap document, then rebuild the player table from the archive."""
+    t = _landed(spark, root)
+    path = f"{fresh_dir(spark, 'raw-archive')}/bootstrap"
+    archive.write_archive(
+        archive.bootstrap_documents(t.player_feed, t.team_feed, t.position_types, t.gameweek_feed), path)
+    replayed = archive.replay_tables(archive.read_archive(spark, path))
+    return normalize.player_daily(replayed["player_feed"], replayed["team_feed"],
+                                  replayed["position_types"], replayed["gameweek_feed"])
+
+
+def daily_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed day into eight fresh snapshot stores; report what was written."""
+    _landed(spark, root)
+    return warehouse.ingest(spark, root, fresh_dir(spark, "snapshots"))
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all days, then rebuild bronze, silver and gold in a fresh namespace."""
+    t = _landed(spark, root)
+    store = fresh_dir(spark, "snapshots")
+    warehouse.ingest(spark, root, store)
+    ns = _fresh_namespace(spark, "warehouse")
+    return warehouse.refresh(spark, store, ns, t.squad_roster)
+
+
+def incremental_silver_refresh(spark: SparkSession, root: str, cutoff: str = "2025-10-15") -> DataFrame:
+    """Build silver up to ``cutoff``, then add the later days without rewriting earlier ones."""
+    from pyspark.sql import functions as F
+
+    t = _landed(spark, root)
+    store = f"{fresh_dir(spark, 'silver')}/silver_player_daily"
+    players = load_player_daily(t)
+    storage.write_snapshot(silver.silver_player_daily(players).where(F.col("snapshot_date") <= cutoff),
+                           store)
+    history = spark.read.parquet(store)
+    later = players.where(F.col("snapshot_date") > cutoff)
+    storage.write_snapshot(silver.extend_silver(history, later), store)
+    return spark.read.parquet(store).select(*silver.SILVER_COLUMNS)
+
+
+def _fresh_namespace(spark: SparkSession, purpose: str) -> str:
+    import uuid
+
+    name = f"daybook_{purpose}_{uuid.uuid4().hex[:12]}"
+    catalog.ensure_namespace(spark, name, fresh_dir(spark, f"namespace-{purpose}"))
+    return name

@@ -266,3 +266,33 @@ SELECT request_id, snapshot_date, entry_id, status,
   octet_length(encode(body))::BIGINT AS body_bytes
 FROM entry_payloads
 """
+
+MANAGER_ENTRY_DAILY_SQL = f"""
+WITH e AS (SELECT * FROM entry_payloads {LATEST_RUN}),
+ok AS (
+  SELECT * FROM e
+  WHERE status = 200 AND body IS NOT NULL AND coalesce(json_valid(body), false)
+    AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, entry_id ORDER BY request_id) = 1
+),
+j AS (
+  SELECT snapshot_date, snapshot_ts, entry_id, json_transform(body, '{{
+    "id": "BIGINT", "joined_time": "VARCHAR", "started_event": "BIGINT", "favourite_team": "BIGINT",
+    "player_first_name": "VARCHAR", "player_last_name": "VARCHAR", "player_region_id": "BIGINT",
+    "player_region_name": "VARCHAR", "player_region_iso_code_short": "VARCHAR",
+    "summary_overall_points": "BIGINT", "summary_overall_rank": "BIGINT", "summary_event_points": "BIGINT",
+    "current_event": "BIGINT",
+    "leagues": {{"classic": [{{"entry_rank": "BIGINT", "id": "BIGINT", "name": "VARCHAR"}}], "h2h": ["VARCHAR"],
+                "cup": {{"status": {{"qualification_state": "VARCHAR"}}}}}},
+    "name": "VARCHAR", "name_change_blocked": "BOOLEAN", "last_deadline_bank": "BIGINT",
+    "last_deadline_value": "BIGINT", "last_deadline_total_transfers": "BIGINT"}}') AS b
+  FROM ok
+)
+SELECT snapshot_date, snapshot_ts, entry_id, b.id, b.joined_time, b.started_event, b.favourite_team,
+       b.player_first_name, b.player_last_name, b.player_region_id, b.player_region_name,
+       b.player_region_iso_code_short, b.summary_overall_points, b.summary_overall_rank,
+       b.summary_event_points, b.current_event, b.leagues.classic AS leagues_classic,
+       b.leagues.h2h AS leagues_h2h, b.leagues.cup.status.qualification_state AS leagues_cup_status_qualification_state,
+       b.name, b.name_change_blocked, b.last_deadline_bank, b.last_deadline_value, b.last_deadline_total_transfers
+FROM j
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numeric import guarded_ratio, tenths
@@ -117,3 +117,25 @@ SELECT entry_id, event AS gameweek, element_in AS player_in_id, element_out AS p
        snapshot_ts
 FROM ({MANAGER_TRANSFERS_DAILY_SQL})
 """
+
+
+def extend_silver(history: DataFrame, new_players: DataFrame, context_rows: int = 7) -> DataFrame:
+    """Silver rows for newly landed days only, exactly as a full rebuild would give them.
+
+    ``history`` is the silver table so far and ``new_players`` the player rows of days after
+    it. Only each player's last ``context_rows`` silver rows (the furthest any lag reaches) and
+    first price are read back from the history; the trends of the new rows are computed over
+    that context and the context rows are dropped again.
+    """
+    base_cols = [name for name, _ in SILVER_BASE]
+    newest = Window.partitionBy("player_id").orderBy(F.col("snapshot_date").desc())
+    context = (history.withColumn("_k", F.row_number().over(newest))
+               .where(F.col("_k") <= context_rows).select(*base_cols, F.lit(False).alias("_new")))
+    first = history.groupBy("player_id").agg(
+        F.min_by(F.struct("price_m"), "snapshot_date")["price_m"].alias("_first_price"),
+        F.lit(True).alias("_known"))
+    rows = context.unionByName(silver_base(new_players).withColumn("_new", F.lit(True)))
+    trended = with_player_trends(rows).where("_new").join(first, "player_id", "left")
+    since_start = F.when(F.col("_known").isNotNull(), F.col("price_m") - F.col("_first_price")) \
+        .otherwise(F.col("price_chg_since_start"))
+    return trended.withColumn("price_chg_since_start", since_start).select(*SILVER_COLUMNS)

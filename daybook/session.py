@@ -24,7 +24,8 @@ def build_session(master: str | None = None, app_name: str = "daybook",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false",
+                                  "spark.ui.showConsoleProgress": "false", **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
