@@ -365,3 +365,7 @@ def _fresh_namespace(spark: SparkSession, purpose: str) -> str:
     name = f"daybook_{purpose}_{uuid.uuid4().hex[:12]}"
     catalog.ensure_namespace(spark, name, fresh_dir(spark, f"namespace-{purpose}"))
     return name
+
+
+def transfer_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    return managers.transfer_flow_rank(_distinct_transfers(_landed(spark, root)))

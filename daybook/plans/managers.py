@@ -184,6 +184,18 @@ def transfer_cost_check(transfers: DataFrame, player_feed: DataFrame) -> DataFra
         cost.alias("feed_cost"), (F.col("element_in_cost") - cost).alias("cost_diff"))
 
 
+def transfer_flow_rank(transfers: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Stationary score of every traded player over the graph of players sold for players bought.
+
+    Edge weight u -> v is the number of distinct transfers selling u for v.
+    """
+    from daybook.operators.graph import stationary_scores
+
+    edges = transfers.groupBy(F.col("element_out").alias("src"), F.col("element_in").alias("dst")) \
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return stationary_scores(edges, damping).select(F.col("id").alias("player_id"), "score")
+
+
 # Season history
 
 HISTORY_FINAL_COLUMNS = ("entry_id", "event", "points", "total_points", "rank", "overall_rank",

@@ -49,3 +49,35 @@ def test_distinct_merge_by_days_equals_one_pass(spark, root):
     replay = m.distinct_transfers(unmerged_days(daily, merged), merged)
     whole = m.distinct_transfers(daily)
     assert sorted(spark_rows(merged)) == sorted(spark_rows(whole)) == sorted(spark_rows(replay))
+
+
+def test_flow_rank_is_the_fixed_point(spark, root, duck):
+    import numpy as np
+    got = dict(spark_rows(jobs.transfer_flow_rank(spark, root)))
+    edges = duck.sql(f"SELECT element_out, element_in, count(*) FROM ({m.TRANSFER_LOG_DISTINCT_MERGE_SQL}) GROUP BY 1, 2").fetchall()
+    ids = sorted({u for u, _, _ in edges} | {v for _, v, _ in edges})
+    ix = {v: i for i, v in enumerate(ids)}
+    w = np.zeros((len(ids), len(ids)))
+    for u, v, c in edges:
+        w[ix[u], ix[v]] += c
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    r = np.full(len(ids), 1 / len(ids))
+    for _ in range(5000):
+        nxt = 0.15 / len(ids) + 0.85 * (r @ p + r[out == 0].sum() / len(ids))
+        done = np.abs(nxt - r).sum() < 1e-15
+        r = nxt
+        if done:
+            break
+    assert set(got) == set(ids)
+    assert sum(abs(got[v] - r[ix[v]]) for v in ids) < 1e-6
+    assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_competition_rank_on_small_rows(spark):
+    from daybook.operators.ranking import competition_rank
+    # Made-up points for the test, with ties and a null.
+    rows = [(1, "a", 50), (1, "b", 70), (1, "c", 50), (1, "d", None), (1, "e", 40), (2, "a", 10)]
+    df = spark.createDataFrame(rows, "event bigint, entry_id string, total_points bigint")
+    got = {(r[0], r[1]): r[3] for r in competition_rank(df, ["event"], "total_points", "rk").collect()}
+    assert got == {(1, "b"): 1, (1, "a"): 2, (1, "c"): 2, (1, "e"): 4, (1, "d"): 5, (2, "a"): 1}

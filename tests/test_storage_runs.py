@@ -14,20 +14,8 @@ from daybook.sources import storage
 from daybook.sources.landed import Landed
 from tests.compare import assert_same, duck_rows, spark_rows
 
-STORE_SQL = {
-    "player_daily": normalize.PLAYER_DAILY_SQL,
-    "teams_daily": normalize.TEAMS_DAILY_SQL,
-    "events_daily": normalize.GAMEWEEKS_DAILY_SQL,
-    "fixtures": normalize.FIXTURES_DAILY_SQL,
-    "my_entry": normalize.MANAGER_ENTRY_DAILY_SQL,
-    "my_gw_history": normalize.MANAGER_GW_HISTORY_DAILY_SQL,
-    "my_picks": normalize.MANAGER_PICKS_CURRENT_SQL,
-    "my_transfers": normalize.MANAGER_TRANSFERS_DAILY_SQL,
-}
-
-INGEST_REPORT_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, snapshot_date, max(snapshot_ts) AS snapshot_ts, count(*) AS row_count "
-    f"FROM ({sql}) GROUP BY snapshot_date" for name, sql in STORE_SQL.items())
+STORE_SQL = warehouse.STORE_SQL
+INGEST_REPORT_SQL = warehouse.INGEST_REPORT_SQL
 
 
 def test_manager_entry_daily(spark, root, duck):
