@@ -22,7 +22,7 @@ def _landed(spark: SparkSession, root: str) -> Landed:
 
 
 def load_player_daily(t: Landed) -> DataFrame:
-    return normalize.player_daily(t.player_feed, t.team_feed, t.position_types, t.gameweek_feed)
+    return normalize.player_daily(t.listed("player_feed"), t.team_feed, t.position_types, t.gameweek_feed)
 
 
 def load_silver_player_daily(t: Landed) -> DataFrame:
@@ -103,7 +103,7 @@ def gold_transfer_log(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_transfer_log_deduped(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
-    return gold.gold_transfer_log_deduped(load_silver_manager_transfers(t), t.player_feed)
+    return gold.gold_transfer_log_deduped(load_silver_manager_transfers(t), t.listed("player_feed"))
 
 
 def name_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +237,7 @@ def heavy_hitter_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_cost_check(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
-    return managers.transfer_cost_check(_distinct_transfers(t), t.player_feed)
+    return managers.transfer_cost_check(_distinct_transfers(t), t.listed("player_feed"))
 
 
 def gw_history_final_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -369,3 +369,7 @@ def _fresh_namespace(spark: SparkSession, purpose: str) -> str:
 
 def transfer_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     return managers.transfer_flow_rank(_distinct_transfers(_landed(spark, root)))
+
+
+def player_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_similarity(load_player_daily(_landed(spark, root)))

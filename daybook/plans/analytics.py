@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.numeric import tenths
-from daybook.operators.runs import latest_per_key
+from daybook.operators.runs import latest_per_key, newest_rows
 from daybook.operators.trends import differs_from_previous, entity_window
 from daybook.plans.normalize import (FIXTURES_DAILY_SQL, GAMEWEEKS_DAILY_SQL, PLAYER_DAILY_SQL,
                                      TEAMS_DAILY_SQL)
@@ -199,12 +199,33 @@ def player_gameweek_points(players: DataFrame, extra: tuple[str, ...] = ()) -> D
 
 
 def rolling_form(gw_points: DataFrame, span: int = 4) -> DataFrame:
-    """Mean points over each gameweek row and up to ``span - 1`` earlier rows of the player."""
+    """Mean points over each gameweek row and up to ``span - 1`` earlier rows of the player;
+    rows_used counts the points averaged (a null contributes to neither)."""
     w = Window.partitionBy("player_id").orderBy("gameweek").rowsBetween(-(span - 1), 0)
     return gw_points.select(
         "player_id", "gameweek", "points",
         F.avg("points").over(w).alias("rolling_points"),
-        F.count(F.lit(1)).over(w).alias("rows_used"))
+        F.count("points").over(w).alias("rows_used"))
+
+
+# Player profiles
+
+PROFILE_COLUMNS = ("expected_goals_per_90", "expected_assists_per_90", "expected_goals_conceded_per_90",
+                   "saves_per_90", "starts_per_90", "clean_sheets_per_90")
+
+
+def regular_profiles(players: DataFrame, min_minutes: int = 450) -> DataFrame:
+    """Per-90 profiles (nulls as 0) of players with ``min_minutes`` on the table-wide newest day."""
+    latest = newest_rows(players, "snapshot_date").where(F.col("minutes") >= min_minutes)
+    return latest.select("id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in PROFILE_COLUMNS])
+
+
+def player_similarity(players: DataFrame, k: int = 5) -> DataFrame:
+    """For each regular player on the newest day, the ``k`` most similar others by the cosine of
+    their per-90 profiles (ties by id); all-zero profiles are left out."""
+    from daybook.operators.neighbours import top_k_cosine
+
+    return top_k_cosine(regular_profiles(players), "id", PROFILE_COLUMNS, k).withColumnRenamed("id", "player_id")
 
 
 # Fixtures
@@ -400,15 +421,15 @@ FROM {_SILVER} GROUP BY snapshot_date
 """
 
 PLAYER_GAMEWEEK_POINTS_SQL = f"""
-SELECT id AS player_id, current_gw AS gameweek, arg_max(event_points, snapshot_date) AS points,
-       arg_max(total_points, snapshot_date) AS total_points, arg_max(minutes, snapshot_date) AS minutes,
+SELECT id AS player_id, current_gw AS gameweek, arg_max_null(event_points, snapshot_date) AS points,
+       arg_max_null(total_points, snapshot_date) AS total_points, arg_max_null(minutes, snapshot_date) AS minutes,
        max(snapshot_date) AS as_of
 FROM {_PD} WHERE current_gw IS NOT NULL GROUP BY id, current_gw
 """
 
 ROLLING_FORM_SQL = f"""
 SELECT player_id, gameweek, points,
-       avg(points) OVER w AS rolling_points, count(*) OVER w AS rows_used
+       avg(points) OVER w AS rolling_points, count(points) OVER w AS rows_used
 FROM ({PLAYER_GAMEWEEK_POINTS_SQL})
 WINDOW w AS (PARTITION BY player_id ORDER BY gameweek ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
 """
@@ -456,3 +477,20 @@ SELECT id AS fixture_id, event, kickoff_time, identifier, side, team_id, v.eleme
 UNION ALL
 SELECT id, event, kickoff_time, identifier, side, team_id, v.element, v.value FROM a
 """
+
+PLAYER_SIMILARITY_SQL = f"""
+WITH p AS (
+  SELECT id, coalesce(expected_goals_per_90, 0) AS a, coalesce(expected_assists_per_90, 0) AS b,
+         coalesce(expected_goals_conceded_per_90, 0) AS c, coalesce(saves_per_90, 0) AS d,
+         coalesce(starts_per_90, 0) AS e, coalesce(clean_sheets_per_90, 0) AS f
+  FROM {_PD} WHERE snapshot_date = (SELECT max(snapshot_date) FROM player_feed) AND minutes >= 450
+), n AS (SELECT *, sqrt(a*a + b*b + c*c + d*d + e*e + f*f) AS nrm FROM p WHERE a*a + b*b + c*c + d*d + e*e + f*f > 0),
+s AS (
+  SELECT x.id AS player_id, y.id AS neighbour_id,
+         (x.a*y.a + x.b*y.b + x.c*y.c + x.d*y.d + x.e*y.e + x.f*y.f) / (x.nrm * y.nrm) AS similarity
+  FROM n x JOIN n y ON x.id <> y.id
+)
+SELECT player_id, row_number() OVER (PARTITION BY player_id ORDER BY similarity DESC, neighbour_id) AS neighbour_rank,
+       neighbour_id, similarity
+FROM s QUALIFY neighbour_rank <= 5
+"""

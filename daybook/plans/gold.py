@@ -86,9 +86,10 @@ def gold_transfer_log(silver_transfers: DataFrame, player_feed: DataFrame) -> Da
 
 
 def current_names(player_feed: DataFrame) -> DataFrame:
-    """Each player id's display name on its newest day (latest run of that day)."""
-    return latest_per_key(player_feed.select("id", "snapshot_date", "snapshot_ts", "web_name"),
-                          ["id"], ["snapshot_date", "snapshot_ts"], ["web_name"])
+    """Each player id's display name on its newest day (latest run of that day, and its last
+    listing when the input carries ``_pos``)."""
+    order = ["snapshot_date", "snapshot_ts"] + (["_pos"] if "_pos" in player_feed.columns else [])
+    return latest_per_key(player_feed.select("id", *order, "web_name"), ["id"], order, ["web_name"])
 
 
 def newest_log_rows(silver_transfers: DataFrame) -> DataFrame:

@@ -158,8 +158,9 @@ def transfer_cost_check(transfers: DataFrame, player_feed: DataFrame) -> DataFra
     the player's whole history. A player's last run is open-ended and joins on the player alone
     (one row per player).
     """
+    last = "_pos" if "_pos" in player_feed.columns else "landed_at"
     runs = (player_feed.groupBy("id", "snapshot_ts")
-            .agg(F.max_by("now_cost", "landed_at").alias("feed_cost")))
+            .agg(F.max_by(F.struct("now_cost"), last)["now_cost"].alias("feed_cost")))
     w = Window.partitionBy("id").orderBy("snapshot_ts")
     spans = runs.withColumn("_until", F.lead("snapshot_ts").over(w))
     closed = (spans.where(F.col("_until").isNotNull())
@@ -236,7 +237,7 @@ def manager_season_summary(final: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("points", "event"), F.struct(F.col("points"), -F.col("event")))
     agg = final.groupBy("entry_id").agg(
         F.count(F.lit(1)).alias("gameweeks"),
-        F.max_by("total_points", "event").alias("total_points"),
+        F.max_by(F.struct("total_points"), "event")["total_points"].alias("total_points"),
         F.sum("event_transfers_cost").alias("transfer_cost"),
         F.sum("points_on_bench").alias("bench_points"),
         best.alias("_best"))
@@ -274,7 +275,7 @@ FROM p JOIN m USING (event) WHERE active_chip IS NOT NULL GROUP BY p.event, acti
 CAPTAIN_RETURNS_SQL = f"""
 WITH p AS ({_FINAL_PAYLOADS_SQL}),
 pay AS (SELECT DISTINCT entry_id, event FROM p),
-c AS (SELECT entry_id, event, arg_min(element, position) AS captain, arg_min(multiplier, position) AS multiplier
+c AS (SELECT entry_id, event, arg_min_null(element, position) AS captain, arg_min_null(multiplier, position) AS multiplier
       FROM p WHERE is_captain GROUP BY entry_id, event),
 g AS ({PLAYER_GAMEWEEK_POINTS_SQL})
 SELECT pay.entry_id, pay.event, c.captain, c.multiplier, g.points AS captain_points,
@@ -298,8 +299,8 @@ FROM (SELECT entry_id, unnest(picks) AS p FROM manager_picks) GROUP BY 1
 
 TRANSFER_LOG_DISTINCT_MERGE_SQL = f"""
 SELECT entry_id, event, element_in, element_out, time,
-       arg_max(element_in_cost, snapshot_ts) AS element_in_cost,
-       arg_max(element_out_cost, snapshot_ts) AS element_out_cost,
+       arg_max_null(element_in_cost, snapshot_ts) AS element_in_cost,
+       arg_max_null(element_out_cost, snapshot_ts) AS element_out_cost,
        min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
        count(DISTINCT snapshot_date) AS seen_days
 FROM ({MANAGER_TRANSFERS_DAILY_SQL}) GROUP BY entry_id, event, element_in, element_out, time
@@ -326,7 +327,7 @@ WITH t AS (
          coalesce(try_strptime(time, '%Y-%m-%dT%H:%M:%S.%fZ'), try_strptime(time, '%Y-%m-%dT%H:%M:%SZ'))::TIMESTAMPTZ AS transferred_at
   FROM ({TRANSFER_LOG_DISTINCT_MERGE_SQL})
 ), f AS (
-  SELECT id, snapshot_ts, arg_max(now_cost, landed_at) AS feed_cost FROM player_feed GROUP BY id, snapshot_ts
+  SELECT id, snapshot_ts, arg_max_null(now_cost, landed_at) AS feed_cost FROM player_feed GROUP BY id, snapshot_ts
 )
 SELECT t.entry_id, t.event, t.element_in, t.element_out, t.time, t.transferred_at, t.element_in_cost,
        f.snapshot_ts AS ref_snapshot_ts, f.feed_cost, t.element_in_cost - f.feed_cost AS cost_diff
@@ -353,8 +354,9 @@ FROM ({GW_HISTORY_FINAL_MERGE_SQL}) WINDOW w AS (PARTITION BY entry_id ORDER BY
 """
 
 MANAGER_SEASON_SUMMARY_SQL = f"""
-SELECT entry_id, count(*) AS gameweeks, arg_max(total_points, event) AS total_points,
+SELECT entry_id, count(*) AS gameweeks, arg_max_null(total_points, event) AS total_points,
        sum(event_transfers_cost)::BIGINT AS transfer_cost, sum(points_on_bench)::BIGINT AS bench_points,
-       arg_max(event, (points, -event)) AS best_event, max(points) AS best_points
+       arg_max(event, (points, -event)) FILTER (WHERE points IS NOT NULL) AS best_event,
+       max(points) AS best_points
 FROM ({GW_HISTORY_FINAL_MERGE_SQL}) GROUP BY entry_id
 """

@@ -24,6 +24,8 @@ PLAYER_NUMERIC = (
 )
 
 # Player table columns, in order; feed columns first, derived columns last.
+DERIVED_PLAYER_COLUMNS = ("price_m", "team_name", "team_short", "position", "net_transfers_event",
+                          "current_gw")
 PLAYER_COLUMNS = (
     "snapshot_date", "snapshot_ts", "id", "web_name", "team", "element_type", "status", "news",
     "news_added", "chance_of_playing_next_round", "now_cost", "selected_by_percent",
@@ -35,6 +37,7 @@ PLAYER_COLUMNS = (
     "corners_and_indirect_freekicks_order", "direct_freekicks_order",
     "price_m", "team_name", "team_short", "position", "net_transfers_event", "current_gw",
 )
+FEED_COLUMNS = tuple(c for c in PLAYER_COLUMNS if c not in DERIVED_PLAYER_COLUMNS)
 
 
 def current_gameweeks(gameweek_feed: DataFrame) -> DataFrame:
@@ -66,11 +69,21 @@ def player_daily(player_feed: DataFrame, team_feed: DataFrame, position_types: D
 
     Numeric text is parsed (anything but a finite decimal is null), prices are in millions,
     team and position come from the same day's lists, net transfers are in minus out and
-    current_gw is the day's first gameweek flagged current. The shuffle that removes repeated
-    listings is keyed by player id alone, so later per-player windows reuse it.
+    current_gw is the day's first gameweek flagged current. A player listed twice in a run
+    counts once (its last listing, when the input carries ``_pos``). The shuffle that removes
+    repeated listings is keyed by player id alone, so later per-player windows reuse it.
     """
-    players = latest_run_per_day(player_feed)
-    players = players.repartition("id").dropDuplicates(["snapshot_date", "id"])
+    listed = "_pos" in player_feed.columns
+    feed_cols = [c for c in PLAYER_COLUMNS if c in FEED_COLUMNS]
+    players = latest_run_per_day(player_feed).select(*feed_cols, *(["_pos"] if listed else []))
+    players = players.repartition("id")
+    if listed:
+        # A player listed twice in a run counts once: its last listing. The window's sort,
+        # (id, snapshot_date, position), also serves later per-player windows.
+        last = Window.partitionBy("id", "snapshot_date").orderBy(F.col("_pos").desc())
+        players = players.withColumn("_k", F.row_number().over(last)).where("_k = 1").drop("_k", "_pos")
+    else:
+        players = players.dropDuplicates(["snapshot_date", "id"])
     players = players.withColumns({c: parse_decimal(c) for c in PLAYER_NUMERIC})
     players = players.withColumns({
         "price_m": tenths("now_cost"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.sources.schemas import LANDED, ddl
 
@@ -18,6 +19,15 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(name)).parquet(landed_path(root, name))
 
 
+def with_listing(df: DataFrame) -> DataFrame:
+    """Add ``_pos``, each row's position in its landed file, for choosing among repeated listings.
+
+    Must be applied to a plain file scan; later steps carry the column along.
+    """
+    return df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"),
+                                          F.col("_metadata.row_index").alias("row")))
+
+
 class Landed:
     """The landed tables of one root, read lazily by attribute: ``Landed(spark, root).player_feed``."""
 
@@ -25,6 +35,10 @@ class Landed:
         self.spark = spark
         self.root = root
 
+    def listed(self, name: str) -> DataFrame:
+        """The table with each row's position in its landed file (see ``with_listing``)."""
+        return with_listing(read_landed(self.spark, self.root, name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDED:
             return read_landed(self.spark, self.root, name)

@@ -22,6 +22,7 @@ CASES = [
     ("league_standings", a.LEAGUE_STANDINGS_SQL),
     ("fixture_difficulty_next5", a.FIXTURE_DIFFICULTY_NEXT5_SQL),
     ("fixture_player_stats", a.FIXTURE_PLAYER_STATS_SQL),
+    ("player_similarity", a.PLAYER_SIMILARITY_SQL),
 ]
 
 
@@ -60,3 +61,30 @@ def test_quantiles_within_rank_error(spark, root, duck):
             target = math.ceil(p * len(vals))
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1e-9
+
+
+def test_neighbours_exact_on_clustered_points(spark):
+    """Made-up vectors: tight clumps, exact duplicates and a lone point, against brute force."""
+    import itertools
+    import math
+
+    from daybook.operators.neighbours import top_k_cosine
+    rows = []
+    for i in range(60):
+        base = [(1, 0, 0), (0, 1, 0), (1, 1, 1)][i % 3]
+        rows.append((i, *[b + 0.001 * ((i * 7 + j) % 5) for j, b in enumerate(base)]))
+    rows += [(100, 1.0, 0.0, 0.0), (101, 1.0, 0.0, 0.0), (102, 0.0, 0.0, 0.0), (103, 0.2, 0.9, 0.4)]
+    df = spark.createDataFrame(rows, "id bigint, a double, b double, c double")
+    got = sorted(tuple(r) for r in top_k_cosine(df, "id", ["a", "b", "c"], 3).collect())
+    pts = {r[0]: r[1:] for r in rows if any(r[1:])}
+
+    def cos(x, y):
+        dot = sum(p * q for p, q in zip(x, y))
+        return dot / (math.sqrt(sum(p * p for p in x)) * math.sqrt(sum(q * q for q in y)))
+    want = []
+    for i, x in pts.items():
+        others = sorted(((cos(x, y), j) for j, y in pts.items() if j != i), key=lambda t: (-t[0], t[1]))
+        want += [(i, r + 1, j, s) for r, (s, j) in enumerate(others[:3])]
+    assert [g[:3] for g in got] == [w[:3] for w in sorted(want)]
+    assert all(math.isclose(g[3], w[3], abs_tol=1e-12) for g, w in zip(got, sorted(want)))
+    assert not list(itertools.islice((g for g in got if g[0] == 102), 1))
