@@ -373,3 +373,12 @@ def transfer_flow_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def player_similarity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.player_similarity(load_player_daily(_landed(spark, root)))
+
+
+def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_style_clusters(load_player_daily(_landed(spark, root)))
+
+
+def manager_squad_replay(spark: SparkSession, root: str) -> DataFrame:
+    t = _landed(spark, root)
+    return managers.manager_squad_replay(_final_payloads(t), _distinct_transfers(t))

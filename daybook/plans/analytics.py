@@ -228,6 +228,40 @@ def player_similarity(players: DataFrame, k: int = 5) -> DataFrame:
     return top_k_cosine(regular_profiles(players), "id", PROFILE_COLUMNS, k).withColumnRenamed("id", "player_id")
 
 
+def player_style_clusters(players: DataFrame, k: int = 6, seed: int = 7, max_iterations: int = 100) -> DataFrame:
+    """Group regular players into ``k`` playing-style clusters with k-means on standardised
+    per-90 profiles, iterating until the centres stop moving (or ``max_iterations``).
+
+    Uses Spark MLlib's distributed k-means (k-means|| start, fixed seed). Returns each player's
+    cluster, the distance to its centre in standard units, and the cluster's size.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    profiles = regular_profiles(players).join(
+        newest_rows(players, "snapshot_date").select("id", "web_name", "position"), "id")
+    profiles = profiles.checkpoint()
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=list(PROFILE_COLUMNS), outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True),
+        KMeans(featuresCol="_z", predictionCol="cluster", k=k, seed=seed, maxIter=max_iterations, tol=0.0),
+    ])
+    model = pipeline.fit(profiles)
+    centres = model.stages[-1].clusterCenters()
+    assigned = model.transform(profiles)
+    centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])[F.col("cluster")]
+    z = vector_to_array("_z")
+    dist = F.sqrt(F.aggregate(F.sequence(F.lit(0), F.lit(len(PROFILE_COLUMNS) - 1)), F.lit(0.0),
+                              lambda acc, i: acc + F.pow(z[i] - centre[i], 2)))
+    out = assigned.select(F.col("id").alias("player_id"), "web_name", "position",
+                          F.col("cluster").cast("bigint").alias("cluster"), dist.alias("distance"))
+    sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return out.join(F.broadcast(sizes), "cluster").select(
+        "player_id", "web_name", "position", "cluster", "distance", "cluster_size")
+
+
 # Fixtures
 
 def newest_fixture_list(fixture_feed: DataFrame) -> DataFrame:

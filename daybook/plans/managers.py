@@ -197,6 +197,46 @@ def transfer_flow_rank(transfers: DataFrame, damping: float = 0.85) -> DataFrame
     return stationary_scores(edges, damping).select(F.col("id").alias("player_id"), "score")
 
 
+def manager_squad_replay(payloads: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Replay each manager's squad from their first picks and report where it differs from the
+    squad they sent.
+
+    A player's holding is 1 for each player of the first payload, plus one per transfer in and
+    minus one per transfer out in later gameweeks, summed in gameweek order per (manager,
+    player); the replayed squad of a gameweek is every player whose running holding is
+    positive. Each window holds one manager's dealings in one player, so its size is bounded
+    by the season. One row per (manager, gameweek with a sent squad, player) where the two
+    disagree: ``missing`` (replayed, not sent) or ``unexpected`` (sent, not replayed).
+    """
+    picks = final_picks(payloads).select("entry_id", "event", "element")
+    first = payloads.groupBy("entry_id").agg(F.min("event").alias("_g0"))
+    start = (picks.join(first, "entry_id").where(F.col("event") == F.col("_g0"))
+             .select("entry_id", F.col("element").alias("player_id"), "event", F.lit(1).alias("_d")))
+    later = transfers.join(first, "entry_id").where(F.col("event") > F.col("_g0"))
+    moves = later.select("entry_id", "event", F.inline(F.array(
+        F.struct(F.col("element_in").alias("player_id"), F.lit(1).alias("_d")),
+        F.struct(F.col("element_out").alias("player_id"), F.lit(-1).alias("_d")))))
+    deltas = (start.unionByName(moves.select("entry_id", "player_id", "event", "_d"))
+              .groupBy("entry_id", "player_id", "event").agg(F.sum("_d").alias("_d")))
+    w = Window.partitionBy("entry_id", "player_id").orderBy("event")
+    held = deltas.select("entry_id", "player_id", "event",
+                         F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_held"),
+                         F.lead("event").over(w).alias("_next"))
+    # Each holding lasts from its gameweek until the player's next change (or the season's end).
+    last_gw = payloads.select(F.max("event")).scalar()
+    spans = held.where(F.col("_held") > 0).select(
+        "entry_id", "player_id",
+        F.explode(F.sequence("event", F.coalesce(F.col("_next") - 1, last_gw))).alias("event"))
+    sent_weeks = payloads.select("entry_id", "event")
+    replayed = spans.join(sent_weeks, ["entry_id", "event"], "left_semi")
+    sent = picks.select("entry_id", "event", F.col("element").alias("player_id"))
+    both = (replayed.withColumn("_r", F.lit(True))
+            .join(sent.withColumn("_s", F.lit(True)), ["entry_id", "event", "player_id"], "full"))
+    kind = F.when(F.col("_s").isNull(), "missing").when(F.col("_r").isNull(), "unexpected")
+    return (both.where(F.col("_r").isNull() | F.col("_s").isNull())
+            .select("entry_id", "event", "player_id", kind.alias("kind")))
+
+
 # Season history
 
 HISTORY_FINAL_COLUMNS = ("entry_id", "event", "points", "total_points", "rank", "overall_rank",

@@ -88,3 +88,22 @@ def test_neighbours_exact_on_clustered_points(spark):
     assert [g[:3] for g in got] == [w[:3] for w in sorted(want)]
     assert all(math.isclose(g[3], w[3], abs_tol=1e-12) for g, w in zip(got, sorted(want)))
     assert not list(itertools.islice((g for g in got if g[0] == 102), 1))
+
+
+def test_style_clusters_are_a_lloyd_fixed_point(spark, root):
+    import numpy as np
+    from daybook.plans.normalize import player_daily
+    from daybook.sources.landed import Landed
+    t = Landed(spark, root)
+    players = player_daily(t.listed("player_feed"), t.team_feed, t.position_types, t.gameweek_feed)
+    got = {r["player_id"]: r["cluster"] for r in a.player_style_clusters(players).collect()}
+    prof = {r[0]: list(r[1:]) for r in a.regular_profiles(players).collect()}
+    assert set(got) == set(prof)
+    ids = sorted(prof)
+    x = np.array([prof[i] for i in ids], dtype=float)
+    z = (x - x.mean(axis=0)) / np.where(x.std(axis=0, ddof=1) > 0, x.std(axis=0, ddof=1), 1)
+    labels = np.array([got[i] for i in ids])
+    centres = {c: z[labels == c].mean(axis=0) for c in set(labels)}
+    for row, lab in zip(z, labels):
+        best = min(centres, key=lambda c: np.sum((row - centres[c]) ** 2))
+        assert np.sum((row - centres[lab]) ** 2) <= np.sum((row - centres[best]) ** 2) + 1e-9

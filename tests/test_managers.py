@@ -1,6 +1,7 @@
 """Tracked-manager analyses against independent DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import jobs
 from daybook.plans import managers as m
@@ -37,7 +38,6 @@ def test_distinct_owners_within_error(spark, root, duck):
 
 
 def test_distinct_merge_by_days_equals_one_pass(spark, root):
-    from pyspark.sql import functions as F
     from daybook.operators.merges import unmerged_days
     from daybook.plans.normalize import manager_transfers_daily
     from daybook.sources.landed import Landed
@@ -81,3 +81,21 @@ def test_competition_rank_on_small_rows(spark):
     df = spark.createDataFrame(rows, "event bigint, entry_id string, total_points bigint")
     got = {(r[0], r[1]): r[3] for r in competition_rank(df, ["event"], "total_points", "rk").collect()}
     assert got == {(1, "b"): 1, (1, "a"): 2, (1, "c"): 2, (1, "e"): 4, (1, "d"): 5, (2, "a"): 1}
+
+
+def test_squad_replay_on_small_rows(spark):
+    # Made-up manager: three-player squads, one transfer per gameweek, one sent squad wrong.
+    payloads = spark.createDataFrame([
+        ("m", 1, [(1, 1, 1, False, False, 1), (2, 2, 1, False, False, 1), (3, 3, 1, False, False, 1)]),
+        ("m", 2, [(1, 1, 1, False, False, 1), (2, 2, 1, False, False, 1), (4, 3, 1, False, False, 1)]),
+        ("m", 4, [(1, 1, 1, False, False, 1), (5, 2, 1, False, False, 1), (9, 3, 1, False, False, 1)]),
+    ], "entry_id string, event bigint, picks array<struct<element:bigint,position:bigint,multiplier:bigint,"
+       "is_captain:boolean,is_vice_captain:boolean,element_type:bigint>>")
+    payloads = payloads.withColumn("snapshot_ts", F.current_timestamp()).withColumn("active_chip", F.lit(None).cast("string"))
+    transfers = spark.createDataFrame([
+        ("m", 2, 4, 3), ("m", 3, 5, 2), ("m", 4, 6, 4), ("m", 4, 7, 6),
+    ], "entry_id string, event bigint, element_in bigint, element_out bigint")
+    got = sorted(tuple(r) for r in m.manager_squad_replay(payloads, transfers).collect())
+    # Replayed gameweek 4: {1, 5, 7} (6 bought and sold again); sent {1, 5, 9}.
+    assert got == [("m", 4, 7, "missing"), ("m", 4, 9, "unexpected")]
+
