@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import analytics, dimensions, gold, managers, normalize, quality, silver, warehouse
+from daybook.plans import analytics, dimensions, forecasts, gold, managers, normalize, quality, silver, warehouse
 from daybook.sources import archive, catalog, storage
 from daybook.session import fresh_dir
 from daybook.session import use_utc
@@ -382,3 +382,13 @@ def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
 def manager_squad_replay(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
     return managers.manager_squad_replay(_final_payloads(t), _distinct_transfers(t))
+
+
+def price_change_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.price_change_forecast(load_silver_player_daily(_landed(spark, root)))
+
+
+def points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _landed(spark, root)
+    players = load_player_daily(t)
+    return forecasts.points_forecast(players, analytics.player_gameweek_points(players), t.fixture_feed)
