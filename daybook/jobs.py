@@ -52,7 +52,11 @@ def fixtures_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manager_entry_daily(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.manager_entry_daily(_landed(spark, root).entry_payloads)
+    """Parsed manager profiles; 404s and unparsable bodies are set aside with their request id."""
+    payloads = _landed(spark, root).entry_payloads
+    _, rejected = quality.payload_verdicts(payloads)
+    rejected.where("verdict <> 'duplicate'").write.parquet(f"{fresh_dir(spark, 'entry-rejects')}/entry_payloads")
+    return normalize.manager_entry_daily(payloads)
 
 
 def manager_gw_history_daily(spark: SparkSession, root: str) -> DataFrame:
