@@ -24,6 +24,14 @@ TRANSFER_LOG_COLUMNS = ("entry_id", "gameweek", "sold", "bought", "price_out", "
                         "transferred_at")
 
 
+# Newest gameweek first. A season has few gameweeks, so the free order within a gameweek is
+# filled with further keys: they give the range partitioner enough distinct values to spread
+# one gameweek's rows over many tasks.
+def _log_order() -> list[F.Column]:
+    return [F.col("gameweek").desc_nulls_last(), F.col("entry_id"), F.col("transferred_at"),
+            F.col("sold"), F.col("bought")]
+
+
 def transfer_pressure(net: F.Column, ownership_pct: F.Column, scale: int = 100_000) -> F.Column:
     """Net transfers relative to the number of owners; null unless ownership is above zero."""
     return F.when(ownership_pct > 0, net / (ownership_pct * F.lit(scale)))
@@ -82,7 +90,7 @@ def gold_transfer_log(silver_transfers: DataFrame, player_feed: DataFrame) -> Da
           .join(bought, silver_transfers["player_in_id"] == bought["_in_id"], "left"))
     df = (df.withColumn("sold", F.explode_outer("_sold"))
             .withColumn("bought", F.explode_outer("_bought")))
-    return df.select(*TRANSFER_LOG_COLUMNS).orderBy(F.col("gameweek").desc_nulls_last())
+    return df.select(*TRANSFER_LOG_COLUMNS).orderBy(*_log_order())
 
 
 def current_names(player_feed: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ def gold_transfer_log_deduped(silver_transfers: DataFrame, player_feed: DataFram
     bought = names.select(F.col("id").alias("_in_id"), F.col("web_name").alias("bought"))
     df = (log.join(sold, log["player_out_id"] == sold["_out_id"], "left")
              .join(bought, log["player_in_id"] == bought["_in_id"], "left"))
-    return df.select(*TRANSFER_LOG_COLUMNS).orderBy(F.col("gameweek").desc_nulls_last())
+    return df.select(*TRANSFER_LOG_COLUMNS).orderBy(*_log_order())
 
 
 def unmatched_squad_names(roster: DataFrame, player_feed: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def with_listing(df: DataFrame) -> DataFrame:
-    """Add ``_pos``, each row's position in its landed file, for choosing among repeated listings.
+    """Add ``_pos``, each row's listing position, for choosing among repeated listings: the
+    landed file's modification time, then the row's index in that file (later is greater).
 
-    Must be applied to a plain file scan; later steps carry the column along.
+    Must be applied to a plain file scan; later steps carry the column along. Both parts are
+    fixed-width numbers, so the column adds little to the shuffles it travels through.
     """
-    return df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"),
+    return df.withColumn("_pos", F.struct(F.col("_metadata.file_modification_time").alias("landed"),
                                           F.col("_metadata.row_index").alias("row")))
 
 
