@@ -29,6 +29,11 @@ def load_silver_player_daily(t: Landed) -> DataFrame:
     return silver.silver_player_daily(load_player_daily(t))
 
 
+def _feed_days(t: Landed) -> DataFrame:
+    """The landed player feed's days: every one of them survives into the player table."""
+    return t.player_feed.select("snapshot_date")
+
+
 def load_silver_manager_transfers(t: Landed) -> DataFrame:
     return silver.silver_manager_transfers(normalize.manager_transfers_daily(t.manager_transfers))
 
@@ -88,16 +93,17 @@ def silver_manager_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_movers(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
-    return gold.gold_movers(load_silver_player_daily(t), t.squad_roster)
+    return gold.gold_movers(load_silver_player_daily(t), t.squad_roster, days=_feed_days(t))
 
 
 def gold_squad_latest(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
-    return gold.gold_squad_latest(load_silver_player_daily(t), t.squad_roster)
+    return gold.gold_squad_latest(load_silver_player_daily(t), t.squad_roster, days=_feed_days(t))
 
 
 def gold_value_vs_ownership(spark: SparkSession, root: str) -> DataFrame:
-    return gold.gold_value_vs_ownership(load_silver_player_daily(_landed(spark, root)))
+    t = _landed(spark, root)
+    return gold.gold_value_vs_ownership(load_silver_player_daily(t), days=_feed_days(t))
 
 
 def gold_transfer_log(spark: SparkSession, root: str) -> DataFrame:

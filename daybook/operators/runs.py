@@ -26,9 +26,15 @@ def latest_run_per_day(df: DataFrame, date_col: str = "snapshot_date",
     return df.join(F.broadcast(runs), [date_col, ts_col], "left_semi")
 
 
-def newest_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` equals the table-wide greatest value (an uncorrelated scalar subquery)."""
-    return df.where(F.col(col) == df.select(F.max(col)).scalar())
+def newest_rows(df: DataFrame, col: str, days: DataFrame | None = None) -> DataFrame:
+    """Rows whose ``col`` equals the table-wide greatest value (an uncorrelated scalar subquery).
+
+    ``days`` may name a cheaper DataFrame holding the same set of values in ``col`` (a landed
+    table whose every day survives into ``df``), so the subquery scans one column of it rather
+    than recomputing ``df``.
+    """
+    source = df if days is None else days
+    return df.where(F.col(col) == source.select(F.max(col)).scalar())
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

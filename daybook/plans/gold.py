@@ -37,12 +37,14 @@ def transfer_pressure(net: F.Column, ownership_pct: F.Column, scale: int = 100_0
     return F.when(ownership_pct > 0, net / (ownership_pct * F.lit(scale)))
 
 
-def gold_movers(silver: DataFrame, roster: DataFrame, min_minutes: int = 1) -> DataFrame:
+def gold_movers(silver: DataFrame, roster: DataFrame, min_minutes: int = 1,
+                days: DataFrame | None = None) -> DataFrame:
     """Latest-day players outside the squad who have played, with their transfer pressure.
 
     Names compare exactly, so every namesake of a squad name is excluded; a null name is kept.
+    ``days`` optionally names a cheaper source of the same days (see ``newest_rows``).
     """
-    latest = newest_rows(silver, "snapshot_date").where(F.col("minutes") >= min_minutes)
+    latest = newest_rows(silver, "snapshot_date", days).where(F.col("minutes") >= min_minutes)
     names = F.broadcast(roster.select("web_name"))
     outside = latest.join(names, "web_name", "left_anti")
     return outside.select(
@@ -51,17 +53,18 @@ def gold_movers(silver: DataFrame, roster: DataFrame, min_minutes: int = 1) -> D
     )
 
 
-def gold_squad_latest(silver: DataFrame, roster: DataFrame) -> DataFrame:
+def gold_squad_latest(silver: DataFrame, roster: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The squad's latest-day rows with their role first; unmatched roster names give no row."""
-    latest = newest_rows(silver, "snapshot_date")
+    latest = newest_rows(silver, "snapshot_date", days)
     squad = F.broadcast(roster.select(F.col("web_name").alias("_name"), "role"))
     joined = latest.join(squad, latest["web_name"] == squad["_name"], "inner")
     return joined.select("role", *SILVER_COLUMNS)
 
 
-def gold_value_vs_ownership(silver: DataFrame, min_minutes: int = 180) -> DataFrame:
+def gold_value_vs_ownership(silver: DataFrame, min_minutes: int = 180,
+                            days: DataFrame | None = None) -> DataFrame:
     """Latest-day value and ownership for players with at least ``min_minutes``; no ranking."""
-    latest = newest_rows(silver, "snapshot_date")
+    latest = newest_rows(silver, "snapshot_date", days)
     return latest.where(F.col("minutes") >= min_minutes).select(*VALUE_COLUMNS)
 
 
