@@ -102,3 +102,21 @@ def test_common_type_rules():
     assert storage.common_type([LongType(), DoubleType()]) == DoubleType()
     assert storage.common_type([LongType(), StringType()]) == StringType()
     assert storage.common_type([LongType(), LongType()]) == LongType()
+
+
+def test_without_manager_feeds(spark, data_dir):
+    # A landed root holding only the game feeds and the roster: no manager data at all.
+    src = f"{data_dir}/sf0.001"
+    landed = fresh_dir(spark, "test-landed")
+    for name in ("player_feed", "team_feed", "gameweek_feed", "position_types", "fixture_feed", "squad_roster"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{landed}/{name}.parquet")
+    store = fresh_dir(spark, "test-store")
+    report = warehouse.ingest(spark, landed, store)
+    assert {r[0] for r in report.select("table_name").distinct().collect()} == {
+        "player_daily", "teams_daily", "events_daily", "fixtures"}
+    objects = {r[0] for r in warehouse.refresh(spark, store, "daybook_no_managers",
+                                               Landed(spark, landed).squad_roster,
+                                               fresh_dir(spark, "test-ns")).collect()}
+    assert "silver_my_transfers" not in objects and "gold_my_transfer_log" not in objects
+    assert {"bronze_player_daily", "bronze_teams_daily", "bronze_events_daily", "bronze_fixtures",
+            "silver_player_daily", "gold_my_squad", "gold_movers"} <= objects
