@@ -15,7 +15,7 @@ from daybook.operators.ranking import competition_rank
 from daybook.operators.runs import first_flagged, latest_per_key, latest_run_per_day
 from daybook.plans.analytics import PLAYER_GAMEWEEK_POINTS_SQL
 from daybook.plans.normalize import (MANAGER_GW_HISTORY_DAILY_SQL, MANAGER_PICKS_CURRENT_SQL,
-                                     MANAGER_TRANSFERS_DAILY_SQL, PICK_COLUMNS, PLAYER_DAILY_SQL)
+                                     MANAGER_TRANSFERS_DAILY_SQL, PLAYER_DAILY_SQL)
 from daybook.plans.silver import iso_instant
 
 TRANSFER_KEY = ("entry_id", "event", "element_in", "element_out", "time")
