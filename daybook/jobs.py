@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import analytics, dimensions, forecasts, gold, managers, normalize, quality, silver, warehouse
+from daybook.plans import (analytics, dimensions, forecasts, gold, managers, normalize, quality,
+                           silver, warehouse)
 from daybook.sources import archive, catalog, storage
 from daybook.session import fresh_dir
 from daybook.session import use_utc
@@ -41,18 +42,23 @@ def load_silver_manager_transfers(t: Landed) -> DataFrame:
 # Daily snapshot tables
 
 def player_daily(spark: SparkSession, root: str) -> DataFrame:
+    """One enriched row per player per day: parsed numbers, price in millions, team, position,
+    net transfers and current gameweek."""
     return load_player_daily(_landed(spark, root))
 
 
 def teams_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's latest team list, entry by entry, for later joins."""
     return normalize.teams_daily(_landed(spark, root).team_feed)
 
 
 def gameweeks_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's latest gameweek list with nested objects flattened."""
     return normalize.gameweeks_daily(_landed(spark, root).gameweek_feed)
 
 
 def fixtures_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's latest fixture list with match statistics kept whole."""
     return normalize.fixtures_daily(_landed(spark, root).fixture_feed)
 
 
@@ -60,67 +66,81 @@ def manager_entry_daily(spark: SparkSession, root: str) -> DataFrame:
     """Parsed manager profiles; 404s and unparsable bodies are set aside with their request id."""
     payloads = _landed(spark, root).entry_payloads
     _, rejected = quality.payload_verdicts(payloads)
-    rejected.where("verdict <> 'duplicate'").write.parquet(f"{fresh_dir(spark, 'entry-rejects')}/entry_payloads")
+    set_aside = f"{fresh_dir(spark, 'entry-rejects')}/entry_payloads"
+    rejected.where("verdict <> 'duplicate'").write.parquet(set_aside)
     return normalize.manager_entry_daily(payloads)
 
 
 def manager_gw_history_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each manager's gameweek history as sent each day, value and bank in millions."""
     return normalize.manager_gw_history_daily(_landed(spark, root).manager_history)
 
 
 def manager_picks_current(spark: SparkSession, root: str) -> DataFrame:
+    """Each manager's picks for the day's current gameweek, one row per pick."""
     t = _landed(spark, root)
     return normalize.manager_picks_current(t.manager_picks, t.gameweek_feed)
 
 
 def manager_transfers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each manager's whole transfer log as sent each day, prices in millions."""
     return normalize.manager_transfers_daily(_landed(spark, root).manager_transfers)
 
 
 def current_gameweek_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: first gameweek flagged current and next, how many claimed current, its deadline."""
     return normalize.current_gameweeks(_landed(spark, root).gameweek_feed)
 
 
 # Silver and gold
 
 def silver_player_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The silver player table: 25 base columns and 7 trend columns per player per day."""
     return load_silver_player_daily(_landed(spark, root))
 
 
 def silver_manager_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The typed and renamed transfer log, one row per transfer as sent each day."""
     return load_silver_manager_transfers(_landed(spark, root))
 
 
 def gold_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day movers outside the squad who have played, with transfer pressure."""
     t = _landed(spark, root)
     return gold.gold_movers(load_silver_player_daily(t), t.squad_roster, days=_feed_days(t))
 
 
 def gold_squad_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The squad's latest-day silver rows with their role."""
     t = _landed(spark, root)
     return gold.gold_squad_latest(load_silver_player_daily(t), t.squad_roster, days=_feed_days(t))
 
 
 def gold_value_vs_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day value against ownership for players with 180 minutes or more."""
     t = _landed(spark, root)
     return gold.gold_value_vs_ownership(load_silver_player_daily(t), days=_feed_days(t))
 
 
 def gold_transfer_log(spark: SparkSession, root: str) -> DataFrame:
+    """The transfer log with every name seen for sold and bought players, repeats kept."""
     t = _landed(spark, root)
     return gold.gold_transfer_log(load_silver_manager_transfers(t), t.player_feed)
 
 
 def gold_transfer_log_deduped(spark: SparkSession, root: str) -> DataFrame:
+    """Each manager's newest transfer log with one current name per player."""
     t = _landed(spark, root)
     return gold.gold_transfer_log_deduped(load_silver_manager_transfers(t), t.listed("player_feed"))
 
 
 def name_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every (id, display name) pair seen, with first and last day."""
     return gold.name_pairs(_landed(spark, root).player_feed)
 
 
 def unmatched_squad_names(spark: SparkSession, root: str) -> DataFrame:
+    """Roster names that match no display name on any day."""
     t = _landed(spark, root)
     return gold.unmatched_squad_names(t.squad_roster, t.player_feed)
 
@@ -128,70 +148,87 @@ def unmatched_squad_names(spark: SparkSession, root: str) -> DataFrame:
 # Player, team, gameweek and fixture analyses
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every price change between a player's consecutive snapshot rows."""
     return analytics.price_change_events(load_player_daily(_landed(spark, root)))
 
 
 def status_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a player's status or news between consecutive snapshot rows."""
     return analytics.status_change_log(load_player_daily(_landed(spark, root)))
 
 
 def fixture_reschedule_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a match's gameweek or kickoff between consecutive days."""
     return analytics.fixture_reschedule_log(normalize.fixtures_daily(_landed(spark, root).fixture_feed))
 
 
 def gameweek_deadline_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a gameweek's deadline between consecutive days."""
     return analytics.gameweek_deadline_changes(normalize.gameweeks_daily(_landed(spark, root).gameweek_feed))
 
 
 def team_rename_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a team's name or short name between the days it is listed."""
     return analytics.team_rename_log(normalize.teams_daily(_landed(spark, root).team_feed))
 
 
 def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: players, price risers and fallers, unavailable players, event transfers."""
     return analytics.daily_market_summary(load_silver_player_daily(_landed(spark, root)))
 
 
 def position_price_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and position: count and min, median, mean and max price."""
     return analytics.position_price_distribution(load_silver_player_daily(_landed(spark, root)))
 
 
 def team_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and team: players, points, mean ownership and net event transfers."""
     return analytics.team_daily_summary(load_player_daily(_landed(spark, root)))
 
 
 def top_movers_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the ten biggest ownership risers and fallers, ties at the cut kept."""
     return analytics.top_movers_per_day(load_silver_player_daily(_landed(spark, root)))
 
 
 def ownership_calendar_change(spark: SparkSession, root: str) -> DataFrame:
+    """Ownership change against the snapshot at least seven calendar days back."""
     return analytics.ownership_calendar_change(load_silver_player_daily(_landed(spark, root)))
 
 
 def ownership_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Per player, the least-squares trend of ownership per day."""
     return analytics.ownership_trend_slope(load_silver_player_daily(_landed(spark, root)))
 
 
 def approx_ownership_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, approximate median, 90th and 99th percentile of ownership."""
     return analytics.approx_ownership_quantiles(load_silver_player_daily(_landed(spark, root)))
 
 
 def player_gameweek_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and gameweek, figures from the last snapshot while it was current."""
     return analytics.player_gameweek_points(load_player_daily(_landed(spark, root)))
 
 
 def rolling_form(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and gameweek, mean points over it and up to three earlier gameweeks."""
     return analytics.rolling_form(analytics.player_gameweek_points(load_player_daily(_landed(spark, root))))
 
 
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League table per team from the finished matches of the newest fixture list."""
     return analytics.league_standings(_landed(spark, root).fixture_feed)
 
 
 def fixture_difficulty_next5(spark: SparkSession, root: str) -> DataFrame:
+    """Per team, mean difficulty of its next five unplayed matches."""
     return analytics.fixture_difficulty_next(_landed(spark, root).fixture_feed, 5)
 
 
 def fixture_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per finished match, one row per listed player statistic and side."""
     return analytics.fixture_player_stats(_landed(spark, root).fixture_feed)
 
 
@@ -210,65 +247,79 @@ def _history_final(t: Landed) -> DataFrame:
 
 
 def tracked_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """Per gameweek and player: tracked managers owning, captaining, effective ownership."""
     return managers.tracked_ownership(_final_payloads(_landed(spark, root)))
 
 
 def chip_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per gameweek and chip: tracked managers who played it and their share."""
     return managers.chip_usage(_final_payloads(_landed(spark, root)))
 
 
 def captain_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager and gameweek: captain, multiplier and the points the captaincy brought."""
     t = _landed(spark, root)
     points = analytics.player_gameweek_points(load_player_daily(t))
     return managers.captain_returns(_final_payloads(t), points)
 
 
 def ownership_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked managers' ownership against game-wide ownership per gameweek and player."""
     t = _landed(spark, root)
     points = analytics.player_gameweek_points(load_player_daily(t), extra=("selected_by_percent",))
     return managers.ownership_gap(managers.tracked_ownership(_final_payloads(t)), points)
 
 
 def approx_distinct_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Per player, the estimated number of distinct managers who ever picked it."""
     return managers.approx_distinct_owners(_landed(spark, root).manager_picks)
 
 
 def transfer_log_distinct_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct transfer merged from logs resent every day."""
     return managers.transfer_log_distinct_merge(_distinct_transfers(_landed(spark, root)))
 
 
 def transfer_activity_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    """Per gameweek and player: distinct transfers in and out, and net."""
     return managers.transfer_activity_by_gameweek(_distinct_transfers(_landed(spark, root)))
 
 
 def heavy_hitter_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Players bought in at least 1% of distinct transfers, with counts."""
     return managers.heavy_hitter_transfers(_distinct_transfers(_landed(spark, root)))
 
 
 def transfer_cost_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct transfer's buying price against the feed price just before it."""
     t = _landed(spark, root)
     return managers.transfer_cost_check(_distinct_transfers(t), t.listed("player_feed"))
 
 
 def gw_history_final_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One row per manager and gameweek with the newest figures sent."""
     return _history_final(_landed(spark, root))
 
 
 def manager_league_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per gameweek, each tracked manager's rank by season points."""
     return managers.manager_league_table(_history_final(_landed(spark, root)))
 
 
 def manager_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager and gameweek, overall rank and its move since the previous one."""
     return managers.manager_rank_movement(_history_final(_landed(spark, root)))
 
 
 def manager_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager: gameweeks, points, transfer costs, bench points, best gameweek."""
     return managers.manager_season_summary(_history_final(_landed(spark, root)))
 
 
 # Data quality
 
 def snapshot_inventory(spark: SparkSession, root: str, as_of: str = "2025-11-15") -> DataFrame:
+    """Per landed table: rows, days, runs, oldest and newest day, freshness."""
     t = _landed(spark, root)
     return quality.snapshot_inventory({name: getattr(t, name) for name in quality.INVENTORY_TABLES}, as_of)
 
@@ -294,10 +345,12 @@ def player_feed_validation(spark: SparkSession, root: str) -> DataFrame:
 # Keyed player tables
 
 def player_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 player dimension: one version per stretch of unchanged attributes."""
     return dimensions.merge_player_dimension(None, load_player_daily(_landed(spark, root)))
 
 
 def current_player_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """One current-state row per player, newest day winning."""
     return dimensions.upsert_player_state(None, load_silver_player_daily(_landed(spark, root)))
 
 
@@ -324,7 +377,8 @@ def stringify_complex_bronze(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
     ns = _fresh_namespace(spark, "bronze")
     catalog.save_table(stringify_complex(normalize.fixtures_daily(t.fixture_feed)), ns, "bronze_fixtures")
-    catalog.save_table(stringify_complex(normalize.gameweeks_daily(t.gameweek_feed)), ns, "bronze_events_daily")
+    catalog.save_table(stringify_complex(normalize.gameweeks_daily(t.gameweek_feed)), ns,
+                       "bronze_events_daily")
     return spark.table(f"`{ns}`.bronze_fixtures")
 
 
@@ -378,27 +432,33 @@ def _fresh_namespace(spark: SparkSession, purpose: str) -> str:
 
 
 def transfer_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Stationary score of players over the graph of players sold for players bought."""
     return managers.transfer_flow_rank(_distinct_transfers(_landed(spark, root)))
 
 
 def player_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """For each regular player on the newest day, the five most similar by per-90 profile."""
     return analytics.player_similarity(load_player_daily(_landed(spark, root)))
 
 
 def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Playing-style clusters of regular players by k-means on per-90 profiles."""
     return analytics.player_style_clusters(load_player_daily(_landed(spark, root)))
 
 
 def manager_squad_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Squads replayed from first picks and transfers, and where they differ from sent squads."""
     t = _landed(spark, root)
     return managers.manager_squad_replay(_final_payloads(t), _distinct_transfers(t))
 
 
 def price_change_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted next-day price move per player, with held-out scores."""
     return forecasts.price_change_forecast(load_silver_player_daily(_landed(spark, root)))
 
 
 def points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted next-gameweek points per player, with held-out error."""
     t = _landed(spark, root)
     players = load_player_daily(t)
     return forecasts.points_forecast(players, analytics.player_gameweek_points(players), t.fixture_feed)
