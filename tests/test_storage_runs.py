@@ -119,3 +119,25 @@ def test_without_manager_feeds(spark, data_dir):
     assert "silver_my_transfers" not in objects and "gold_my_transfer_log" not in objects
     assert {"bronze_player_daily", "bronze_teams_daily", "bronze_events_daily", "bronze_fixtures",
             "silver_player_daily", "gold_my_squad", "gold_movers"} <= objects
+
+
+def test_read_payloads_from_the_archive_and_skip_absent_kinds(spark, root):
+    from daybook.sources import archive
+    from daybook.sources.payloads import read_payloads
+
+    t = Landed(spark, root)
+    landing = fresh_dir(spark, "test-payloads")
+    docs = archive.bootstrap_documents(t.player_feed, t.team_feed, t.position_types, t.gameweek_feed)
+    archive.write_archive(docs, f"{landing}/bootstrap")
+    back = read_payloads(spark, landing, "bootstrap", schema=archive.BOOTSTRAP, multiline=False)
+    assert back.count() == docs.count()
+    assert read_payloads(spark, landing, "picks", optional=True) is None
+
+
+def test_stamp_snapshot_is_utc(spark):
+    import datetime as dt
+
+    from daybook.sources.payloads import stamp_snapshot
+    at = dt.datetime(2025, 8, 1, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-2)))
+    row = stamp_snapshot(spark.range(1), at).collect()[0]
+    assert row.snapshot_date == dt.date(2025, 8, 2) and row.snapshot_ts == dt.datetime(2025, 8, 2, 1, 30)
