@@ -121,9 +121,13 @@ def classify_entry_requests(entry_payloads: DataFrame) -> DataFrame:
     ``duplicate`` (the same run, manager and byte-identical body under a smaller request id) or
     ``ok``. ``body_bytes`` is the body's UTF-8 length.
     """
-    # Copies share run, manager and body, so this window's partitions hold a request or two.
-    same_body = Window.partitionBy("snapshot_ts", "entry_id", "body")
-    df = entry_payloads.withColumn("_first_id", F.min("request_id").over(same_body))
+    # Copies share run, manager and body. The smallest request id per copy group is found with
+    # a map-side-combined aggregate keyed by the body's SHA-256 (not the text itself) and joined
+    # back, so even a body landed very many times never gathers in one window partition.
+    keyed = entry_payloads.withColumn("_body_key", F.sha2(F.col("body"), 256))
+    first = (keyed.groupBy("snapshot_ts", "entry_id", "_body_key")
+             .agg(F.min("request_id").alias("_first_id")))
+    df = keyed.join(first, ["snapshot_ts", "entry_id", "_body_key"], "left")
     verdict = (F.when(F.col("status") == 404, "not_found")
                 .when(F.col("body").isNull() | ~is_json_object(F.col("body")), "invalid_json")
                 .when(F.col("request_id") > F.col("_first_id"), "duplicate")
