@@ -20,24 +20,29 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numeric import tenths
 from daybook.operators.merges import upsert_latest
+from daybook.operators.runs import latest_per_key
 from daybook.sources import catalog, storage
+from daybook.sources.landed import with_listing
 from daybook.sources.schemas import ddl
 
 TRANSFER_KEY = ("entry_id", "event", "element_in", "element_out", "time")
 
 
-def feed_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int = 16) -> DataFrame:
+def feed_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int = 16,
+                listed: bool = False) -> DataFrame:
     """A landed feed as a stream of files in arrival (modification time) order.
 
     A micro-batch takes up to ``files_per_batch`` files; every merge below is independent of
     where batch boundaries fall, so this only trades latency for fewer, larger batches.
     """
-    return (spark.readStream.schema(ddl(table))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            # Arrival order matters, not file age: keep late files of any age eligible.
-            .option("maxFileAge", "36500d")
-            .parquet(landing))
+    stream = (spark.readStream.schema(ddl(table))
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true")
+              # Arrival order matters, not file age: keep late files of any age eligible.
+              .option("maxFileAge", "36500d")
+              .parquet(landing))
+    # With ``listed``, ``_pos`` orders repeated listings: the file's landing, then its row.
+    return with_listing(stream) if listed else stream
 
 
 class VersionedTable:
@@ -90,11 +95,11 @@ def player_latest_state(spark: SparkSession, landing: str, work: str) -> DataFra
     table = VersionedTable(spark, f"{work}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*STATE_COLUMNS)
-        table.commit(upsert_latest(table.latest(before=batch_id), updates, ["id"], ["snapshot_ts"]),
+        updates = batch.select(*STATE_COLUMNS, "_pos")
+        table.commit(upsert_latest(table.latest(before=batch_id), updates, ["id"], ["snapshot_ts", "_pos"]),
                      batch_id)
 
-    _run(feed_stream(spark, landing, "player_feed"), work, handle)
+    _run(feed_stream(spark, landing, "player_feed", listed=True), work, handle)
     return table.latest().select(*STATE_COLUMNS)
 
 
@@ -182,7 +187,7 @@ def price_change_alerts(spark: SparkSession, landing: str, work: str) -> DataFra
     alerts = f"{work}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("snapshot_date", "snapshot_ts", "id", "web_name", "now_cost")
+        rows = batch.select("snapshot_date", "snapshot_ts", "id", "web_name", "now_cost", "_pos")
         runs = rows.groupBy("snapshot_date").agg(F.max("snapshot_ts").alias("snapshot_ts"))
         if catalog.path_exists(spark, prices):
             stored = spark.read.parquet(prices).groupBy("snapshot_date").agg(F.max("snapshot_ts").alias("_stored"))
@@ -191,8 +196,9 @@ def price_change_alerts(spark: SparkSession, landing: str, work: str) -> DataFra
         newer = [r[0] for r in runs.select("snapshot_date").collect()]
         if not newer:
             return
-        day_rows = (rows.join(F.broadcast(runs), ["snapshot_date", "snapshot_ts"], "left_semi")
-                    .dropDuplicates(["snapshot_date", "id"]))
+        # A player listed twice in a run counts once: its last listing.
+        day_rows = latest_per_key(rows.join(F.broadcast(runs), ["snapshot_date", "snapshot_ts"], "left_semi"),
+                                  ["snapshot_date", "id"], ["_pos"], ["snapshot_ts", "web_name", "now_cost"])
         storage.write_snapshot(day_rows, prices)
         history = spark.read.parquet(prices)
         w = Window.partitionBy("id").orderBy("snapshot_date")
@@ -212,7 +218,7 @@ def price_change_alerts(spark: SparkSession, landing: str, work: str) -> DataFra
         storage.write_snapshot(out, alerts)
         _clear_days_without_alerts(spark, alerts, touched, out)
 
-    _run(feed_stream(spark, landing, "player_feed"), work, handle)
+    _run(feed_stream(spark, landing, "player_feed", listed=True), work, handle)
     if not catalog.path_exists(spark, alerts):
         return spark.createDataFrame([], f"snapshot_date date, {ALERT_FILE_SCHEMA}")
     return (spark.read.schema(f"{ALERT_FILE_SCHEMA}, snapshot_date date").parquet(alerts)
