@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.functions.nested import flatten, is_json_object
 from daybook.functions.numeric import parse_decimal, tenths
 from daybook.operators.lookups import attach_by_day, lookup
-from daybook.operators.runs import first_flagged, latest_run_per_day
+from daybook.operators.runs import first_flagged, latest_per_key, latest_run_per_day
 from daybook.sources.schemas import ENTRY_BODY
 
 # Numeric text columns that the player table carries as doubles.
@@ -64,7 +64,7 @@ def current_gameweeks(gameweek_feed: DataFrame) -> DataFrame:
 
 
 def player_daily(player_feed: DataFrame, team_feed: DataFrame, position_types: DataFrame,
-                 gameweek_feed: DataFrame) -> DataFrame:
+                 gameweek_feed: DataFrame, combine_copies: bool = False) -> DataFrame:
     """One enriched row per player per day.
 
     Numeric text is parsed (anything but a finite decimal is null), prices are in millions,
@@ -72,18 +72,27 @@ def player_daily(player_feed: DataFrame, team_feed: DataFrame, position_types: D
     current_gw is the day's first gameweek flagged current. A player listed twice in a run
     counts once (its last listing, when the input carries ``_pos``). The shuffle that removes
     repeated listings is keyed by player id alone, so later per-player windows reuse it.
+
+    With ``combine_copies`` the copies of a (player, day) are first collapsed by a map-side
+    partial aggregate, so a feed that repeats one player very many times never sends the
+    copies through the shuffle; this costs a second shuffle.
     """
     listed = "_pos" in player_feed.columns
     feed_cols = [c for c in PLAYER_COLUMNS if c in FEED_COLUMNS]
     players = latest_run_per_day(player_feed).select(*feed_cols, *(["_pos"] if listed else []))
-    players = players.repartition("id")
-    if listed:
+    if combine_copies:
+        order = ["_pos"] if listed else [F.lit(0)]
+        players = latest_per_key(players, ["snapshot_date", "id"], order,
+                                 [c for c in feed_cols if c not in ("snapshot_date", "id")])
+        players = players.repartition("id")
+    elif listed:
+        players = players.repartition("id")
         # A player listed twice in a run counts once: its last listing. The window's sort,
         # (id, snapshot_date, position), also serves later per-player windows.
         last = Window.partitionBy("id", "snapshot_date").orderBy(F.col("_pos").desc())
         players = players.withColumn("_k", F.row_number().over(last)).where("_k = 1").drop("_k", "_pos")
     else:
-        players = players.dropDuplicates(["snapshot_date", "id"])
+        players = players.repartition("id").dropDuplicates(["snapshot_date", "id"])
     players = players.withColumns({c: parse_decimal(c) for c in PLAYER_NUMERIC})
     players = players.withColumns({
         "price_m": tenths("now_cost"),

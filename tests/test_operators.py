@@ -139,3 +139,16 @@ def test_drift_union_widens_and_fills(spark):
     out = storage.read_snapshots(spark, path)
     assert out.columns == ["snapshot_date", "x", "y"] and dict(out.dtypes)["x"] == "double"
     assert sorted(tuple(r) for r in out.collect()) == [(D(2024, 1, 1), 1.0, None), (D(2024, 1, 2), 1.5, "n")]
+
+
+def test_combining_copies_first_gives_the_same_players(spark, data_dir):
+    from daybook.plans.normalize import player_daily
+    from daybook.sources.landed import Landed
+    from tests.compare import spark_rows
+    for folder in ("sf0.01", "odd"):
+        t = Landed(spark, f"{data_dir}/{folder}")
+        args = (t.listed("player_feed"), t.team_feed, t.position_types, t.gameweek_feed)
+        one = player_daily(*args)
+        two = player_daily(*args, combine_copies=True)
+        assert two.columns == one.columns
+        assert sorted(spark_rows(two)) == sorted(spark_rows(one))
