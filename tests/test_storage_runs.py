@@ -70,7 +70,12 @@ def test_ingest_twice_is_the_same(spark, root):
     store = fresh_dir(spark, "test-ingest")
     first = sorted(spark_rows(warehouse.ingest(spark, root, store, until="2025-09-10")))
     again = sorted(spark_rows(warehouse.ingest(spark, root, store, until="2025-09-10")))
-    assert first == again
+    one_day = sorted(spark_rows(warehouse.ingest(spark, root, store, until="2025-09-10",
+                                                 force_days=["2025-09-05"])))
+    assert first == again == one_day
+    players = sorted(spark_rows(spark.read.parquet(f"{store}/player_daily")))
+    warehouse.ingest(spark, root, store, until="2025-09-10", force_days=["2025-09-05"])
+    assert sorted(spark_rows(spark.read.parquet(f"{store}/player_daily"))) == players
 
 
 def test_refresh_counts(spark, root, duck):
@@ -119,6 +124,9 @@ def test_without_manager_feeds(spark, data_dir):
     assert "silver_my_transfers" not in objects and "gold_my_transfer_log" not in objects
     assert {"bronze_player_daily", "bronze_teams_daily", "bronze_events_daily", "bronze_fixtures",
             "silver_player_daily", "gold_my_squad", "gold_movers"} <= objects
+    # Rerunning into the same namespace replaces every object.
+    again = warehouse.refresh(spark, store, "daybook_no_managers", Landed(spark, landed).squad_roster)
+    assert {r[0] for r in again.collect()} == objects
 
 
 def test_read_payloads_from_the_archive_and_skip_absent_kinds(spark, root):
