@@ -120,6 +120,16 @@ def gold_transfer_log_deduped(silver_transfers: DataFrame, player_feed: DataFram
     return df.select(*TRANSFER_LOG_COLUMNS).orderBy(*_log_order())
 
 
+def roster(spark, rows: list[tuple[str, str]]) -> DataFrame:
+    """A squad table (web_name, role) from hand-typed rows, such as 11 'XI' and 4 'Bench'."""
+    return spark.createDataFrame(rows, "web_name string, role string")
+
+
+def known_names(player_feed: DataFrame) -> DataFrame:
+    """Every display name seen on any day, sorted, for fixing squad spellings by hand."""
+    return player_feed.select("web_name").where(F.col("web_name").isNotNull()).distinct().orderBy("web_name")
+
+
 def unmatched_squad_names(roster: DataFrame, player_feed: DataFrame) -> DataFrame:
     """Roster rows whose name matches no display name on any day; repeats repeat.
 

@@ -152,3 +152,11 @@ def test_combining_copies_first_gives_the_same_players(spark, data_dir):
         two = player_daily(*args, combine_copies=True)
         assert two.columns == one.columns
         assert sorted(spark_rows(two)) == sorted(spark_rows(one))
+
+
+def test_roster_and_known_names(spark):
+    squad = gold.roster(spark, [("Salah", "XI"), ("Raya", "Bench")])
+    assert squad.columns == ["web_name", "role"] and squad.count() == 2
+    # Made-up feed rows, a name repeated and a null name.
+    feed = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "web_name string")
+    assert [r[0] for r in gold.known_names(feed).collect()] == ["a", "b"]
