@@ -80,6 +80,7 @@ def test_three_views(spark):
 
 
 def test_transfer_log_repeats_and_dedupe(spark):
+    # Made-up feed and transfer rows: a renamed player, a transfer seen on two days, an unknown id.
     feed = spark.createDataFrame(
         [(D(2024, 1, 1), dt.datetime(2024, 1, 1, 6), 1, "Ødegaard"), (D(2024, 1, 1), dt.datetime(2024, 1, 1, 6), 4, "Novak"),
          (D(2024, 1, 2), dt.datetime(2024, 1, 2, 6), 1, "Ødegaard"), (D(2024, 1, 2), dt.datetime(2024, 1, 2, 6), 4, "Nova"),
@@ -155,7 +156,8 @@ def test_combining_copies_first_gives_the_same_players(spark, data_dir):
 
 
 def test_roster_and_known_names(spark):
-    squad = gold.roster(spark, [("Salah", "XI"), ("Raya", "Bench")])
+    # Made-up squad rows for the test.
+    squad = gold.roster(spark, [("Player A", "XI"), ("Player B", "Bench")])
     assert squad.columns == ["web_name", "role"] and squad.count() == 2
     # Made-up feed rows, a name repeated and a null name.
     feed = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "web_name string")
