@@ -162,3 +162,27 @@ def test_roster_and_known_names(spark):
     # Made-up feed rows, a name repeated and a null name.
     feed = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "web_name string")
     assert [r[0] for r in gold.known_names(feed).collect()] == ["a", "b"]
+
+
+def test_json_object_check(spark):
+    from daybook.functions.nested import is_json_object
+    # Made-up bodies: an object, padded object, list, cut-short text, empty text and null.
+    texts = ['{"a": 1}', '  {"a": [1, 2]} ', '[1]', '{"a": ', '', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True, True, False, False, False, False]
+
+
+def test_iso_instants(spark):
+    texts = ["2025-08-16T23:33:08Z", "2025-08-16T23:33:08.123456Z", "2025-08-16", "soon", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(silver.iso_instant(F.col("t"))).collect()]
+    assert got == [dt.datetime(2025, 8, 16, 23, 33, 8), dt.datetime(2025, 8, 16, 23, 33, 8, 123456), None, None, None]
+
+
+def test_name_checks(spark):
+    from daybook.functions.text import is_nfc, is_untrimmed
+    # Made-up names: plain, trailing space, composed and decomposed accents.
+    names = ["Saka", "Saka ", "Ødegaard", "Müller", "Müller"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    rows = df.select(is_untrimmed(F.col("n")), is_nfc(F.col("n"))).collect()
+    assert [tuple(r) for r in rows] == [(False, True), (True, True), (False, True), (False, False), (False, True)]
