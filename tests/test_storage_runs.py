@@ -149,3 +149,14 @@ def test_stamp_snapshot_is_utc(spark):
     at = dt.datetime(2025, 8, 1, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-2)))
     row = stamp_snapshot(spark.range(1), at).collect()[0]
     assert row.snapshot_date == dt.date(2025, 8, 2) and row.snapshot_ts == dt.datetime(2025, 8, 2, 1, 30)
+
+
+def test_schema_log_matches_footers(spark, root):
+    t = Landed(spark, root)
+    store = f"{fresh_dir(spark, 'test-schema-log')}/fixtures"
+    storage.write_snapshot(normalize.fixtures_daily(t.fixture_feed), store)
+    logged = storage._recorded_schemas(spark, store)
+    folders = storage.day_folders(spark, store)
+    assert set(logged) == {f.rsplit("=", 1)[1] for f in folders}
+    one = folders[0]
+    assert storage._nullable(logged[one.rsplit("=", 1)[1]]) == storage._nullable(spark.read.parquet(one).schema)
