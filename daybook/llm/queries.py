@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import simhash
+from daybook.llm import bpe, quality, simhash
 from daybook.llm.tables import read
 
 
@@ -14,3 +16,19 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"),
                         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    found = quality.quality_verdicts(read(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = bpe.decode(bpe.encode(read(spark, root, "documents"), ranks), ranks)
+    return found.select(F.col("id").alias("doc_id"),
+                        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

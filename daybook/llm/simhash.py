@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from daybook.llm.components import connected_components
-from daybook.llm.tables import by_row, keep
+from daybook.llm.tables import keep, map_rows
 
 BITS = 64
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -55,14 +55,12 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle_words: int = 4) -> DataFrame:
     """``(id, bits)`` per document; ``bits`` is the fingerprint as a signed 64-bit integer."""
-    schema = pa.schema([("id", pa.int64()), ("bits", pa.int64())])
-
     def compute(row):
         value = fingerprint(row[1], shingle_words)
         return row[0], value - (1 << 64) if value >> 63 else value
 
-    return (documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"))
-            .mapInArrow(by_row(compute, schema), "id long, bits long"))
+    return map_rows(documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary")),
+                    compute, "id long, bits long")
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:

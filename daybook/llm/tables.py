@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daybook.session import fresh_dir
 
@@ -27,20 +29,29 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def by_row(compute: Callable[[tuple], tuple | None], schema: pa.Schema,
-           rows: int = 1024) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """An Arrow batch function that applies ``compute`` to each row; None drops the row.
+def map_rows(df: DataFrame, compute: Callable[[tuple], tuple | None], schema: str | StructType,
+             rows: int = 1024) -> DataFrame:
+    """Apply ``compute`` to every row in Arrow batches; a row for which it gives None is dropped.
 
-    ``rows`` bounds how many rows are held as Python objects at a time.
+    ``rows`` bounds how many rows a task holds as Python objects at a time.
     """
-    def run(batches):
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, rows):
                 part = whole.slice(start, rows)
                 found = [out for row in zip(*(column.to_pylist() for column in part.columns))
                          if (out := compute(row)) is not None]
-                columns = zip(*found) if found else [[] for _ in schema]
+                columns = zip(*found) if found else [[] for _ in arrow]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(values), field.type) for values, field in zip(columns, schema)],
-                    schema=schema)
-    return run
+                    [pa.array(list(values), field.type) for values, field in zip(columns, arrow)],
+                    schema=arrow)
+
+    return df.mapInArrow(run, fields)
+
+
+def with_field(df: DataFrame, name: str, kind: str) -> StructType:
+    """The schema of ``df`` and one more field."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])
