@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import bpe, quality, simhash
+from daybook.llm import bpe, decontamination, quality, simhash
 from daybook.llm.tables import read
 
 
@@ -32,3 +32,10 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"),
                         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    found = decontamination.contained_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "n_shared", "n_shingles",
+                        "containment")
