@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import bpe, decontamination, quality, simhash
+from daybook.llm import bpe, decontamination, quality, secrets, simhash
 from daybook.llm.tables import read
 
 
@@ -39,3 +39,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = decontamination.contained_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "n_shared", "n_shingles",
                         "containment")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets by kind and place, and how many look live."""
+    found = secrets.find_secrets(read(spark, root, "documents"))
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.span_list(F.col("spans"), base_only=True), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("spans")).alias("spans"), "n_live", "n_shared")
