@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import bpe, decontamination, quality, secrets, simhash
+from daybook.llm import bpe, decontamination, licenses, quality, secrets, simhash
 from daybook.llm.tables import read
 
 
@@ -51,3 +51,17 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
                         F.sha2(secrets.span_list(F.col("spans"), base_only=True), 256).alias("base_sha256"),
                         secrets.span_list(F.col("spans")).alias("spans"), "n_live", "n_shared")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's licence phrases, and the labels of all licence wording in it."""
+    found = licenses.scan_licenses(read(spark, root, "documents"))
+
+    def joined(*labels):
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*labels))), ",")
+
+    phrase, span = F.col("phrases.label"), F.col("spans.label")
+    return found.select(F.col("id").alias("doc_id"), "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.start").alias("first_word"),
+                        F.array_max("phrases.start").alias("last_word"),
+                        joined(phrase).alias("base_labels"), joined(phrase, span).alias("labels"), "score")
