@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import bpe, decontamination, licenses, quality, secrets, simhash
+from daybook.llm import bpe, chat, decontamination, extraction, licenses, quality, secrets, simhash
 from daybook.llm.tables import read
 
 
@@ -65,3 +65,17 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
                         F.array_min("phrases.start").alias("first_word"),
                         F.array_max("phrases.start").alias("last_word"),
                         joined(phrase).alias("base_labels"), joined(phrase, span).alias("labels"), "score")
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format plain conversations as chat text and digest what is read back from it."""
+    turns = conversations.withColumn("parts", chat.text_parts(F.col("text")))
+    return chat.conversation_digests(chat.format_turns(turns)).withColumnRenamed("conversation", "conv_id")
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text, its blocks joined by blank lines."""
+    found = extraction.extract_text(read(spark, root, "pages"))
+    text = F.array_join("blocks", "\n\n")
+    return found.select(F.col("id").alias("page_id"), "url", text.alias("text"),
+                        F.length(text).cast("long").alias("n_chars"))
