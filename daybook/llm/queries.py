@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import bpe, chat, decontamination, extraction, licenses, quality, secrets, simhash
+from daybook.llm import bpe, chat, decontamination, extraction, language, licenses, quality, secrets, simhash, warc
 from daybook.llm.tables import read
+from daybook.session import fresh_dir
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +80,21 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     text = F.array_join("blocks", "\n\n")
     return found.select(F.col("id").alias("page_id"), "url", text.alias("text"),
                         F.length(text).cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it reads back from web archives written for this run."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(read(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", F.col("payload_sha1").alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents is held out from learning."""
+    documents = read(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.learn_languages(documents.where(~held_out))
+    found = language.identify_languages(documents, model)
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")

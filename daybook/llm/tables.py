@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +29,11 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, compute: Callable[[tuple], tuple | None], schema: str | StructType,
-             rows: int = 1024) -> DataFrame:
-    """Apply ``compute`` to every row in Arrow batches; a row for which it gives None is dropped.
+def map_groups(df: DataFrame, compute: Callable[[list[tuple]], Iterable[tuple]], schema: str | StructType,
+               rows: int = 1024) -> DataFrame:
+    """Apply ``compute`` to lists of up to ``rows`` rows of each Arrow batch.
 
-    ``rows`` bounds how many rows a task holds as Python objects at a time.
+    ``rows`` also bounds how many rows a task holds as Python objects at a time.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(fields)
@@ -42,8 +42,7 @@ def map_rows(df: DataFrame, compute: Callable[[tuple], tuple | None], schema: st
         for whole in batches:
             for start in range(0, whole.num_rows, rows):
                 part = whole.slice(start, rows)
-                found = [out for row in zip(*(column.to_pylist() for column in part.columns))
-                         if (out := compute(row)) is not None]
+                found = list(compute(list(zip(*(column.to_pylist() for column in part.columns)))))
                 columns = zip(*found) if found else [[] for _ in arrow]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(values), field.type) for values, field in zip(columns, arrow)],
@@ -52,6 +51,12 @@ def map_rows(df: DataFrame, compute: Callable[[tuple], tuple | None], schema: st
     return df.mapInArrow(run, fields)
 
 
+def map_rows(df: DataFrame, compute: Callable[[tuple], tuple | None], schema: str | StructType,
+             rows: int = 1024) -> DataFrame:
+    """Apply ``compute`` to every row in Arrow batches; a row for which it gives None is dropped."""
+    return map_groups(df, lambda group: (out for row in group if (out := compute(row)) is not None), schema, rows)
+
+
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:
     """The schema of ``df`` and one more field."""
     return StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])
