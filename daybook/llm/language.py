@@ -22,6 +22,7 @@ SLOTS_BITS = 14                       # character runs are hashed to 2^14 slots
 RUNS = 4                              # longest run of characters
 BLOCK = 1000                          # characters compared at a time; a text's score is its blocks' mean
 ROWS = 64                             # blocks multiplied at a time
+PARTS = 64                            # parts in which the labelled documents are first ranked
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # Digits, punctuation and controls below 128 read as a space.
@@ -79,11 +80,16 @@ def labelled_sample(documents: DataFrame, text_column: str, language_column: str
     ids are ranked, and every task passes on no more than ``per_language`` of a language.
     """
     order = F.xxhash64(F.col(id_column).cast("string"))
-    rank = F.row_number().over(Window.partitionBy("_language").orderBy("_order", "_id"))
-    picked = (documents.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+
+    def first(df, *keys):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_order", "_id"))
+        return df.withColumn("_rank", rank).where(F.col("_rank") <= per_language)
+
+    # Ranked first in parts, so that a common language is not gathered from all tasks at once.
+    labelled = (documents.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
               .select(F.col(id_column).alias("_id"), F.col(language_column).cast("string").alias("_language"),
-                      order.alias("_order")).withColumn("_rank", rank).where(F.col("_rank") <= per_language)
-              .select("_id", "_language", "_order"))
+                      order.alias("_order"), F.pmod(order, F.lit(PARTS)).alias("_part")))
+    picked = first(first(labelled, "_language", "_part"), "_language").select("_id", "_language", "_order")
     size = F.length(text_column)
 
     def window(length):
