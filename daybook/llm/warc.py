@@ -109,7 +109,7 @@ def _ranges(sizes: DataFrame, shard_bytes: int, bins: int = 16384) -> list[int]:
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
-                   html_column: str = "html", archive_bytes: int = 32_000_000, shard_bytes: int = 256_000_000,
+                   html_column: str = "html", archive_bytes: int = 32_000_000, shard_bytes: int = 64_000_000,
                    date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per page into new archives below ``path``, a folder that has none yet.
 
