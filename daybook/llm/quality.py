@@ -21,11 +21,11 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 # The vector's entries as SQL, each with the spread that is never counted as unusual: statistics that
 # are nearly constant in clean text would otherwise reject harmless differences.
 FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.06),
-    "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
-    "capitals": ("sqrt(n_capitals / word_chars)", 0.08),
+    "word_length": ("ln(word_chars / greatest(n_words, 1))", 0.06),
+    "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.05),
+    "capitals": ("sqrt(n_capitals / greatest(word_chars, 1))", 0.08),
     "dup_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.15),
-    "repeats": ("n_repeat_words / n_words", 0.12),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.12),
 }
 P = len(FEATURES)
 FLOOR = np.diag([spread ** 2 for _, spread in FEATURES.values()])
