@@ -19,11 +19,14 @@ def stationary_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u, v) / W(u) + D/N)
 
     with W(u) the outgoing weight of u and D the summed score of nodes without outgoing edges.
-    Iterates until the summed absolute change falls below ``tolerance``.
+    Iterates until the summed absolute change falls below ``tolerance``, and fails if that takes
+    more than ``max_iterations``.
     """
+    # Read three times below, however it was made.
+    edges = edges.select("src", "dst", "weight").checkpoint()
     nodes = (edges.select(F.col("src").alias("id"))
              .unionByName(edges.select(F.col("dst").alias("id"))).distinct().checkpoint())
-    n = nodes.count()
+    n = max(1, nodes.count())
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     share = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("_w")).alias("_p")).checkpoint())
@@ -41,6 +44,6 @@ def stationary_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
                .checkpoint())
         change = new.select(F.sum(F.abs(F.col("score") - F.col("_old")))).collect()[0][0]
         scores = new.select("id", "score")
-        if change < tolerance:
-            break
-    return scores
+        if change is None or change < tolerance:
+            return scores
+    raise RuntimeError(f"scores still change by {change} after {max_iterations} iterations")

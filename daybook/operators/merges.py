@@ -66,13 +66,16 @@ def merge_distinct(table: DataFrame | None, updates: DataFrame, keys: Sequence[s
                          F.col("_r._ord").alias("_ord"), "first_seen", "last_seen", "seen_days")
 
 
-def unmerged_days(updates: DataFrame, table: DataFrame | None, day: str = "snapshot_date",
-                  last_col: str = "last_seen") -> DataFrame:
-    """Rows of ``updates`` dated after the newest day the table has merged."""
-    if table is None:
+def unmerged_days(updates: DataFrame, merged: DataFrame | None, day: str = "snapshot_date") -> DataFrame:
+    """Rows of ``updates`` whose day is not among the recorded days of ``merged``.
+
+    ``merged`` is the caller's record of merged days, one row each; a day that lands late is
+    therefore merged when it arrives, however new the table's newest day is.
+    """
+    if merged is None:
         return updates
-    newest = table.select(F.max(last_col)).scalar()
-    return updates.where(newest.isNull() | (F.col(day) > newest))
+    return updates.join(merged.select(F.col(day).alias("_merged_day")).distinct(),
+                        F.col(day) == F.col("_merged_day"), "left_anti")
 
 
 def scd2_versions(rows: DataFrame, key: str, attrs: Sequence[str], day: str = "snapshot_date") -> DataFrame:

@@ -230,7 +230,7 @@ def player_similarity(players: DataFrame, k: int = 5) -> DataFrame:
 
 def player_style_clusters(players: DataFrame, k: int = 6, seed: int = 7, max_iterations: int = 100) -> DataFrame:
     """Group regular players into ``k`` playing-style clusters with k-means on standardised
-    per-90 profiles, iterating until the centres stop moving (or ``max_iterations``).
+    per-90 profiles, iterating until the centres stop moving (an error beyond ``max_iterations``).
 
     Uses Spark MLlib's distributed k-means (k-means|| start, fixed seed). Returns each player's
     cluster, the distance to its centre in standard units, and the cluster's size.
@@ -249,6 +249,8 @@ def player_style_clusters(players: DataFrame, k: int = 6, seed: int = 7, max_ite
         KMeans(featuresCol="_z", predictionCol="cluster", k=k, seed=seed, maxIter=max_iterations, tol=0.0),
     ])
     model = pipeline.fit(profiles)
+    if model.stages[-1].summary.numIter >= max_iterations:
+        raise RuntimeError(f"cluster centres still move after {max_iterations} iterations")
     centres = model.stages[-1].clusterCenters()
     assigned = model.transform(profiles)
     centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])[F.col("cluster")]

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.numeric import tenths
 from daybook.operators.merges import upsert_latest
 from daybook.operators.runs import latest_per_key
-from daybook.sources import catalog, storage
+from daybook.plans.analytics import price_change_events
+from daybook.sources import catalog
 from daybook.sources.landed import with_listing
 from daybook.sources.schemas import ddl
 
@@ -170,69 +170,29 @@ def transfer_day_windows(spark: SparkSession, landing: str, work: str) -> DataFr
 
 ALERT_COLUMNS = ("snapshot_date", "player_id", "web_name", "previous_date", "old_price_m",
                  "new_price_m", "change_m")
-ALERT_FILE_SCHEMA = ("player_id bigint, web_name string, previous_date date, old_price_m double, "
-                     "new_price_m double, change_m double")
 
 
 def price_change_alerts(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """Alerts for every price change between consecutive snapshot days of a player.
 
-    Each batch's days replace their day in a per-day price store when they come from a later
-    run than the stored one (a rerun replaces its day; an older run landing late is ignored).
-    Alerts are then recomputed only for the days a change can reach: the new days and, per
-    player, the next stored day after each new day, whose previous day may have changed. A late
-    day landing between two known days thereby withdraws the alert that spanned it.
+    A micro-batch only stores its own listings, in a folder of its own: a replayed batch
+    replaces itself, and a run that spans several batches is complete once all have been
+    stored, whatever stops in between. Alerts are then derived from the stored prices, so a
+    late day or a later run of a day withdraws the alerts that it contradicts.
     """
     prices = f"{work}/prices"
-    alerts = f"{work}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("snapshot_date", "snapshot_ts", "id", "web_name", "now_cost", "_pos")
-        runs = rows.groupBy("snapshot_date").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-        if catalog.path_exists(spark, prices):
-            stored = spark.read.parquet(prices).groupBy("snapshot_date").agg(F.max("snapshot_ts").alias("_stored"))
-            runs = runs.join(stored, "snapshot_date", "left").where(
-                F.col("_stored").isNull() | (F.col("snapshot_ts") > F.col("_stored"))).drop("_stored")
-        newer = [r[0] for r in runs.select("snapshot_date").collect()]
-        if not newer:
-            return
-        # A player listed twice in a run counts once: its last listing.
-        day_rows = latest_per_key(rows.join(F.broadcast(runs), ["snapshot_date", "snapshot_ts"], "left_semi"),
-                                  ["snapshot_date", "id"], ["_pos"], ["snapshot_ts", "web_name", "now_cost"])
-        storage.write_snapshot(day_rows, prices)
-        history = spark.read.parquet(prices)
-        w = Window.partitionBy("id").orderBy("snapshot_date")
-        nxt = (history.withColumn("_next", F.lead("snapshot_date").over(w))
-               .where(F.col("snapshot_date").isin(newer) & F.col("_next").isNotNull())
-               .select("_next").distinct())
-        touched = sorted(set(newer) | {r[0] for r in nxt.collect()})
-        events = history.select(
-            "snapshot_date", F.col("id").alias("player_id"), "web_name", "now_cost",
-            F.lag("now_cost").over(w).alias("_prev"), F.lag("snapshot_date").over(w).alias("previous_date"))
-        events = events.where(F.col("snapshot_date").isin(touched))
-        changed = events.where(F.col("_prev").isNotNull() & (F.col("now_cost") != F.col("_prev")))
-        out = changed.select(
-            "snapshot_date", "player_id", "web_name", "previous_date",
-            tenths("_prev").alias("old_price_m"), tenths("now_cost").alias("new_price_m"),
-            (tenths("now_cost") - tenths("_prev")).alias("change_m"))
-        storage.write_snapshot(out, alerts)
-        _clear_days_without_alerts(spark, alerts, touched, out)
+        (batch.select("snapshot_date", "snapshot_ts", "id", "web_name", "now_cost", "_pos")
+         .write.mode("overwrite").parquet(f"{prices}/batch={batch_id}"))
 
     _run(feed_stream(spark, landing, "player_feed", listed=True), work, handle)
-    if not catalog.path_exists(spark, alerts):
-        return spark.createDataFrame([], f"snapshot_date date, {ALERT_FILE_SCHEMA}")
-    return (spark.read.schema(f"{ALERT_FILE_SCHEMA}, snapshot_date date").parquet(alerts)
-            .select(*ALERT_COLUMNS))
-
-
-def _clear_days_without_alerts(spark: SparkSession, alerts: str, days: list, out: DataFrame) -> None:
-    """Days recomputed to hold no alert must lose their old alerts too.
-
-    Dynamic overwrite only replaces days that receive rows, so a touched day left without any
-    alert gets its folder overwritten with no rows.
-    """
-    with_rows = {r[0] for r in out.select("snapshot_date").distinct().collect()}
-    for d in days:
-        folder = f"{alerts}/snapshot_date={d}"
-        if d not in with_rows and catalog.path_exists(spark, folder):
-            spark.createDataFrame([], ALERT_FILE_SCHEMA).write.mode("overwrite").parquet(folder)
+    if not catalog.path_exists(spark, prices):
+        return spark.createDataFrame([], "snapshot_date date, player_id bigint, web_name string, previous_date date, "
+                                         "old_price_m double, new_price_m double, change_m double")
+    stored = spark.read.parquet(prices).drop("batch")
+    # One row per calendar day.
+    runs = stored.groupBy("snapshot_date").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    players = latest_per_key(stored.join(F.broadcast(runs), ["snapshot_date", "snapshot_ts"], "left_semi"),
+                             ["snapshot_date", "id"], ["_pos"], ["web_name", "now_cost"])
+    return price_change_events(players).select(*ALERT_COLUMNS)

@@ -151,12 +151,10 @@ def test_stamp_snapshot_is_utc(spark):
     assert row.snapshot_date == dt.date(2025, 8, 2) and row.snapshot_ts == dt.datetime(2025, 8, 2, 1, 30)
 
 
-def test_schema_log_matches_footers(spark, root):
-    t = Landed(spark, root)
-    store = f"{fresh_dir(spark, 'test-schema-log')}/fixtures"
-    storage.write_snapshot(normalize.fixtures_daily(t.fixture_feed), store)
-    logged = storage._recorded_schemas(spark, store)
-    folders = storage.day_folders(spark, store)
-    assert set(logged) == {f.rsplit("=", 1)[1] for f in folders}
-    one = folders[0]
-    assert storage._nullable(logged[one.rsplit("=", 1)[1]]) == storage._nullable(spark.read.parquet(one).schema)
+def test_day_rewritten_elsewhere_keeps_its_new_column(spark):
+    store = f"{fresh_dir(spark, 'test-drift')}/fixtures"
+    storage.write_snapshot(spark.sql("SELECT explode(array(DATE'2025-08-01', DATE'2025-08-02')) AS snapshot_date, 1 AS id"), store)
+    # Another tool replaces a day and adds a column.
+    spark.sql("SELECT 1 AS id, 'x' AS added").write.mode("overwrite").parquet(f"{store}/snapshot_date=2025-08-02")
+    rows = storage.read_snapshots(spark, store).orderBy("snapshot_date").collect()
+    assert [r["added"] for r in rows] == [None, "x"]
