@@ -133,6 +133,11 @@ def mask_live_secrets(documents: DataFrame, id_column: str = "doc_id", text_colu
         (-F.length(m["value"])).alias("order"), m["value"].alias("value"))))
     chosen = F.array_sort(F.filter(values, lambda v: F.array_contains(F.col("_hashes"), F.sha2(v["value"], 256))))
     masked = F.aggregate(chosen, F.col(text_column), lambda text, v: F.replace(text, v["value"], F.lit(MASK)))
-    return (documents.join(live, F.col(id_column) == F.col("_live_id"), "left")
-            .withColumn(text_column, F.when(F.col("_hashes").isNull(), F.col(text_column)).otherwise(masked))
-            .select(*documents.columns))
+    # Only texts in which a pattern matches at all are moved to meet their secrets.
+    suspect = F.lit(False)
+    for _, pattern, *_ in PATTERNS:
+        suspect = suspect | F.coalesce(F.col(text_column), F.lit("")).rlike(pattern)
+    suspects = (documents.where(suspect).join(live, F.col(id_column) == F.col("_live_id"), "left")
+                .withColumn(text_column, F.when(F.col("_hashes").isNull(), F.col(text_column)).otherwise(masked))
+                .select(*documents.columns))
+    return documents.where(~suspect).unionByName(suspects)
