@@ -386,7 +386,7 @@ def raw_archive_replay(spark: SparkSession, root: str) -> DataFrame:
     t = _landed(spark, root)
     path = f"{fresh_dir(spark, 'raw-archive')}/bootstrap"
     archive.write_archive(
-        archive.bootstrap_documents(t.player_feed, t.team_feed, t.position_types, t.gameweek_feed), path)
+        archive.bootstrap_documents(t.listed("player_feed"), t.team_feed, t.position_types, t.gameweek_feed), path)
     replayed = archive.replay_tables(archive.read_archive(spark, path))
     return normalize.player_daily(replayed["player_feed"], replayed["team_feed"],
                                   replayed["position_types"], replayed["gameweek_feed"])

@@ -123,12 +123,13 @@ def points_features(players: DataFrame, gw_points: DataFrame, fixtures: DataFram
         F.avg("d").alias("next_difficulty"))
     rows = rows.join(difficulty, (rows["team"] == difficulty["team"])
                      & (difficulty["event"] == rows["gameweek"] + 1), "left").drop(difficulty["team"])
-    return rows.fillna(0, subset=list(POINTS_FEATURES))
+    # A team without a match next gameweek ranks above the hardest rating, which is 5.
+    return rows.fillna({"next_difficulty": 6}).fillna(0, subset=list(POINTS_FEATURES))
 
 
 def points_forecast(players: DataFrame, gw_points: DataFrame, fixtures: DataFrame,
                     train_share: float = 0.75, seed: int = 7) -> DataFrame:
-    """Predict each player's points in the gameweek after their latest one.
+    """Predict the coming gameweek's points of every player listed on the newest day.
 
     Gradient-boosted trees learn from earlier gameweeks; later gameweeks are held out. Returns
     one row per player with the predicted points and the held-out RMSE of the model and of
@@ -150,8 +151,10 @@ def points_forecast(players: DataFrame, gw_points: DataFrame, fixtures: DataFram
     err = model.transform(held).agg(
         F.sqrt(F.avg(F.pow(F.col("_pred") - F.col("next_points"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.col("points") - F.col("next_points"), 2))).alias("base")).collect()[0]
-    last = Window.partitionBy("player_id").orderBy(F.col("gameweek").desc())
-    latest = data.withColumn("_k", F.row_number().over(last)).where("_k = 1")
+    listed = players.where(F.col("snapshot_date") == players.select(F.max("snapshot_date")).scalar()).select(
+        F.col("id").alias("player_id")).distinct()
+    newest = data.select(F.max("gameweek")).first()[0]
+    latest = data.where(F.col("gameweek") == newest).join(listed, "player_id", "left_semi")
     return model.transform(latest).select(
         "player_id", (F.col("gameweek") + 1).alias("gameweek"), F.col("_pred").alias("predicted_points"),
         F.lit(err["rmse"]).alias("holdout_rmse"), F.lit(err["base"]).alias("baseline_rmse"))

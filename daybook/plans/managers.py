@@ -204,18 +204,27 @@ def manager_squad_replay(payloads: DataFrame, transfers: DataFrame) -> DataFrame
     A player's holding is 1 for each player of the first payload, plus one per transfer in and
     minus one per transfer out in later gameweeks, summed in gameweek order per (manager,
     player); the replayed squad of a gameweek is every player whose running holding is
-    positive. Each window holds one manager's dealings in one player, so its size is bounded
+    positive. Transfers under a free hit are undone a gameweek later. Each window holds one manager's dealings in one player, so its size is bounded
     by the season. One row per (manager, gameweek with a sent squad, player) where the two
     disagree: ``missing`` (replayed, not sent) or ``unexpected`` (sent, not replayed).
     """
+    free_hit = F.coalesce(F.col("active_chip") == "freehit", F.lit(False))
+    # A squad sent under a free hit is gone a week later, so no replay starts from it.
+    first = payloads.where(~free_hit).groupBy("entry_id").agg(F.min("event").alias("_g0"))
+    payloads = payloads.join(first, "entry_id").where(F.col("event") >= F.col("_g0")).drop("_g0")
     picks = final_picks(payloads).select("entry_id", "event", "element")
-    first = payloads.groupBy("entry_id").agg(F.min("event").alias("_g0"))
     start = (picks.join(first, "entry_id").where(F.col("event") == F.col("_g0"))
              .select("entry_id", F.col("element").alias("player_id"), "event", F.lit(1).alias("_d")))
     later = transfers.join(first, "entry_id").where(F.col("event") > F.col("_g0"))
-    moves = later.select("entry_id", "event", F.inline(F.array(
-        F.struct(F.col("element_in").alias("player_id"), F.lit(1).alias("_d")),
-        F.struct(F.col("element_out").alias("player_id"), F.lit(-1).alias("_d")))))
+    hits = payloads.where(free_hit).select("entry_id", "event", F.lit(True).alias("_hit")).distinct()
+
+    def move(player: str, change: int, weeks: int = 0):
+        return F.struct(F.col(player).alias("player_id"), F.lit(change).alias("_d"), (F.col("_week") + weeks).alias("event"))
+
+    lasting = [move("element_in", 1), move("element_out", -1)]
+    undone = [move("element_in", -1, 1), move("element_out", 1, 1)]
+    moves = (later.join(hits, ["entry_id", "event"], "left").withColumnRenamed("event", "_week")
+             .select("entry_id", F.inline(F.when(F.col("_hit"), F.array(*lasting, *undone)).otherwise(F.array(*lasting)))))
     deltas = (start.unionByName(moves.select("entry_id", "player_id", "event", "_d"))
               .groupBy("entry_id", "player_id", "event").agg(F.sum("_d").alias("_d")))
     w = Window.partitionBy("entry_id", "player_id").orderBy("event")

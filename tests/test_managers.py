@@ -86,6 +86,19 @@ def test_competition_rank_on_small_rows(spark):
     assert got == {(1, "b"): 1, (1, "a"): 2, (1, "c"): 2, (1, "e"): 4, (1, "d"): 5, (2, "a"): 1}
 
 
+def test_free_hit_lasts_one_gameweek(spark):
+    # Made-up manager: a free hit in gameweek 2, the old squad with one transfer in gameweek 3.
+    player = "element:bigint,position:bigint,multiplier:bigint,is_captain:boolean,is_vice_captain:boolean,element_type:bigint"
+    squads = {1: ([1, 2], None), 2: ([8, 2], "freehit"), 3: ([1, 3], None)}
+    payloads = spark.createDataFrame([("m", week, chip, [(p, i, 1, False, False, 1) for i, p in enumerate(squad)])
+                                      for week, (squad, chip) in squads.items()],
+                                     f"entry_id string, event bigint, active_chip string, picks array<struct<{player}>>")
+    transfers = spark.createDataFrame([("m", 2, 8, 1), ("m", 3, 3, 2)],
+                                      "entry_id string, event bigint, element_in bigint, element_out bigint")
+    payloads = payloads.withColumn("snapshot_ts", F.current_timestamp())
+    assert m.manager_squad_replay(payloads, transfers).collect() == []
+
+
 def test_squad_replay_on_small_rows(spark):
     # Made-up manager: three-player squads, one transfer per gameweek, one sent squad wrong.
     payloads = spark.createDataFrame([
