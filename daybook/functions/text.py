@@ -28,6 +28,6 @@ def nfc(col: Column) -> Column:
 def is_nfc(col: Column) -> Column:
     """True when the text is already in NFC form.
 
-    Pure ASCII text is always NFC, so only names with other characters go through Python.
+    ASCII text is always NFC; the normaliser in Python still sees every row.
     """
     return F.when(~col.rlike(r"[^\x00-\x7F]"), F.lit(True)).otherwise(nfc(col) == col)
