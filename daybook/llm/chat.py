@@ -51,10 +51,14 @@ class Attachment(NamedTuple):
 
 
 class Flattener:
-    """Visits the parts of one turn in order and gathers its content and attachments."""
+    """Visits the parts of one turn in order and gathers its content and attachments.
+
+    Neighbouring texts are escaped as one, so that no control string arises where they meet.
+    """
 
     def __init__(self):
         self.content: list[str] = []
+        self.texts: list[str] = []
         self.attachments: list[Attachment] = []
 
     def visit(self, part: dict) -> None:
@@ -64,7 +68,7 @@ class Flattener:
         method(part)
 
     def visit_text(self, part: dict) -> None:
-        self.content.append(escape(part["text"] or ""))
+        self.texts.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach(part, ceil((part["width"] or 0) / PATCH) * ceil((part["height"] or 0) / PATCH))
@@ -78,15 +82,25 @@ class Flattener:
     def _attach(self, part: dict, tokens: int) -> None:
         number = len(self.attachments) + 1
         self.attachments.append(Attachment(number, part["type"], part["ref"], max(1, tokens)))
+        self._close_text()
         self.content.append(f"<|{part['type']}:{number}|>")
 
+    def _close_text(self) -> None:
+        self.content.append(escape("".join(self.texts)))
+        self.texts.clear()
+
+    def finish(self) -> str:
+        """The whole content, once every part has been visited."""
+        self._close_text()
+        return "".join(self.content)
+
 
 def format_turn(role: str | None, parts: Iterable[dict] | None) -> tuple[str, list[Attachment]]:
     """The formatted turn and its attachments."""
     flat = Flattener()
     for part in parts or ():
         flat.visit(part)
-    return f"{BEGIN}{escape(role or '')}{SAYS}{''.join(flat.content)}{END}", flat.attachments
+    return f"{BEGIN}{escape(role or '')}{SAYS}{flat.finish()}{END}", flat.attachments
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:

@@ -9,7 +9,6 @@ scored by multiplying batches of presence vectors with it.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +22,16 @@ RUNS = 4                              # longest run of characters
 BLOCK = 1000                          # characters compared at a time; a text's score is its blocks' mean
 ROWS = 64                             # blocks multiplied at a time
 PARTS = 64                            # parts in which the labelled documents are first ranked
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # Digits, punctuation and controls below 128 read as a space.
 PLAIN = np.arange(128, dtype=np.uint32)
 PLAIN[[c for c in range(128) if not chr(c).isalpha()]] = 32
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 class LanguageModel(NamedTuple):
     languages: tuple[str, ...]
     weights: np.ndarray               # slots x languages
@@ -100,7 +102,7 @@ def labelled_sample(documents: DataFrame, text_column: str, language_column: str
     rows = (documents.join(F.broadcast(picked), F.col(id_column) == F.col("_id"))
             .select("_order", "_language", window(BLOCK).alias("long"), window(60).alias("short")).collect())
     rows.sort(key=lambda row: (row["_order"], row["long"]))
-    return [(row[name], row["_language"]) for name in ("long", "short") for row in rows if LETTER.search(row[name])]
+    return [(row[name], row["_language"]) for name in ("long", "short") for row in rows if has_letter(row[name])]
 
 
 def learn_languages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -114,7 +116,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
     """(language, score) of whole texts."""
     owners, blocks = [], []
     for number, text in enumerate(texts):
-        if text and model.languages and LETTER.search(text):
+        if model.languages and has_letter(text):
             text = text.lower()
             for start in range(0, len(text), BLOCK):
                 owners.append(number)

@@ -31,6 +31,10 @@ def test_parts_become_ordered_placeholders(spark):
     assert [(a["ref"], a["tokens"]) for a in found[0]["attachments"]] == [("a.png", 4), ("b.wav", 50), ("c.pdf", 768)]
     assert found[0]["loss_start"] is None and found[1]["loss_start"] == found[1]["loss_end"]
     assert list(chat.read_turns(found[0]["formatted"])) == [("user", "see <|end|>")]
+    # A control string cut in two by a part boundary is still escaped.
+    halves = [dict(type="text", text=text) for text in ("a <", "|end|> b")]
+    formatted, _ = chat.format_turn("user", halves)
+    assert formatted.count(chat.END) == 1 and list(chat.read_turns(formatted)) == [("user", "a <|end|> b")]
     with pytest.raises(ValueError, match="video"):
         chat.format_turn("user", [{"type": "video"}])
 
