@@ -7,12 +7,15 @@ fresh folder below the cluster's checkpoint folder and return what they read bac
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans import (analytics, dimensions, forecasts, gold, managers, normalize, quality,
                            silver, warehouse)
 from daybook.session import fresh_dir, use_utc
 from daybook.sources import archive, catalog, storage
+from daybook.sources.keyed import DailyTable
 from daybook.sources.landed import Landed
 
 
@@ -38,6 +41,19 @@ def load_silver_manager_transfers(t: Landed) -> DataFrame:
     return silver.silver_manager_transfers(normalize.manager_transfers_daily(t.manager_transfers))
 
 
+def _merged_by_day(spark: SparkSession, rows: DataFrame, purpose: str,
+                   merge: Callable[[DataFrame | None, DataFrame], DataFrame], in_order: bool = False) -> DataFrame:
+    """Store ``rows`` by day and merge them into a keyed table: the history in one go, then the
+    newest days one at a time, as they would arrive."""
+    work = fresh_dir(spark, purpose)
+    storage.write_snapshot(rows, f"{work}/daily")
+    table = DailyTable(spark, f"{work}/daily", f"{work}/table", rows.schema, merge, in_order)
+    for until in [*table.stored_days()][-3:-1]:
+        table.catch_up(until)
+    table.catch_up()
+    return table.read()
+
+
 # Daily snapshot tables
 
 def player_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +292,10 @@ def approx_distinct_owners(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_log_distinct_merge(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct transfer merged from logs resent every day."""
-    return managers.transfer_log_distinct_merge(_distinct_transfers(_landed(spark, root)))
+    daily = normalize.manager_transfers_daily(_landed(spark, root).manager_transfers)
+    merged = _merged_by_day(spark, daily, "distinct-transfers",
+                            lambda table, rows: managers.distinct_transfers(rows, table))
+    return managers.transfer_log_distinct_merge(merged)
 
 
 def transfer_activity_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +316,9 @@ def transfer_cost_check(spark: SparkSession, root: str) -> DataFrame:
 
 def gw_history_final_merge(spark: SparkSession, root: str) -> DataFrame:
     """One row per manager and gameweek with the newest figures sent."""
-    return _history_final(_landed(spark, root))
+    daily = normalize.manager_gw_history_daily(_landed(spark, root).manager_history)
+    return _merged_by_day(spark, daily, "gameweek-history",
+                          lambda table, rows: managers.gw_history_final_merge(rows, table))
 
 
 def manager_league_table(spark: SparkSession, root: str) -> DataFrame:
@@ -345,12 +366,15 @@ def player_feed_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def player_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 player dimension: one version per stretch of unchanged attributes."""
-    return dimensions.merge_player_dimension(None, load_player_daily(_landed(spark, root)))
+    players = load_player_daily(_landed(spark, root)).select("id", "snapshot_date", *dimensions.SCD2_ATTRS)
+    return _merged_by_day(spark, players, "player-dimension", dimensions.merge_player_dimension, in_order=True)
 
 
 def current_player_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One current-state row per player, newest day winning."""
-    return dimensions.upsert_player_state(None, load_silver_player_daily(_landed(spark, root)))
+    rows = silver.silver_base(load_player_daily(_landed(spark, root))).select(
+        "player_id", "snapshot_date", *dimensions.STATE_VALUES)
+    return _merged_by_day(spark, rows, "player-state", dimensions.upsert_player_state)
 
 
 # Stores, archive and whole runs

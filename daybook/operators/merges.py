@@ -46,8 +46,7 @@ def merge_distinct(table: DataFrame | None, updates: DataFrame, keys: Sequence[s
 
     New identities are inserted; known ones keep ``latest`` columns from their greatest
     ``order`` row and widen their ``first_seen``/``last_seen`` days. ``seen_days`` counts
-    distinct days, so a batch must hold only days the table has not merged yet (see
-    ``unmerged_days``).
+    distinct days, so a batch must hold only days the table has not merged yet.
     """
     keys, latest = list(keys), list(latest)
     batch = updates.groupBy(*keys).agg(
@@ -66,18 +65,6 @@ def merge_distinct(table: DataFrame | None, updates: DataFrame, keys: Sequence[s
                          F.col("_r._ord").alias("_ord"), "first_seen", "last_seen", "seen_days")
 
 
-def unmerged_days(updates: DataFrame, merged: DataFrame | None, day: str = "snapshot_date") -> DataFrame:
-    """Rows of ``updates`` whose day is not among the recorded days of ``merged``.
-
-    ``merged`` is the caller's record of merged days, one row each; a day that lands late is
-    therefore merged when it arrives, however new the table's newest day is.
-    """
-    if merged is None:
-        return updates
-    return updates.join(merged.select(F.col(day).alias("_merged_day")).distinct(),
-                        F.col(day) == F.col("_merged_day"), "left_anti")
-
-
 def scd2_versions(rows: DataFrame, key: str, attrs: Sequence[str], day: str = "snapshot_date") -> DataFrame:
     """Versions of each entity: a new version starts on its first row and whenever ``attrs``
     differ from the previous row's (null equal to null). One row per version with

@@ -22,6 +22,7 @@ from daybook.operators.merges import upsert_latest
 from daybook.operators.runs import latest_per_key
 from daybook.plans.analytics import price_change_events
 from daybook.sources import catalog
+from daybook.sources.keyed import VersionedTable
 from daybook.sources.landed import with_listing
 from daybook.sources.schemas import ddl
 
@@ -45,34 +46,6 @@ def feed_stream(spark: SparkSession, landing: str, table: str, files_per_batch:
     return with_listing(stream) if listed else stream
 
 
-class VersionedTable:
-    """A keyed table committed once per micro-batch, in ``<path>/batch=<id>`` folders."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _committed(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        ids = [i for i in self._committed() if before is None or i < before]
-        return self.spark.read.parquet(f"{self.path}/batch={ids[-1]}") if ids else None
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-
 def _run(stream: DataFrame, work: str, handle: Callable[[DataFrame, int], None]) -> None:
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{work}/checkpoint")

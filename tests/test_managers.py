@@ -37,23 +37,6 @@ def test_distinct_owners_within_error(spark, root, duck):
         assert abs(got[element] - n) <= bound
 
 
-def test_distinct_merge_by_days_equals_one_pass(spark, root):
-    from daybook.operators.merges import unmerged_days
-    from daybook.plans.normalize import manager_transfers_daily
-    from daybook.sources.landed import Landed
-    daily = manager_transfers_daily(Landed(spark, root).manager_transfers)
-    # The first merge misses a day in the middle, which lands late.
-    early = daily.where((F.col("snapshot_date") <= "2025-09-30") & (F.col("snapshot_date") != "2025-09-10"))
-    first = m.distinct_transfers(early)
-    rest = unmerged_days(daily, early)
-    assert rest.where(F.col("snapshot_date") == "2025-09-10").count() > 0
-    merged = m.distinct_transfers(rest, first)
-    # Replaying days already merged changes nothing.
-    replay = m.distinct_transfers(unmerged_days(daily, daily), merged)
-    whole = m.distinct_transfers(daily)
-    assert sorted(spark_rows(merged)) == sorted(spark_rows(whole)) == sorted(spark_rows(replay))
-
-
 def test_flow_rank_is_the_fixed_point(spark, root, duck):
     import numpy as np
     got = dict(spark_rows(jobs.transfer_flow_rank(spark, root)))
