@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # 'Infinity', '1d', padded text) is not a number.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# The feed's numeric-text columns, in feed order.
+# The feed's numeric-text columns.
 NUMERIC_TEXT_COLUMNS = (
     "selected_by_percent", "form", "points_per_game", "value_form", "value_season",
     "ep_this", "ep_next", "influence", "creativity", "threat", "ict_index",
@@ -28,9 +28,10 @@ def is_decimal_text(col: Column | str) -> Column:
 
 
 def parse_decimal(col: Column | str) -> Column:
-    """Text to double; anything that is not a finite decimal number becomes null (never NaN)."""
+    """Text to double; what is no decimal number, or too large for a double, becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_decimal_text(c), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(is_decimal_text(c) & (F.abs(number) < float("inf")), number)
 
 
 def tenths(col: Column | str, divisor: float = 10.0) -> Column:

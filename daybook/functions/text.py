@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,14 +20,12 @@ def _nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: s if s is None else unicodedata.normalize("NFC", s))
 
 
-def nfc(col: Column) -> Column:
-    """The Unicode NFC form of the text (Spark has no built-in normaliser; Arrow-batched)."""
-    return _nfc(col)
+def texts_not_nfc(df: DataFrame, column: str) -> DataFrame:
+    """The different texts of a column that are not in Unicode NFC form.
 
-
-def is_nfc(col: Column) -> Column:
-    """True when the text is already in NFC form.
-
-    ASCII text is always NFC; the normaliser in Python still sees every row.
+    Spark has no normaliser of its own. ASCII text is always in NFC form, so only other texts go
+    through Python, each once.
     """
-    return F.when(~col.rlike(r"[^\x00-\x7F]"), F.lit(True)).otherwise(nfc(col) == col)
+    different = df.where(F.col(column).rlike(r"[^\x00-\x7F]")).select(column).distinct()
+    # A function that counts as non-deterministic is not moved in front of distinct().
+    return different.where(_nfc.asNondeterministic()(F.col(column)) != F.col(column))

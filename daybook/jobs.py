@@ -15,7 +15,7 @@ from daybook.plans import (analytics, dimensions, forecasts, gold, managers, nor
                            silver, warehouse)
 from daybook.session import fresh_dir, use_utc
 from daybook.sources import archive, catalog, storage
-from daybook.sources.keyed import DailyTable
+from daybook.sources.keyed import DailyTable, VersionedTable
 from daybook.sources.landed import Landed
 
 
@@ -435,14 +435,14 @@ def incremental_silver_refresh(spark: SparkSession, root: str, cutoff: str = "20
     """Build silver up to ``cutoff``, then add the later days without rewriting earlier ones."""
     from pyspark.sql import functions as F
 
-    t = _landed(spark, root)
-    store = f"{fresh_dir(spark, 'silver')}/silver_player_daily"
-    players = load_player_daily(t)
-    storage.write_snapshot(silver.silver_player_daily(players).where(F.col("snapshot_date") <= cutoff),
-                           store)
-    history = spark.read.parquet(store)
-    later = players.where(F.col("snapshot_date") > cutoff)
-    storage.write_snapshot(silver.extend_silver(history, later), store)
+    work = fresh_dir(spark, "silver")
+    store, context = f"{work}/silver_player_daily", VersionedTable(spark, f"{work}/trend_context")
+    players, later = load_player_daily(_landed(spark, root)), F.col("snapshot_date") > cutoff
+    storage.write_snapshot(silver.silver_player_daily(players.where(~later)), store)
+    context.commit(silver.trend_context(spark.read.parquet(store)), 0)
+    storage.write_snapshot(silver.extend_silver(context.read(0), players.where(later)), store)
+    # Ready for the next days.
+    context.commit(silver.trend_context(spark.read.parquet(store).where(later), context.read(0)), 1)
     return spark.read.parquet(store).select(*silver.SILVER_COLUMNS)
 
 

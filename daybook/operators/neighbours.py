@@ -13,20 +13,28 @@ runs in two passes:
    are taken with ties broken by id.
 
 Both passes are equi-joins on (cell size, cell); only vectors that can still qualify are
-compared, and the result is exact.
+compared, and the result is exact. The finest cells shrink as vectors are added. Of equal vectors
+only the ``k + 1`` with the smallest ids can be anyone's neighbours, so a crowd of equal vectors
+is not compared with itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELL_SIZES = (1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 2.0)
 _MARGIN = 1e-9
 
 
+def cell_sizes(vectors: int) -> list[float]:
+    """Widths of the cells, finest first: 1/32 for some thousand vectors, less for more."""
+    finest = min(20, max(5, ceil(log2(max(vectors, 1)) / 2)))
+    return [*(2.0 ** -level for level in range(finest, 0, -1)), 2.0]
+
+
 def _cell(us: Sequence[Column], size: float) -> Column:
     return F.array(*[F.floor(u / F.lit(size)).cast("int") for u in us])
 
@@ -46,12 +54,20 @@ def top_k_cosine(vectors: DataFrame, key: str, cols: Sequence[str], k: int = 5)
     pts = pts.select("id", "_n", *[F.col(f"v{i}") for i in range(dims)],
                      *[(F.col(f"v{i}") / F.col("_n")).alias(f"u{i}") for i in range(dims)]).checkpoint()
     us = [F.col(f"u{i}") for i in range(dims)]
-    placed = pts.select("id", F.inline(F.array(*[
-        F.struct(F.lit(lv).alias("level"), _cell(us, size).alias("cell"))
-        for lv, size in enumerate(CELL_SIZES)])))
+    count, *ends = pts.agg(F.count(F.lit(1)), *[f(u) for f in (F.min, F.max) for u in us]).first()
+    if not count:
+        ends = [0.0] * 2 * dims
+    sizes = cell_sizes(count)
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        return rows.select("id", F.inline(F.array(*[
+            F.struct(F.lit(lv).alias("level"), _cell(us, size).alias("cell")) for lv, size in enumerate(sizes)])))
+
+    equal = Window.partitionBy(*[f"v{i}" for i in range(dims)]).orderBy("id")
+    placed = in_cells(pts.withColumn("_e", F.row_number().over(equal)).where(F.col("_e") <= k + 1))
     counts = placed.groupBy("level", "cell").agg(F.count(F.lit(1)).alias("_m"))
     # Pass 1: the finest cell holding k others.
-    home = (placed.join(counts, ["level", "cell"]).where(F.col("_m") >= k + 1)
+    home = (in_cells(pts).join(counts, ["level", "cell"]).where(F.col("_m") >= k + 1)
             .groupBy("id").agg(F.min(F.struct("level", "cell")).alias("_h"))
             .select("id", F.col("_h.level").alias("level"), F.col("_h.cell").alias("cell")))
     bound = _best(pts, home, placed, dims, k).groupBy("q_id").agg(
@@ -61,14 +77,15 @@ def top_k_cosine(vectors: DataFrame, key: str, cols: Sequence[str], k: int = 5)
     # Pass 2: every cell the bound's box touches, at a cell size of at least the box's width,
     # so the box meets at most two cells per coordinate.
     radius = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("_bound"))) + _MARGIN
-    level = F.lit(len(CELL_SIZES) - 1)
-    for lv in reversed(range(len(CELL_SIZES) - 1)):
-        level = F.when(2 * radius <= CELL_SIZES[lv], F.lit(lv)).otherwise(level)
-    size = F.element_at(F.array(*[F.lit(s) for s in CELL_SIZES]), level + 1)
+    level = F.lit(len(sizes) - 1)
+    for lv in reversed(range(len(sizes) - 1)):
+        level = F.when(2 * radius <= sizes[lv], F.lit(lv)).otherwise(level)
+    size = F.element_at(F.array(*[F.lit(s) for s in sizes]), level + 1)
+    # No cell lies outside the least and greatest coordinates.
     boxes = bounds.select("id", "_bound", level.alias("level"), *[
-        F.sequence(F.greatest(F.lit(0), F.floor((u - radius) / size).cast("int")),
-                   F.floor((u + radius) / size).cast("int")).alias(f"_b{i}")
-        for i, u in enumerate(us)])
+        F.sequence(F.floor(F.greatest(F.lit(low), u - radius) / size).cast("int"),
+                   F.floor(F.least(F.lit(high), u + radius) / size).cast("int")).alias(f"_b{i}")
+        for i, (u, low, high) in enumerate(zip(us, ends[:dims], ends[dims:]))])
     cells = boxes
     for i in range(dims):
         cells = cells.withColumn(f"_b{i}", F.explode(f"_b{i}"))

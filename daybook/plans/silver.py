@@ -119,23 +119,38 @@ FROM ({MANAGER_TRANSFERS_DAILY_SQL})
 """
 
 
-def extend_silver(history: DataFrame, new_players: DataFrame, context_rows: int = 7) -> DataFrame:
-    """Silver rows for newly landed days only, exactly as a full rebuild would give them.
+def _first_price():
+    """The price of each player's first row, also where only a context of it is left."""
+    by_day = Window.partitionBy("player_id").orderBy("snapshot_date")
+    return F.first(F.coalesce("first", F.struct("price_m"))).over(by_day)
+
+
+def _for_context(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("first", F.lit(None).cast("struct<price_m:double>"))
+
+
+def trend_context(silver: DataFrame, context: DataFrame | None = None, rows_kept: int = 7) -> DataFrame:
+    """What the trends of later days need of a silver table: each player's last ``rows_kept``
+    rows (the furthest any change reaches back) and the price of its first one.
 
-    ``history`` is the silver table so far and ``new_players`` the player rows of days after
-    it. Only each player's last ``context_rows`` silver rows (the furthest any lag reaches) and
-    first price are read back from the history; the trends of the new rows are computed over
-    that context and the context rows are dropped again.
+    ``silver`` may hold only the days added since ``context``, the result for the days before.
     """
-    base_cols = [name for name, _ in SILVER_BASE]
+    rows = _for_context(silver.select(*[name for name, _ in SILVER_BASE]))
+    if context is not None:
+        rows = context.unionByName(rows)
     newest = Window.partitionBy("player_id").orderBy(F.col("snapshot_date").desc())
-    context = (history.withColumn("_k", F.row_number().over(newest))
-               .where(F.col("_k") <= context_rows).select(*base_cols, F.lit(False).alias("_new")))
-    first = history.groupBy("player_id").agg(
-        F.min_by(F.struct("price_m"), "snapshot_date")["price_m"].alias("_first_price"),
-        F.lit(True).alias("_known"))
-    rows = context.unionByName(silver_base(new_players).withColumn("_new", F.lit(True)))
-    trended = with_player_trends(rows).where("_new").join(first, "player_id", "left")
-    since_start = F.when(F.col("_known").isNotNull(), F.col("price_m") - F.col("_first_price")) \
-        .otherwise(F.col("price_chg_since_start"))
-    return trended.withColumn("price_chg_since_start", since_start).select(*SILVER_COLUMNS)
+    return (rows.withColumns({"first": _first_price(), "_k": F.row_number().over(newest)})
+            .where(F.col("_k") <= rows_kept).drop("_k"))
+
+
+def extend_silver(context: DataFrame, new_players: DataFrame) -> DataFrame:
+    """Silver rows for newly landed days only, exactly as a full rebuild would give them.
+
+    ``context`` is the :func:`trend_context` of all days before those of ``new_players``, so
+    the work depends on the number of players and new rows, not on the length of the history.
+    """
+    new = _for_context(silver_base(new_players)).withColumn("_new", F.lit(True))
+    rows = context.withColumn("_new", F.lit(False)).unionByName(new)
+    trended = with_player_trends(rows.withColumn("first", _first_price()))
+    since_start = F.col("price_m") - F.col("first.price_m")
+    return trended.where("_new").withColumn("price_chg_since_start", since_start).select(*SILVER_COLUMNS)

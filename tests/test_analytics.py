@@ -90,6 +90,22 @@ def test_neighbours_exact_on_clustered_points(spark):
     assert not list(itertools.islice((g for g in got if g[0] == 102), 1))
 
 
+def test_neighbours_of_signed_vectors_and_of_a_crowd_of_equal_ones(spark):
+    import numpy as np
+    from daybook.operators.neighbours import top_k_cosine
+    points = np.random.default_rng(3).normal(size=(150, 3))
+    points[60:110] = points[60]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id bigint, a double, b double, c double")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in top_k_cosine(df, "id", ["a", "b", "c"], 4).collect()}
+    size = np.sqrt((points ** 2).sum(axis=1))
+    alike = np.round(points @ points.T / np.outer(size, size), 12)
+    np.fill_diagonal(alike, -2)
+    for i, row in enumerate(alike):
+        want = sorted(range(150), key=lambda j: (-row[j], j))[:4]
+        assert [got[i, rank + 1][0] for rank in range(4)] == want
+    assert len(got) == 600
+
+
 def test_style_clusters_are_a_lloyd_fixed_point(spark, root):
     import numpy as np
     from daybook.plans.normalize import player_daily

@@ -102,6 +102,7 @@ def test_transfer_log_repeats_and_dedupe(spark):
 def test_parse_decimal_text(spark):
     df = spark.createDataFrame([(s,) for s in ["1.5", "1e3", "", "n/a", "NaN", "1d", "-", None, "-0.5", " 2"]], "t string")
     assert [r[0] for r in df.select(parse_decimal("t")).collect()] == [1.5, 1000.0, None, None, None, None, None, None, -0.5, None]
+    assert spark.range(1).select(parse_decimal(F.lit("-1e999"))).first()[0] is None
 
 
 def test_flatten_keeps_lists(spark):
@@ -181,9 +182,9 @@ def test_iso_instants(spark):
 
 
 def test_name_checks(spark):
-    from daybook.functions.text import is_nfc, is_untrimmed
+    from daybook.functions.text import is_untrimmed, texts_not_nfc
     # Made-up names: plain, trailing space, composed and decomposed accents.
     names = ["Saka", "Saka ", "Ødegaard", "Müller", "Müller"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    rows = df.select(is_untrimmed(F.col("n")), is_nfc(F.col("n"))).collect()
-    assert [tuple(r) for r in rows] == [(False, True), (True, True), (False, True), (False, False), (False, True)]
+    assert [r[0] for r in df.select(is_untrimmed(F.col("n"))).collect()] == [False, True, False, False, False]
+    assert [r[0] for r in texts_not_nfc(df.unionAll(df), "n").collect()] == [names[3]]

@@ -58,6 +58,19 @@ def test_archive_replay_equals_player_daily(spark, root, duck):
     assert_same(jobs.raw_archive_replay(spark, root), duck, sql)
 
 
+def test_silver_extended_twice_equals_rebuild(spark, root):
+    players = jobs.player_daily(spark, root).where("id < 40").cache()
+    day, whole = F.col("snapshot_date"), silver.silver_player_daily(players)
+    cuts = ["2025-08-01", "2025-08-20", "2025-09-20", "2025-12-01"]     # the first part is empty
+    context, rows = silver.trend_context(whole.where(day < cuts[0])), []
+    for start, end in zip(cuts, cuts[1:]):
+        new = silver.extend_silver(context, players.where((day >= start) & (day < end))).checkpoint()
+        context = silver.trend_context(new, context).checkpoint()
+        rows += spark_rows(new)
+    assert sorted(map(str, rows)) == sorted(map(str, spark_rows(whole)))
+    assert context.groupBy("player_id").count().where("count > 7").count() == 0
+
+
 def test_incremental_silver_equals_rebuild(spark, root, duck):
     assert_same(jobs.incremental_silver_refresh(spark, root), duck, silver.SILVER_PLAYER_DAILY_SQL)
 
