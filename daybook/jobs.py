@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans import (analytics, dimensions, forecasts, gold, managers, normalize, quality,
-                           silver, warehouse)
+                           season, silver, warehouse)
 from daybook.session import fresh_dir, use_utc
 from daybook.sources import archive, catalog, storage
 from daybook.sources.keyed import DailyTable, VersionedTable
@@ -336,8 +336,39 @@ def manager_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return managers.manager_season_summary(_history_final(_landed(spark, root)))
 
 
+# Season reviews
+
+def transfer_payoff(spark: SparkSession, root: str) -> DataFrame:
+    """Per transfer, the points it brought while it lasted against those of the player sold."""
+    t = _landed(spark, root)
+    return season.transfer_payoff(t.squad_transfers, t.squad_picks, analytics.player_gameweek_points(load_player_daily(t)))
+
+
+def rival_differentials(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked manager, the manager directly above, the gap, and the players only one owns."""
+    t = _landed(spark, root)
+    return season.rival_differentials(_history_final(t), normalize.manager_picks_current(t.manager_picks, t.gameweek_feed))
+
+
+def transfer_pressure_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How prices moved after each tenth of transfer pressure."""
+    return season.transfer_pressure_backtest(load_silver_player_daily(_landed(spark, root)))
+
+
+def best_eleven_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    """Per gameweek, the legal eleven that would have scored the most points."""
+    t = _landed(spark, root)
+    points = analytics.player_gameweek_points(load_player_daily(t), extra=("element_type", "web_name"))
+    return season.best_eleven_by_gameweek(points, t.position_types)
+
+
 # Data quality
 
+def feed_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed JSON payloads: when it came or went, and its types."""
+    return quality.feed_field_drift(_landed(spark, root).bootstrap_payloads)
+
+
 def snapshot_inventory(spark: SparkSession, root: str, as_of: str = "2025-11-15") -> DataFrame:
     """Per landed table: rows, days, runs, oldest and newest day, freshness."""
     t = _landed(spark, root)

@@ -85,6 +85,22 @@ element_in bigint, element_in_cost bigint, element_out bigint, element_out_cost
 time string
 """
 
+# A second log of transfers, with the squads they led to.
+SQUAD_TRANSFERS = """
+snapshot_date date, snapshot_ts timestamp, entry_id string, event bigint, element_in bigint,
+element_in_cost bigint, element_out bigint, element_out_cost bigint, time string
+"""
+
+SQUAD_PICKS = """
+snapshot_date date, snapshot_ts timestamp, entry_id string, event bigint, active_chip string,
+picks array<struct<element:bigint,position:bigint,multiplier:bigint,is_captain:boolean,is_vice_captain:boolean,element_type:bigint>>
+"""
+
+# Whole answers of the game's main endpoint, as text.
+BOOTSTRAP_PAYLOADS = """
+request_id bigint, snapshot_date date, snapshot_ts timestamp, fetched_at timestamp, body string
+"""
+
 SQUAD_ROSTER = "web_name string, role string"
 
 # The manager profile body, as the game sends it. Fields missing from a body parse as null.
@@ -110,6 +126,9 @@ LANDED = {
     "manager_picks": MANAGER_PICKS,
     "manager_transfers": MANAGER_TRANSFERS,
     "squad_roster": SQUAD_ROSTER,
+    "squad_transfers": SQUAD_TRANSFERS,
+    "squad_picks": SQUAD_PICKS,
+    "bootstrap_payloads": BOOTSTRAP_PAYLOADS,
 }
 
 
