@@ -11,19 +11,28 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from daybook.llm.tables import keep
 
+# A private key from its first line through its last. Where the last line is missing, the key ends with its
+# lines of base64, which may follow headers and stand between quotes or escaped line ends.
+GAP = r"""(?:\\[rn]|[\s"',+>|#*])"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:"
+               r"(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+               rf"|(?:{GAP}*+[A-Za-z-]+:\x20[^\n\\]*+)*+(?:{GAP}*+[A-Za-z0-9+/=]{{40,}}+)++(?:{GAP}++[A-Za-z0-9+/]++=*+(?![^\s\\\"']))?"
+               rf"|{GAP}++[A-Za-z0-9+/]{{16,}}+=*+)")
+
 # Kind, pattern, the group with the secret itself, and that group's least length.
 PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
-    # Tokens with a vendor's prefix, signed web tokens and private key headers.
+    # Tokens with a vendor's prefix, signed web tokens and private keys.
     ("format", r"gh[opsur]_[A-Za-z0-9]{30,}|glpat-[A-Za-z0-9_-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
                r"|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{16,}"
                r"|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"
-               r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 10),
+               r"|" + PRIVATE_KEY, 0, 10),
 )
-# Values that are written for the reader and never work.
-PLACEHOLDER = r"(?i)example|sample|changeme|placeholder|dummy|your[_-]|(.)\1{7}"
+# Values that are written for the reader and never work. Real private keys hold long runs of A and /, and may be indented.
+PLACEHOLDER = (r"(?i)example|sample|changeme|placeholder|dummy|your[_-]|([^a/\s])\1{7}"
+               r"|^(?!-----BEGIN ).*(?:a{8}|/{8})")
 BLOCK = 256     # matches whose lengths are added up together
 MASK = "[secret]"
 
