@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from daybook.llm.tables import keep, map_rows
+from daybook.llm.tables import ROW, keep, map_rows, with_row_keys
 
 SPACE = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))   # UTF-8 bytes that do not begin a character
@@ -205,11 +205,12 @@ def quality_verdicts(documents: DataFrame, id_column: str = "doc_id", text_colum
             .select("id", "lang", "source", *STATISTICS, "base_failed", "distance", "kept"))
 
 
-def without_low_quality(documents: DataFrame, id_column: str = "doc_id", **limits) -> DataFrame:
+def without_low_quality(documents: DataFrame, **limits) -> DataFrame:
     """The documents that :func:`quality_verdicts` keeps, with their columns unchanged.
 
-    Rows with a null id cannot be told apart and are kept.
+    Every row is judged by itself, whether its id is null, repeated or neither.
     """
-    rejected = keep(quality_verdicts(documents, id_column, **limits).where("not kept")
-                    .select(F.col("id").alias("_rejected_id")), "rejected")
-    return documents.join(rejected, F.col(id_column) == F.col("_rejected_id"), "left_anti")
+    keyed = with_row_keys(documents)
+    rejected = keep(quality_verdicts(keyed, ROW, **limits).where("not kept")
+                    .select(F.col("id").alias("_rejected")), "rejected")
+    return keyed.join(rejected, F.col(ROW) == F.col("_rejected"), "left_anti").select(*documents.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from daybook.llm.tables import keep
+from daybook.llm.tables import ROW, keep, with_row_keys
 
 # A private key from its first line through its last. Where the last line is missing, the key ends with its
 # lines of base64, which may follow headers and stand between quotes or escaped line ends.
@@ -127,17 +127,17 @@ def span_list(spans: Column, base_only: bool = False) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_live_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      **options) -> DataFrame:
+def mask_live_secrets(documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The documents with every live-looking secret replaced by ``[secret]``; examples stay.
 
-    All columns and rows are kept. Longer values go first, so that one inside another leaves
-    no rest; rows with a null id are left as they are.
+    All columns and rows are kept, and rows with null or repeated ids are masked like any other.
+    Longer values go first, so that one inside another leaves no rest.
     """
-    live = (find_secrets(documents, id_column, text_column, **options).where("n_live > 0")
-            .select(F.col("id").alias("_live_id"),
-                    F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["hash"]).alias("_hashes")))
-    live = keep(live.groupBy("_live_id").agg(F.flatten(F.collect_list("_hashes")).alias("_hashes")), "live-secrets")
+    keyed = with_row_keys(documents)
+    live = keep(find_secrets(keyed, ROW, text_column, **options).where("n_live > 0")
+                .select(F.col("id").alias("_live_row"),
+                        F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["hash"]).alias("_hashes")),
+                "live-secrets")
     values = F.array_distinct(F.transform(secrets_in(F.col(text_column)), lambda m: F.struct(
         (-F.length(m["value"])).alias("order"), m["value"].alias("value"))))
     chosen = F.array_sort(F.filter(values, lambda v: F.array_contains(F.col("_hashes"), F.sha2(v["value"], 256))))
@@ -146,7 +146,6 @@ def mask_live_secrets(documents: DataFrame, id_column: str = "doc_id", text_colu
     suspect = F.lit(False)
     for _, pattern, *_ in PATTERNS:
         suspect = suspect | F.coalesce(F.col(text_column), F.lit("")).rlike(pattern)
-    suspects = (documents.where(suspect).join(live, F.col(id_column) == F.col("_live_id"), "left")
-                .withColumn(text_column, F.when(F.col("_hashes").isNull(), F.col(text_column)).otherwise(masked))
-                .select(*documents.columns))
-    return documents.where(~suspect).unionByName(suspects)
+    suspects = (keyed.where(suspect).join(live, F.col(ROW) == F.col("_live_row"), "left")
+                .withColumn(text_column, F.when(F.col("_hashes").isNull(), F.col(text_column)).otherwise(masked)))
+    return keyed.where(~suspect).select(*documents.columns).unionByName(suspects.select(*documents.columns))

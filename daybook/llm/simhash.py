@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from daybook.llm.components import connected_components
-from daybook.llm.tables import keep, map_rows
+from daybook.llm.tables import ROW, keep, map_rows, with_row_keys
 
 BITS = 64
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -245,10 +245,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents with one of each duplicate group left, the one with the smallest id.
+    """The documents with exactly one row of each duplicate group left, one with the smallest id.
 
-    Columns are unchanged. Rows with a null id cannot be told apart and are kept.
+    Columns are unchanged. Rows are told apart even if their ids are null or repeated; a null id
+    is left only where the whole group has none.
     """
-    found = near_duplicates(documents, id_column, text_column, shingle_words, max_distance)
-    copies = keep(found.where("id > component").select(F.col("id").alias("_copy_id")).distinct(), "copies")
-    return documents.join(copies, F.col(id_column) == F.col("_copy_id"), "left_anti")
+    keyed = with_row_keys(documents)
+    found = near_duplicates(keyed, ROW, text_column, shingle_words, max_distance).select("id", "component")
+    named = keyed.select(F.col(ROW).alias("_row"), F.col(id_column).alias("_name"))
+    first = F.min(F.struct(F.col("_name").isNull().alias("unnamed"), "_name", "_row"))
+    left = keep(found.join(named, F.col("id") == F.col("_row")).groupBy("component").agg(first.alias("first"))
+                .select(F.col("first._row").alias("_left")), "one-of-each")
+    return keyed.join(left, F.col(ROW) == F.col("_left"), "left_semi").select(*documents.columns)

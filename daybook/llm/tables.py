@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,17 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+ROW = "_row_key"
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """The rows, stored once, each with a number of its own in the column ROW.
+
+    Ids in the data may be null or repeated; these numbers are neither, and stay the same in every read.
+    """
+    return keep(df.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def map_groups(df: DataFrame, compute: Callable[[list[tuple]], Iterable[tuple]], schema: str | StructType,
                rows: int = 1024) -> DataFrame:
     """Apply ``compute`` to lists of up to ``rows`` rows of each Arrow batch.
