@@ -5,10 +5,12 @@ bottom-k MinHash sketch, with k one more than the shingles that an item of the p
 largest size may lack at the threshold; a document that contains the item therefore always
 holds at least one sketch value, however long it is. Documents are matched against all
 sketches in one pass, and candidates are verified by exact containment of the item's shingles.
+Items shorter than a shingle are looked for as runs of their own length.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from math import floor
 
@@ -23,6 +25,11 @@ from pyspark.sql.types import StructType
 MIX = np.uint64(0x9E3779B97F4A7C15)      # odd multiplier that spreads word hashes over shingles
 TABLE_BITS = 20                          # first look-up of shingle hashes, by their top bits
 BLOCK_BYTES = 8_000_000                  # benchmark text searched for in one pass over the documents
+# UTF-8 characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3[\x80-\x83\x87\x90-\xbf][\x80-\xbf]"
+                      rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab][\x80-\xbf]|\xef\xbd[\xa6-\xbf]|\xef\xbe[\x80-\x9f]"
+                      rb"|\xf0[\xa0-\xb3][\x80-\xbf]{2}")
+WIDE_SPACE = "\u3000".encode()
 
 
 class WordHashes(dict):
@@ -36,18 +43,22 @@ class WordHashes(dict):
 
 
 def words_of(text: bytes | None) -> list[bytes]:
-    """Runs without ASCII white space, with A-Z in lower case."""
-    return text.lower().split() if text else []
-
-
-def shingle_hashes(words: list[bytes], size: int, known: WordHashes) -> np.ndarray:
-    """One hash per run of ``size`` words; a shorter, non-empty text is a single shingle."""
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.array(list(map(known.__getitem__, words)), np.uint64)
-    span = min(size, len(words))
-    mixed = np.full(len(words) - span + 1, span, np.uint64)
-    for at in range(span):
+    """Runs without white space, with A-Z in lower case; scripts without spaces give a word per character."""
+    if not text:
+        return []
+    if not text.isascii():
+        text = UNSPACED.sub(rb" \g<0> ", text.replace(WIDE_SPACE, b" "))
+    return text.lower().split()
+
+
+def word_hashes(words: list[bytes], known: WordHashes) -> np.ndarray:
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def shingle_hashes(hashes: np.ndarray, span: int) -> np.ndarray:
+    """One hash per run of ``span`` words, from the words' hashes; a shorter text has none."""
+    mixed = np.full(max(0, len(hashes) - span + 1), span, np.uint64)
+    for at in range(span if len(mixed) else 0):
         mixed = (mixed ^ hashes[at:at + len(mixed)]) * MIX
         mixed ^= mixed >> np.uint64(29)
     return mixed
@@ -57,14 +68,16 @@ class Sketches:
     """The items of one block of the benchmark, ready to be looked for in documents."""
 
     def __init__(self, items: list[tuple], size: int, threshold: float):
-        self.size, self.threshold, known = size, threshold, WordHashes()
+        self.threshold, known = threshold, WordHashes()
+        self.spans: set[int] = set()             # lengths of the runs that make up the items
         self.items, self.by_hash, everything = [], {}, []
         for item, text in items:
             words = words_of(text)
-            hashes = np.unique(shingle_hashes(words, size, known))
-            if not len(hashes):
+            if not words:
                 continue
             span = min(size, len(words))
+            self.spans.add(span)
+            hashes = np.unique(shingle_hashes(word_hashes(words, known), span))
             shingles = frozenset(b" ".join(words[at:at + span]) for at in range(len(words) - span + 1))
             largest = (1 << len(shingles).bit_length()) - 1
             sketch = hashes[:floor(largest * (1 - threshold) + 1e-9) + 1]
@@ -84,13 +97,16 @@ class Sketches:
     def find(self, text: bytes | None, known: WordHashes) -> Iterator[tuple]:
         """(item, shared shingles, item's shingles) of the items that ``text`` contains."""
         words = words_of(text)
-        hashes = shingle_hashes(words, self.size, known)
-        likely = hashes[self.sketched[hashes >> np.uint64(64 - TABLE_BITS)]]
-        found = {item for value in set(likely.tolist()) for item in self.by_hash.get(value, ())}
+        single = word_hashes(words, known)
+        runs = {span: shingle_hashes(single, span) for span in self.spans}
+        found = set()
+        for hashes in runs.values():
+            likely = hashes[self.sketched[hashes >> np.uint64(64 - TABLE_BITS)]]
+            found.update(item for value in set(likely.tolist()) for item in self.by_hash.get(value, ()))
         if not found:
             return
-        places = np.flatnonzero(np.isin(hashes, self.hashes)).tolist()
-        shingles = {b" ".join(words[at:at + self.size]) for at in places}
+        shingles = {b" ".join(words[at:at + span]) for span, hashes in runs.items()
+                    for at in np.flatnonzero(np.isin(hashes, self.hashes)).tolist()}
         for index in sorted(found):
             item, wanted = self.items[index]
             shared = len(wanted & shingles)
@@ -115,8 +131,9 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, id_column: str =
     """``(id, item, n_shared, n_shingles, containment)`` for every item a document contains.
 
     An item is contained when at least ``threshold`` of its distinct shingles occur in the
-    whole document, in any place. An item of fewer words than a shingle matches only a document
-    of the same words; items and documents that are null or have no word match nothing.
+    whole document, in any place. An item of fewer words than a shingle is contained where
+    exactly its words follow each other. In scripts without spaces every character is a word.
+    Items and documents that are null or have no word match nothing.
     Repeated document rows are reported each, repeated items once. The benchmark is read in
     blocks of about 8 MB, with one pass over the documents for each.
     """
