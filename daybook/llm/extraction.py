@@ -35,45 +35,76 @@ DROPPED = frozenset("head script style noscript template nav footer aside form b
                     "object svg canvas audio video menu dialog map title".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu "
                           "menubar toolbar".split())
-# Beginnings of class names and ids of menus, notices, adverts, sidebars and reader comments.
+# First words of class names and ids of menus, notices, adverts, sidebars and reader comments.
 DROPPED_NAMES = re.compile(
-    r"(?:^|\s)(?:ads?(?:$|[\s_-])|advert|adsense|banner|sponsor|promo|cookie|consent|gdpr|notice|popup|modal|overlay"
-    r"|newsletter|subscri|sidebar|side-bar|widget|related|recommend|share|sharing|social|breadcrumb|menu|nav(?:$|[\s_-]|bar|igation)"
-    r"|(?:site|page|main|global)[_-]?(?:header|footer|nav|menu)|header(?:$|[\s_-])|footer|masthead|comments?(?:$|[\s_-])"
-    r"|disqus|respond|replies|pagination|pager|skip-link|toolbar|login|signup)", re.IGNORECASE)
+    r"(?:^|\s)(?i:ads?|adverts?|advertis(?:ing|ements?)|adsense|banners?|sponsor(?:s|ed|ship)?|promos?|promot(?:ed|ions?)|cookies?"
+    r"|consent|gdpr|notices?|popups?|modals?|overlays?|newsletters?|subscri(?:be|bers?|ptions?)|side-?bars?|widgets?|related"
+    r"|recommend(?:ed|ations?)|shares?|sharing|socials?|breadcrumbs?|menus?|nav|navbar|navigation"
+    r"|(?:site|page|main|global)[_-]?(?:header|footer|nav|menu)|headers?|footers?|masthead|comments?|disqus|respond|replies"
+    r"|pagination|pager|skip-link|toolbars?|login|signup)(?=$|[\s_\d-]|[A-Z][a-z])")
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
+def _dropped_by(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element holds no article text by its tag, role or style, and whether by its name."""
     if tag in DROPPED:
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, False
     values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in DROPPED_ROLES:
-        return True
+        return True, False
     if "display:none" in values.get("style", "").replace(" ", "").lower():
-        return True
-    return any(DROPPED_NAMES.search(values.get(name, "")) for name in ("class", "id"))
+        return True, False
+    return False, any(DROPPED_NAMES.search(values.get(name, "")) for name in ("class", "id"))
 
 
 class Page:
-    """Blocks of a page and the subtrees they stand in, read in one pass over its markup."""
+    """Blocks of a page and the subtrees they stand in, read in one pass over its markup.
+
+    Names like "widget" also stand on wrappers of whole articles. If a page has such names, a pass
+    before measures what they hold: an element that is or contains the article, or holds most of
+    the page's text outside links, is not dropped by its name.
+    """
 
     def __init__(self, html: str):
         self.html = html
+        self.spared: frozenset[int] | None = None          # starts of elements that stay despite their names
+        self._reset()
+        self._read()
+        if self.named:
+            self.spared = self._spare()
+            self._reset()
+            self._read()
+
+    def _reset(self) -> None:
+        self.named: list[tuple[int, int, int]] = []        # start, end, characters outside links
+        self.articles: list[tuple[int, int, int, str]] = []    # characters, start, end, tag; outermost only
+        self.prose = 0
         self.blocks: list[tuple[int, str]] = []            # region (2 article, 1 main, 0 other), text
         self.subtrees: list[tuple[int, int, int]] = []     # hash, first block, block after the last
-        self.open: list[tuple] = []                        # tag, start, first block, dropped
+        self.open: list[tuple] = []                        # tag, start, first block, dropped, named, prose before
         self.text: list[str] = []
         self.dropped = 0
-        self.inside = {"article": 0, "main": 0, "header": 0, "heading": 0}
-        self._read()
+        self.inside = {"article": 0, "main": 0, "header": 0, "heading": 0, "a": 0}
+
+    def _spare(self) -> frozenset[int]:
+        whole = [x for x in self.articles if x[3] == "article"] or self.articles
+        _, article, _, _ = max(whole, default=(0, -1, 0, ""))
+        own = {start for _, start, _, _ in whole}
+        return frozenset(start for start, end, prose in self.named
+                         if start in own or start <= article < end or 2 * prose > self.prose)
+
+    def _add(self, text: str) -> None:
+        if not self.dropped:
+            self.text.append(text)
+            if self.spared is None and not self.inside["a"]:
+                self.prose += len(text.strip())
 
     def _read(self) -> None:
         html, at = self.html, 0
         while found := MARKUP.search(html, at):
-            if not self.dropped and found.start() > at:
-                self.text.append(html[at:found.start()])
+            if found.start() > at:
+                self._add(html[at:found.start()])
             at = found.end()
             closing, tag, attributes = found.groups()
             if not tag:
@@ -86,8 +117,7 @@ class Page:
             if tag in RAW:
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
-        if not self.dropped:
-            self.text.append(html[at:])
+        self._add(html[at:])
         while self.open:
             self._pop(len(html))
         self._flush()
@@ -104,10 +134,12 @@ class Page:
             self._pop(start)
         if tag in VOID:
             return
-        dropped = _is_dropped(tag, attributes)
+        dropped, named = _dropped_by(tag, attributes)
+        if named and self.spared is not None:
+            dropped = start not in self.spared
         if tag == "header" and not self.inside["article"]:
             dropped = True
-        self.open.append((tag, start, len(self.blocks), dropped))
+        self.open.append((tag, start, len(self.blocks), dropped, named, self.prose))
         self.dropped += dropped
         self._count(tag, 1)
 
@@ -127,8 +159,12 @@ class Page:
         tag = self.open[-1][0]
         if tag not in INLINE and tag not in SPACE:
             self._flush()
-        tag, start, first, dropped = self.open.pop()
+        tag, start, first, dropped, named, before = self.open.pop()
         self._count(tag, -1)
+        if named:
+            self.named.append((start, end, self.prose - before))
+        if tag in ("article", "main") and not self.inside[tag] and not self.dropped:
+            self.articles.append((self.prose - before, start, end, tag))
         self.dropped -= dropped
         region = self._region()
         if not self.dropped and len(self.blocks) > first and (

@@ -63,6 +63,18 @@ def test_article_text_without_its_surroundings():
     assert extraction.Page("").main() == ([], [])
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="widget Blog"><div class="post">{}</div></div><div class="widget LinkList"><a href="x">{}</a></div>',
+    '<div id="wrapper" class="nav-open"><p>{}</p><div class="sidebar">About</div></div>',
+    '<article class="shared-layout"><p>{}</p></article>', '<article class="share"><p>{}</p></article>',
+    '<table><tr><td class="menu">Menu</td><td class="widget">{}</td></tr></table>',
+    '<div class="related-posts"><article>Card</article></div><div class="widget"><article>{}</article></div>',
+    '<div class="sharedLayout">{}</div><div class="cookieNotice">We use cookies</div><div id="comments">Nice</div>'])
+def test_wrappers_of_the_article_stay_whatever_their_name(page):
+    story = "A long story about a river and the town beside it, told in full."
+    assert extraction.Page(page.replace("{}", story)).main()[0] == [story]
+
+
 def test_subtrees_on_many_pages_of_a_host_are_removed(spark):
     pages = [(i, f"http://A.example/{i}", f"<div>About our site</div><p>Story number {i}</p>", "x") for i in range(30)]
     pages += [(100 + i, f"http://b.example/{i}", f"<div>About our site</div><p>Other {i}</p>", "x") for i in range(3)]
