@@ -198,13 +198,14 @@ class Page:
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-                 min_pages: int = 20, min_share: float = 0.1) -> DataFrame:
+                 min_pages: int = 20, small_pages: int = 4, small_share: float = 0.5) -> DataFrame:
     """``(id, url, blocks)`` per page: its main text as blocks in page order.
 
     Character references are decoded and white space inside a block is one space. A subtree is
-    the site's template if it stands on at least ``min_pages`` different pages of the host and
-    on ``min_share`` of them; pages with the same text count once, so copies of a page do not
-    erase each other. Paragraphs of an article are never counted, however common. Null, empty
+    the site's template if it stands on at least ``min_pages`` different pages of the host, however
+    many the host has. On small hosts ``small_share`` of the pages is enough, but at least
+    ``small_pages``: on fewer, template and text cannot be told apart. Pages with the same text
+    count once, so copies of a page do not erase each other. Paragraphs of an article are never counted, however common. Null, empty
     and textless pages have no blocks; pages without a host share one; repeated rows are
     extracted each; an empty table gives no rows.
     """
@@ -224,8 +225,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     seen = parsed.select("row", "host", "page", F.explode("subtrees.key").alias("key"))
     hosts = parsed.select(F.col("host").alias("_host"), "page").distinct().groupBy("_host").agg(F.count("page").alias("pages"))
     recurring = (seen.select("host", "key", "page").distinct().groupBy("host", "key").agg(F.count("page").alias("times"))
-                 .where(F.col("times") >= min_pages).join(hosts, F.col("host") == F.col("_host"))
-                 .where(F.col("times") >= min_share * F.col("pages"))
+                 .where(F.col("times") >= min(min_pages, small_pages)).join(hosts, F.col("host") == F.col("_host"))
+                 .where((F.col("times") >= min_pages) | (F.col("times") >= F.greatest(F.lit(small_pages), small_share * F.col("pages"))))
                  .select(F.col("host").alias("_host"), F.col("key").alias("_key")))
     template = keep(seen.join(recurring, (F.col("host") == F.col("_host")) & (F.col("key") == F.col("_key")))
                     .groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias("removed")), "site-templates")

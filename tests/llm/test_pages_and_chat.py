@@ -88,6 +88,13 @@ def test_subtrees_on_many_pages_of_a_host_are_removed(spark):
     assert found[400] == found[401] == []
 
 
+def test_templates_are_found_on_large_and_small_hosts(spark):
+    pages = [(i, "http://large.example/", ("<div>Section notice</div>" if i < 25 else "") + f"<p>Story {i}</p>") for i in range(600)]
+    pages += [(1000 + i, "http://small.example/", f"<div>About our site</div><p>Story {i}</p>") for i in range(6)]
+    found = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["id"]: r["blocks"] for r in found} == {i: [f"Story {i % 1000}"] for i, *_ in pages}
+
+
 def test_archives_roll_and_read_back_the_same(spark):
     big = "é" * 600
     pages = [(i, f"http://a.example/ {i}", f"{i} " + "text " * 400, "x") for i in range(60)]
