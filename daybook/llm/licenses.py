@@ -51,9 +51,76 @@ TEMPLATES = (
      copies."""),
     ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
      of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the
+     GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+     License, or (at your option) any later version. This library is distributed in the hope that it will be
+     useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+     PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details."""),
+    ("agpl", """This program is free software: you can redistribute it and/or modify it under the terms of the
+     GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the
+     License, or (at your option) any later version. This program is distributed in the hope that it will be
+     useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+     PARTICULAR PURPOSE. See the GNU Affero General Public License for more details."""),
+    ("unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+     modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+     binary, for any purpose, commercial or non-commercial, and by any means."""),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", """To the extent possible under law, the author has waived all copyright and related or neighboring
+     rights to this work"""),
+    ("cc0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("cc0", "Creative Commons Zero"), ("cc0", "CC0 1.0 Universal"),
+    ("cc", "licensed under a Creative Commons license"),
 )
 
+# Names by which short notices call a licence.
+NAMES = {
+    "mit": ("MIT License", "MIT"),
+    "apache": ("Apache License", "Apache 2.0", "Apache-2.0"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "Lesser General Public License",
+             "GNU LGPL", "LGPL"),
+    "agpl": ("GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL"),
+    "bsd": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD"),
+    "isc": ("ISC License", "ISC"),
+    "mpl": ("Mozilla Public License", "MPL"),
+    "unlicense": ("Unlicense",),
+    "cc0": ("CC0", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0"),
+}
+NOTICES = ("{}", "Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}",
+           "Distributed under the {}", "Available under the {}", "This work is licensed under the {}",
+           "This project is licensed under the {}", "under the terms of the {}", "This project is licensed under the terms of the {}",
+           "SPDX-License-Identifier: {}")
+
+# Creative Commons variants, with the spellings of their names.
+CREATIVE_COMMONS = {
+    "by": ("Attribution",),
+    "by-sa": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+    "by-nd": ("Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"),
+    "by-nc": ("Attribution-NonCommercial", "Attribution-Non-Commercial"),
+    "by-nc-sa": ("Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike",
+                 "Attribution-Non-Commercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"),
+    "by-nc-nd": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs",
+                 "Attribution-Non-Commercial-NoDerivatives", "Attribution-Non-Commercial-NoDerivs",
+                 "Attribution-NonCommercial-No Derivative Works"),
+}
+VERSIONS = ("4.0", "3.0", "2.5", "2.0", "1.0")
+
+
+def _short_notices():
+    for label, names in NAMES.items():
+        yield from ((label, notice.format(name)) for name in names for notice in NOTICES)
+    for code, names in CREATIVE_COMMONS.items():
+        label = f"cc-{code}"
+        yield from ((label, notice.format(f"CC {code}")) for notice in (*NOTICES, "License: {}", "under a {} license"))
+        yield from ((label, f"CC {code} {version}") for version in VERSIONS)
+        yield label, f"creativecommons.org/licenses/{code}"
+        for name in names:
+            yield label, f"This work is licensed under a Creative Commons {name} 4.0 International License"
+            yield from ((label, f"Creative Commons {name} {end}") for end in ("License", "International", *VERSIONS))
+            yield from ((label, notice.format(f"Creative Commons {name}")) for notice in (*NOTICES, "Licensed under a {}"))
+
+
+
 # Everything but digits, letters and non-ASCII characters separates words.
 SEPARATORS = bytes(c if 0x30 <= c < 0x3A or 0x61 <= c < 0x7B or c >= 0x80 else 0x20 for c in range(256))
 
@@ -156,29 +223,35 @@ class Automaton:
                 runs.append((end - matched, matched, state))
         return found, runs
 
-    def spans(self, runs: list, gap: int) -> list[tuple[str, int, int, float]]:
-        """Runs chained per template: ``(label, start, end, covered share of the template)``."""
+    def spans(self, runs: list, gap: int) -> list[tuple[str, int, int, float, bool]]:
+        """Runs chained per template: ``(label, start, end, covered share of the template, certain)``.
+
+        Notices of different licences share much wording. A chain is certain if it covers its whole
+        template or has a run that only templates of its label hold.
+        """
         chains: dict[int, list] = {}
         done = []
         for start, size, state in runs:
-            for template, last in self.places[state].items():
-                if template >= len(self.labels):
-                    continue
+            places = [(template, last) for template, last in self.places[state].items() if template < len(self.labels)]
+            own = len({self.labels[template] for template, _ in places}) == 1
+            for template, last in places:
                 chain = chains.get(template)
                 first = last - size + 1
                 if chain and 0 <= start - chain[1] <= gap and 0 <= first - chain[2] <= gap:
-                    chain[1:] = [start + size, last + 1, chain[3] + size]
+                    chain[1:] = [start + size, last + 1, chain[3] + size, chain[4] or own]
                 else:
                     if chain:
                         done.append((template, *chain))
-                    chains[template] = [start, start + size, last + 1, size]
+                    chains[template] = [start, start + size, last + 1, size, own]
         done += [(template, *chain) for template, chain in chains.items()]
-        return sorted((self.labels[t], start, end, covered / self.sizes[t]) for t, start, end, _, covered in done)
+        return sorted((self.labels[t], start, end, covered / self.sizes[t], own or covered >= self.sizes[t])
+                      for t, start, end, _, covered, own in done)
 
 
 @lru_cache(maxsize=1)
-def automaton() -> Automaton:
-    return Automaton(PHRASES, TEMPLATES)
+def automaton(shortest: int) -> Automaton:
+    short = dict.fromkeys((label, text) for label, text in _short_notices() if len(words_of(text.encode())) >= shortest)
+    return Automaton(PHRASES, (*TEMPLATES, *short))
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -188,7 +261,7 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     ``phrases`` is ``array<struct<label,start>>``: every place where a phrase of PHRASES stands.
     ``spans`` is ``array<struct<label,start,end,share>>``: chains of runs of at least
     ``shortest`` words, at most ``gap`` words apart, that cover at least ``covered`` of a
-    template. ``score`` is the largest share covered of any template, 0 to 1. Places are word
+    template and fit no other licence as well. ``score`` is the largest share covered of any template, 0 to 1. Places are word
     numbers from 0, ends exclusive. Null and empty texts have no words; repeated rows are
     scanned each; an empty table gives no rows.
     """
@@ -199,11 +272,12 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def compute(row):
         words = words_of(row[1])
-        found, runs = automaton().scan(words, shortest)
-        chains = automaton().spans(runs, gap)
+        known = automaton(shortest)
+        found, runs = known.scan(words, shortest)
+        chains = known.spans(runs, gap)
         return (row[0], len(words), [dict(label=label, start=start) for label, start in found],
                 [dict(label=label, start=start, end=end, share=min(1.0, share))
-                 for label, start, end, share in chains if share >= covered],
-                min(1.0, max((share for *_, share in chains), default=0.0)))
+                 for label, start, end, share, certain in chains if certain and share >= covered],
+                min(1.0, max((share for *_, share, _ in chains), default=0.0)))
 
     return map_rows(documents.select(F.col(id_column), F.col(text_column).cast("binary")), compute, schema)
