@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import bpe, chat, decontamination, extraction, language, licenses, quality, secrets, simhash, warc
+from daybook.llm import (bpe, chat, decontamination, extraction, language, licenses, quality, resampling, secrets, simhash,
+                         token_files, warc)
 from daybook.llm.tables import read
 from daybook.session import fresh_dir
 
@@ -98,3 +99,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = language.identify_languages(documents, model)
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place, length and checksum in token files written for this run."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write_token_files(read(spark, root, "documents"), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    found = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.token_starts(found, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the tenth drawn by it."""
+    found = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
