@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm import (bpe, chat, decontamination, extraction, language, licenses, quality, resampling, secrets, simhash,
-                         token_files, warc)
+from daybook.llm import (alignment, bpe, chat, decontamination, extraction, language, licenses, quality, resampling,
+                         secrets, simhash, token_files, warc)
 from daybook.llm.tables import read
 from daybook.session import fresh_dir
 
@@ -114,3 +114,11 @@ def target_resampling(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likeness to the benchmark, and its rank if it is among the tenth drawn by it."""
     found = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How every document's tokens of two tokenizers are grouped, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(read(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                   os.path.join(folder, "piece_bpe_32k.model"))
+    return found.withColumnsRenamed({"id": "doc_id", "n_first": "n_a", "n_second": "n_b"})

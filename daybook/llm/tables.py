@@ -68,6 +68,17 @@ def map_rows(df: DataFrame, compute: Callable[[tuple], tuple | None], schema: st
     return map_groups(df, lambda group: (out for row in group if (out := compute(row)) is not None), schema, rows)
 
 
+def text_groups(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """(ids, texts) of rows of two such columns, about ``characters`` of text at a time."""
+    for batch in batches:
+        texts, start, size = batch.column(1).to_pylist(), 0, 0
+        for at, text in enumerate(texts):
+            size += len(text or "")
+            if size >= characters or at == len(texts) - 1:
+                yield batch.column(0)[start:at + 1], texts[start:at + 1]
+                start, size = at + 1, 0
+
+
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:
     """The schema of ``df`` and one more field."""
     return StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.pieces import PieceTable
+from daybook.llm.tables import text_groups
 
 HEADER = struct.Struct("<4sIQQ")
 MARK, END = b"TOK1", "\nEND\n"
@@ -74,22 +75,11 @@ def _encode(table: PieceTable, texts: list[str | None], end_id: int) -> tuple[np
     return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """(ids, texts) of rows with about TEXTS_AT_ONCE characters together."""
-    for batch in batches:
-        texts, start, size = batch.column(1).to_pylist(), 0, 0
-        for at, text in enumerate(texts):
-            size += len(text or "")
-            if size >= TEXTS_AT_ONCE or at == len(texts) - 1:
-                yield batch.column(0)[start:at + 1], texts[start:at + 1]
-                start, size = at + 1, 0
-
-
 def _count_ids(texts: DataFrame, tokenizer, size: int, end_id: int) -> np.ndarray:
     """How often the corpus holds each id; at most one row per id and task is shuffled."""
     def run(batches):
         total = np.zeros(size, np.int64)
-        for _, group in _groups(batches):
+        for _, group in text_groups(batches, TEXTS_AT_ONCE):
             total += np.bincount(_encode(_pieces(tokenizer.value), group, end_id)[0], minlength=size)
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["id", "times"])
@@ -130,7 +120,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 
     def blocks(batches):
         ids, sizes, numbers, held = [], [], [], 0
-        for group, group_texts in _groups(batches):
+        for group, group_texts in text_groups(batches, TEXTS_AT_ONCE):
             found, counts = _encode(_pieces(tokenizer.value), group_texts, end_id)
             names, start = group.fill_null(NO_ID).to_numpy(zero_copy_only=False), 0
             # Cut where a block is full; a document is never cut.
