@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask secrets, encode.
 
-Each stage takes the session, the documents its predecessor kept and the folder with the corpus
-tables. All but the last return documents with unchanged columns.
+Each stage takes the session, the documents its predecessor kept, as read from Parquet files, and
+the folder with the corpus tables. All but the last return documents with unchanged columns.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.llm import bpe, decontamination, quality, secrets, simhash
-from daybook.llm.tables import keep, read
+from daybook.llm.tables import read, remove
+from daybook.session import fresh_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return simhash.without_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return simhash.without_near_duplicates(docs, shingle_words=4, max_distance=4, stored=True)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with live-looking secrets masked in their texts."""
-    return secrets.mask_live_secrets(docs)
+    return secrets.mask_live_secrets(docs, stored=True)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; what each keeps is written before the next begins."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the documents.
+
+    What a stage keeps is written before the next begins, and deleted once the next has written its own.
+    """
+    docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        stage(spark, docs, sf_dir).write.parquet(path)
+        if previous:
+            remove(spark, previous)
+        docs, previous = spark.read.schema(docs.schema).parquet(path), path
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -8,10 +8,11 @@ source cannot pull towards itself; documents far from it by Mahalanobis distance
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructType
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StructField, StructType
 
-from daybook.llm.tables import ROW, keep, map_rows, with_row_keys
+from daybook.llm.tables import keep, map_rows
 
 SPACE = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))   # UTF-8 bytes that do not begin a character
@@ -142,23 +143,44 @@ def quality_verdicts(documents: DataFrame, id_column: str = "doc_id", text_colum
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent
     of them in repeated windows. The others are ``kept`` if their squared robust distance from
     their language and source is at most ``max_distance``. Sources with fewer than ``min_rows``
-    such documents are pooled by language; a pool that is still smaller rejects nothing, and
-    its distance is null. Null languages and sources are groups like any other. Repeated rows
-    are judged each; an empty table gives no rows.
-
-    A first estimate is made on blocks of about 2000 rows, so a source with a third of all
-    documents is worked on by many tasks; their mean then weighs all documents of the group in
-    or out, and the final centre and scatter are taken over all that are in.
+    such documents are pooled by language, and languages that are still smaller with each other;
+    if even these are too few, none of them is rejected, and the distance is null. Null languages
+    and sources are groups like any other. Repeated rows are judged each; an empty table gives no rows.
     """
-    base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     marked = keep(document_statistics(documents, id_column, text_column, language_column, source_column)
-                  .withColumn("base_failed", base), "text-statistics")
-    vector = {name: F.expr(formula) for name, (formula, _) in FEATURES.items()}
-    ready = marked.where("not base_failed").withColumns(vector)
-    by_source = (ready.groupBy("lang", "source").count()
-                 .select(_name("lang", "source").alias("group"),
-                         F.when(F.col("count") >= min_rows, _name("lang", "source")).otherwise(_name("lang")).alias("pool"),
-                         "count"))
+                  .withColumn("base_failed", _base_failed(min_words, max_repeat_percent)), "text-statistics")
+    return _judge(marked, _estimates(marked, min_rows), max_distance).select(
+        "id", "lang", "source", *STATISTICS, "base_failed", "distance", "kept")
+
+
+def _base_failed(min_words: int, max_repeat_percent: int):
+    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+
+
+def _vector():
+    return {name: F.expr(formula) for name, (formula, _) in FEATURES.items()}
+
+
+def _judge(marked: DataFrame, estimates: DataFrame, max_distance: float) -> DataFrame:
+    """Rows with statistics and ``base_failed``, and their ``distance`` and ``kept``."""
+    return (marked.withColumns(_vector()).join(estimates, _name("lang", "source") == F.col("_group"), "left")
+            .withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)))
+
+
+def _estimates(marked: DataFrame, min_rows: int) -> DataFrame:
+    """``(_group, centre, weights)`` of every language and source that has an estimate.
+
+    A first one is made on blocks of about 2000 rows, so a source with a third of all documents is
+    worked on by many tasks; their mean then weighs all documents of the group in or out, and the
+    final centre and scatter are taken over all that are in.
+    """
+    ready = marked.where("not base_failed").withColumns(_vector())
+    small = F.sum(F.when(F.col("count") < min_rows, F.col("count"))).over(Window.partitionBy("lang"))
+    pool = (F.when(F.col("count") >= min_rows, _name("lang", "source")).when(small >= min_rows, _name("lang"))
+            .otherwise("small languages"))
+    by_source = ready.groupBy("lang", "source").count().select(
+        _name("lang", "source").alias("group"), pool.alias("pool"), "count")
     sizes = by_source.groupBy("pool").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_rows)
     pools = keep(by_source.select("group", "pool").join(sizes, "pool"), "quality-pools")
 
@@ -168,8 +190,6 @@ def quality_verdicts(documents: DataFrame, id_column: str = "doc_id", text_colum
     blocks = F.pmod(F.xxhash64("id", "word_chars"), F.greatest(F.lit(1), F.round(F.col("rows") / BLOCK_ROWS).cast("long")))
 
     def first(table):
-        import pyarrow as pa
-
         rows = np.stack([table[name].to_numpy() for name in FEATURES], axis=1)
         if len(rows) < 4 * P:
             return pa.table({"pool": table["pool"][:0], "n": pa.array([], pa.int64()),
@@ -195,22 +215,37 @@ def quality_verdicts(documents: DataFrame, id_column: str = "doc_id", text_colum
         *(F.covar_pop(names[i], names[j]).alias(f"c{k}") for k, (i, j) in enumerate(PAIRS)))
     final = sums.select("pool", F.array(*(F.col(f"m{i}") for i in range(P))).alias("centre"),
                         F.array(*(F.col(f"c{k}") + float(FLOOR[i, j]) for k, (i, j) in enumerate(PAIRS))).alias("scatter"))
-    final = keep(pools.join(_inverse(final), F.col("pool") == F.col("near"))
-                 .select(F.col("group").alias("_group"), "centre", "weights"), "final-estimates")
-
-    distance = F.when(~F.col("base_failed"), _distance())
-    return (marked.withColumns(vector).join(final, _name("lang", "source") == F.col("_group"), "left")
-            .withColumn("distance", distance)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
-            .select("id", "lang", "source", *STATISTICS, "base_failed", "distance", "kept"))
+    return keep(pools.join(_inverse(final), F.col("pool") == F.col("near"))
+                .select(F.col("group").alias("_group"), "centre", "weights"), "final-estimates")
 
 
-def without_low_quality(documents: DataFrame, **limits) -> DataFrame:
+def without_low_quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        language_column: str = "lang", source_column: str = "source", min_words: int = 50,
+                        max_repeat_percent: int = 50, min_rows: int = 60, max_distance: float = 30.0) -> DataFrame:
     """The documents that :func:`quality_verdicts` keeps, with their columns unchanged.
 
-    Every row is judged by itself, whether its id is null, repeated or neither.
+    Every row is judged by itself, whether its id is null, repeated or neither. Texts are read
+    twice, once for the estimates and once to be judged by them, and never leave their task.
     """
-    keyed = with_row_keys(documents)
-    rejected = keep(quality_verdicts(keyed, ROW, **limits).where("not kept")
-                    .select(F.col("id").alias("_rejected")), "rejected")
-    return keyed.join(rejected, F.col(ROW) == F.col("_rejected"), "left_anti").select(*documents.columns)
+    failed = _base_failed(min_words, max_repeat_percent)
+    marked = keep(document_statistics(documents, id_column, text_column, language_column, source_column)
+                  .withColumn("base_failed", failed), "text-statistics")
+    names, at = documents.columns, documents.columns.index(text_column)
+    row = StructType(documents.schema.fields)
+
+    def measure(batches):
+        for batch in batches:
+            texts = batch.column(0).field(at)
+            found = [text_statistics(text.as_py().encode() if text.is_valid else None) for text in texts]
+            columns = zip(*found) if found else [[] for _ in STATISTICS]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, pa.int64()) for c in columns)],
+                                             names=["row", "lang", "source", *STATISTICS])
+
+    # The row travels as one value, so that its columns clash with no others.
+    schema = StructType([StructField("row", row), *StructType.fromDDL(
+        "lang string, source string, " + ", ".join(f"{name} long" for name in STATISTICS)).fields])
+    measured = documents.select(F.struct(*(documents[name] for name in names)).alias("row"),
+                                F.col(language_column).cast("string").alias("lang"),
+                                F.col(source_column).cast("string").alias("source")).mapInArrow(measure, schema)
+    return (_judge(measured.withColumn("base_failed", failed), _estimates(marked, min_rows), max_distance)
+            .where("kept").select("row.*"))

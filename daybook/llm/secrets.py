@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from daybook.llm.tables import ROW, keep, with_row_keys
+from daybook.llm.tables import ROW_KEY, keep, with_row_keys
 
 # A private key from its first line through its last. Where the last line is missing, the key ends with its
 # lines of base64, which may follow headers and stand between quotes or escaped line ends.
@@ -127,15 +127,16 @@ def span_list(spans: Column, base_only: bool = False) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_live_secrets(documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def mask_live_secrets(documents: DataFrame, text_column: str = "text", stored: bool = False, **options) -> DataFrame:
     """The documents with every live-looking secret replaced by ``[secret]``; examples stay.
 
     All columns and rows are kept, and rows with null or repeated ids are masked like any other.
-    Longer values go first, so that one inside another leaves no rest.
+    Longer values go first, so that one inside another leaves no rest. ``stored`` documents are
+    read where they lie.
     """
-    keyed = with_row_keys(documents)
-    live = keep(find_secrets(keyed, ROW, text_column, **options).where("n_live > 0")
-                .select(F.col("id").alias("_live_row"),
+    keyed = with_row_keys(documents, stored)
+    live = keep(find_secrets(keyed.withColumn("_key", F.struct(*ROW_KEY)), "_key", text_column, **options).where("n_live > 0")
+                .select(*(F.col(f"id.{name}").alias(f"_live{name}") for name in ROW_KEY),
                         F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["hash"]).alias("_hashes")),
                 "live-secrets")
     values = F.array_distinct(F.transform(secrets_in(F.col(text_column)), lambda m: F.struct(
@@ -146,6 +147,6 @@ def mask_live_secrets(documents: DataFrame, text_column: str = "text", **options
     suspect = F.lit(False)
     for _, pattern, *_ in PATTERNS:
         suspect = suspect | F.coalesce(F.col(text_column), F.lit("")).rlike(pattern)
-    suspects = (keyed.where(suspect).join(live, F.col(ROW) == F.col("_live_row"), "left")
+    suspects = (keyed.where(suspect).join(live, [F.col(name) == F.col(f"_live{name}") for name in ROW_KEY], "left")
                 .withColumn(text_column, F.when(F.col("_hashes").isNull(), F.col(text_column)).otherwise(masked)))
     return keyed.where(~suspect).select(*documents.columns).unionByName(suspects.select(*documents.columns))

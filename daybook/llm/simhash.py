@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from daybook.llm.components import connected_components
-from daybook.llm.tables import ROW, keep, map_rows, with_row_keys
+from daybook.llm.tables import ROW_KEY, keep, map_rows, with_field, with_row_keys
 
 BITS = 64
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -59,8 +59,8 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: s
         value = fingerprint(row[1], shingle_words)
         return row[0], value - (1 << 64) if value >> 63 else value
 
-    return map_rows(documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary")),
-                    compute, "id long, bits long")
+    return map_rows(documents.select(id_column, F.col(text_column).cast("binary")), compute,
+                    with_field(documents.select(F.col(id_column).alias("id")), "bits", "long"))
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
@@ -234,7 +234,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7")
-    marked = keep(fingerprints(documents, id_column, text_column, shingle_words), "fingerprints")
+    named = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    marked = keep(fingerprints(named, "id", "text", shingle_words), "fingerprints")
     distinct = keep(marked.groupBy("bits").agg(F.min("id").alias("label")), "distinct-fingerprints")
     found = connected_components(links(distinct.where("label is not null"), max_distance))
     grouped = (distinct.join(found, distinct.label == found.node, "left")
@@ -244,16 +245,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                            shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+                            shingle_words: int = 4, max_distance: int = 4, stored: bool = False) -> DataFrame:
     """The documents with exactly one row of each duplicate group left, one with the smallest id.
 
     Columns are unchanged. Rows are told apart even if their ids are null or repeated; a null id
-    is left only where the whole group has none.
+    is left only where the whole group has none. Texts meet the list of copies to remove, which is
+    much shorter than the corpus; ``stored`` documents are read where they lie.
     """
-    keyed = with_row_keys(documents)
-    found = near_duplicates(keyed, ROW, text_column, shingle_words, max_distance).select("id", "component")
-    named = keyed.select(F.col(ROW).alias("_row"), F.col(id_column).alias("_name"))
-    first = F.min(F.struct(F.col("_name").isNull().alias("unnamed"), "_name", "_row"))
-    left = keep(found.join(named, F.col("id") == F.col("_row")).groupBy("component").agg(first.alias("first"))
-                .select(F.col("first._row").alias("_left")), "one-of-each")
-    return keyed.join(left, F.col(ROW) == F.col("_left"), "left_semi").select(*documents.columns)
+    keyed = with_row_keys(documents, stored)
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("name"), *ROW_KEY)
+    marked = keep(fingerprints(keyed.withColumn("_key", key), "_key", text_column, shingle_words), "fingerprints")
+    # Groups are found among the fingerprints themselves.
+    distinct = keep(marked.select("bits", F.col("bits").alias("label")).distinct(), "distinct-fingerprints")
+    found = connected_components(links(distinct, max_distance))
+    grouped = marked.join(found, F.col("bits") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "bits").alias("group"))
+    first = (grouped.groupBy(F.col("group").alias("_group")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size"))
+             .where("size > 1"))
+    copies = keep(grouped.join(first, F.col("group") == F.col("_group")).where("id != first")
+                  .select(*(F.col(f"id.{name}").alias(f"_copy{name}") for name in ROW_KEY)), "copies")
+    return keyed.join(copies, [F.col(name) == F.col(f"_copy{name}") for name in ROW_KEY], "left_anti").select(*documents.columns)

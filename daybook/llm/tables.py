@@ -29,15 +29,24 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-ROW = "_row_key"
+ROW_KEY = ("_row_file", "_row_number")
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """The rows, stored once, each with a number of its own in the column ROW.
+def with_row_keys(df: DataFrame, stored: bool = False) -> DataFrame:
+    """The rows, each with a file and a number of its own in the columns ROW_KEY.
 
     Ids in the data may be null or repeated; these numbers are neither, and stay the same in every read.
+    A table that is ``stored``, that is read from Parquet files as it is, is numbered by them; any
+    other is written once.
     """
-    return keep(df.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+    rows = df if stored else keep(df, "keyed-rows")
+    return rows.withColumns({"_row_file": F.xxhash64("_metadata.file_path"), "_row_number": F.col("_metadata.row_index")})
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def map_groups(df: DataFrame, compute: Callable[[list[tuple]], Iterable[tuple]], schema: str | StructType,
