@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.plans import (analytics, dimensions, forecasts, gold, managers, normalize, quality,
                            season, silver, warehouse)
 from daybook.session import fresh_dir, use_utc
-from daybook.sources import archive, catalog, storage
+from daybook.sources import archive, bodies, catalog, storage
 from daybook.sources.keyed import DailyTable, VersionedTable
 from daybook.sources.landed import Landed
 
@@ -447,6 +447,25 @@ def raw_archive_replay(spark: SparkSession, root: str) -> DataFrame:
                                   replayed["position_types"], replayed["gameweek_feed"])
 
 
+def raw_payload_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every landed JSON body once, then list what reads back for every request."""
+    t, path = _landed(spark, root), fresh_dir(spark, "payload-bodies")
+    bodies.archive_bodies(bodies.request_bodies("bootstrap", t.bootstrap_payloads)
+                          .unionByName(bodies.request_bodies("entry", t.entry_payloads)), path)
+    return bodies.archive_inventory(spark, path)
+
+
+def payload_player_days(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the main payload from its JSON; players by day with all fields that no schema names, as JSON."""
+    from pyspark.sql import functions as F
+
+    store = fresh_dir(spark, "payload-snapshots")
+    warehouse.ingest_payloads(spark, _landed(spark, root).bootstrap_payloads, store)
+    players = storage.read_snapshots(spark, f"{store}/player_daily")
+    return players.select("snapshot_date", "snapshot_ts", F.col("id").alias("player_id"), "web_name", "team_name", "position",
+                          "price_m", "starts_per_90", "current_gw", F.to_json("extra").alias("other_fields"))
+
+
 def daily_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every landed day into eight fresh snapshot stores; report what was written."""
     _landed(spark, root)

@@ -64,7 +64,7 @@ def current_gameweeks(gameweek_feed: DataFrame) -> DataFrame:
 
 
 def player_daily(player_feed: DataFrame, team_feed: DataFrame, position_types: DataFrame,
-                 gameweek_feed: DataFrame, combine_copies: bool = False) -> DataFrame:
+                 gameweek_feed: DataFrame, combine_copies: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """One enriched row per player per day.
 
     Numeric text is parsed (anything but a finite decimal is null), prices are in millions,
@@ -75,10 +75,11 @@ def player_daily(player_feed: DataFrame, team_feed: DataFrame, position_types: D
 
     With ``combine_copies`` the copies of a (player, day) are first collapsed by a map-side
     partial aggregate, so a feed that repeats one player very many times never sends the
-    copies through the shuffle; this costs a second shuffle.
+    copies through the shuffle; this costs a second shuffle. Feed columns named in ``also`` are
+    carried along behind the others.
     """
     listed = "_pos" in player_feed.columns
-    feed_cols = [c for c in PLAYER_COLUMNS if c in FEED_COLUMNS]
+    feed_cols = [*(c for c in PLAYER_COLUMNS if c in FEED_COLUMNS), *also]
     players = latest_run_per_day(player_feed).select(*feed_cols, *(["_pos"] if listed else []))
     if combine_copies:
         order = ["_pos"] if listed else [F.lit(0)]
@@ -105,7 +106,7 @@ def player_daily(player_feed: DataFrame, team_feed: DataFrame, position_types: D
     players = lookup(players, positions, {"snapshot_date": "snapshot_date", "element_type": "id"},
                      {"singular_name_short": "position"})
     players = attach_by_day(players, current_gameweeks(gameweek_feed), cols=["current_gw"])
-    return players.select(*PLAYER_COLUMNS)
+    return players.select(*PLAYER_COLUMNS, *also)
 
 
 def teams_daily(team_feed: DataFrame) -> DataFrame:
