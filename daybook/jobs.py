@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans import (analytics, dimensions, forecasts, gold, managers, normalize, quality,
-                           season, silver, warehouse)
+                           season, silver, squads, strength, warehouse)
 from daybook.session import fresh_dir, use_utc
 from daybook.sources import archive, bodies, catalog, storage
 from daybook.sources.keyed import DailyTable, VersionedTable
@@ -362,6 +362,54 @@ def best_eleven_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
     return season.best_eleven_by_gameweek(points, t.position_types)
 
 
+# Squads and teams
+
+def squad_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For every roster name that matches no player, the nearest player names and their ids."""
+    t = _landed(spark, root)
+    return squads.name_suggestions(gold.unmatched_squad_names(t.squad_roster, t.player_feed), t.player_feed)
+
+
+def squad_place_chains(spark: SparkSession, root: str) -> DataFrame:
+    """For each squad place that a manager changed, who replaced whom through the season."""
+    t = _landed(spark, root)
+    return squads.squad_place_chains(t.squad_transfers, t.squad_picks)
+
+
+def players_owned_together(spark: SparkSession, root: str) -> DataFrame:
+    """All groups of players that at least four tracked managers own together in the newest gameweek."""
+    t = _landed(spark, root)
+    return squads.players_owned_together(normalize.manager_picks_current(t.manager_picks, t.gameweek_feed))
+
+
+def owners_last_28_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and player, about how many managers had the player in the 28 days up to it.
+
+    One summary per day and player is stored; every period is answered from these alone.
+    """
+    t, store = _landed(spark, root), fresh_dir(spark, "owner-sketches")
+    storage.write_snapshot(squads.daily_owner_sketches(t.manager_picks), store)
+    return squads.owners_over_days(spark.read.parquet(store), t.manager_picks.select("snapshot_date"))
+
+
+def best_transfer_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    """For every tracked manager, the one affordable transfer that would improve the squad's form most."""
+    t = _landed(spark, root)
+    return squads.best_transfers(normalize.manager_picks_current(t.manager_picks, t.gameweek_feed), t.manager_picks,
+                                 load_player_daily(t))
+
+
+def player_state_at_deadline(spark: SparkSession, root: str) -> DataFrame:
+    """What managers could know of every player when each gameweek's deadline passed."""
+    t = _landed(spark, root)
+    return season.player_state_at_deadline(t.listed("player_feed"), t.gameweek_feed)
+
+
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Attack and defence strength of every team, estimated from all results so far."""
+    return strength.team_strength(_landed(spark, root).fixture_feed)
+
+
 # Data quality
 
 def feed_field_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.numeric import parse_decimal, tenths
 from daybook.operators.ranking import before_in_order, previous_in_order
 from daybook.operators.runs import latest_per_key, newest_rows
 from daybook.plans.analytics import PLAYER_GAMEWEEK_POINTS_SQL
@@ -74,6 +75,25 @@ def rival_differentials(final: DataFrame, picks_current: DataFrame) -> DataFrame
 
 # Players
 
+def player_state_at_deadline(player_feed: DataFrame, gameweek_feed: DataFrame) -> DataFrame:
+    """Every player as listed in the last run before each gameweek's deadline, as last announced.
+
+    ``player_feed`` carries ``_pos``; of a player listed twice the last listing counts.
+    """
+    runs = player_feed.select(F.col("snapshot_ts").alias("as_of_ts")).distinct()
+    deadlines = latest_per_key(newest_rows(gameweek_feed, "snapshot_ts"), ["id"], ["seq"], ["deadline_time"])
+    # A season's gameweeks and one row per run: both are calendar-sized.
+    chosen = (deadlines.where(F.col("deadline_time") <= player_feed.select(F.max("snapshot_ts")).scalar())
+              .join(F.broadcast(runs), F.col("as_of_ts") <= F.col("deadline_time"))
+              .groupBy(F.col("id").alias("gameweek"), "deadline_time").agg(F.max("as_of_ts").alias("as_of_ts")))
+    known = player_feed.join(F.broadcast(chosen), F.col("snapshot_ts") == F.col("as_of_ts")).select(
+        "gameweek", F.col("id").alias("player_id"), "deadline_time", "as_of_ts", "web_name", "status",
+        tenths("now_cost").alias("price_m"), parse_decimal("selected_by_percent").alias("ownership_pct"),
+        parse_decimal("form").alias("form"), "total_points",
+        (F.col("transfers_in_event") - F.col("transfers_out_event")).alias("net_transfers_event"), "_pos")
+    return latest_per_key(known, ["gameweek", "player_id"], ["_pos"], known.columns[2:-1])
+
+
 def transfer_pressure_backtest(silver: DataFrame) -> DataFrame:
     """Price moves to the next snapshot by tenths of transfer pressure, over the whole history.
 
