@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 from daybook.llm.tables import keep, map_rows
 from pyspark.sql.types import StructType
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)"""
+# A quote opens a value only straight after an equals sign; stray ones are ordinary characters.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
                     r"""|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
@@ -27,11 +28,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 SPACE = frozenset("br td th".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are text themselves: inside an article only their whole class can tell that they are not.
+TEXTS = HEADINGS | frozenset("p blockquote pre li dt dd figcaption".split())
+TITLE = re.compile(r"<(h[1-6])\b[^>]*>(.*?)</\1\b", re.DOTALL | re.IGNORECASE)
+# Articles with less than this share of the page's text are cards beside a story of at least so many characters.
+ARTICLE_SHARE, STORY_CHARS = 0.25, 200
 CONTAINERS = frozenset("div section ul ol dl table figure details center".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                  "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements that hold no article text.
-DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe "
+DROPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe "
                     "object svg canvas audio video menu dialog map title".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu "
                           "menubar toolbar".split())
@@ -44,10 +50,15 @@ DROPPED_NAMES = re.compile(
     r"|pagination|pager|skip-link|toolbars?|login|signup)(?=$|[\s_\d-]|[A-Z][a-z])")
 
 
-def _dropped_by(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element holds no article text by its tag, role or style, and whether by its name."""
+def _dropped_by(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element holds no article text by its tag, role or style, and whether by its name.
+
+    A form counts as a name: some sites wrap whole pages in one.
+    """
     if tag in DROPPED:
         return True, False
+    if tag == "form":
+        return False, True
     if not attributes or tag in ("html", "body", "main"):
         return False, False
     values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
@@ -55,6 +66,9 @@ def _dropped_by(tag: str, attributes: str) -> tuple[bool, bool]:
         return True, False
     if "display:none" in values.get("style", "").replace(" ", "").lower():
         return True, False
+    if in_article and tag in TEXTS:
+        return False, any(found.end() == len(name) for name in (values.get("class") or "").split()
+                          if (found := DROPPED_NAMES.match(name)))
     return False, any(DROPPED_NAMES.search(values.get(name, "")) for name in ("class", "id"))
 
 
@@ -63,7 +77,8 @@ class Page:
 
     Names like "widget" also stand on wrappers of whole articles. If a page has such names, a pass
     before measures what they hold: an element that is or contains the article, or holds most of
-    the page's text outside links, is not dropped by its name.
+    the page's text outside links, is not dropped by its name. Nor is a section of the article whose
+    id only repeats its heading.
     """
 
     def __init__(self, html: str):
@@ -77,7 +92,7 @@ class Page:
             self._read()
 
     def _reset(self) -> None:
-        self.named: list[tuple[int, int, int]] = []        # start, end, characters outside links
+        self.named: list[tuple[int, int, int, bool]] = []  # start, end, characters outside links, in the article
         self.articles: list[tuple[int, int, int, str]] = []    # characters, start, end, tag; outermost only
         self.prose = 0
         self.blocks: list[tuple[int, str]] = []            # region (2 article, 1 main, 0 other), text
@@ -91,8 +106,19 @@ class Page:
         whole = [x for x in self.articles if x[3] == "article"] or self.articles
         _, article, _, _ = max(whole, default=(0, -1, 0, ""))
         own = {start for _, start, _, _ in whole}
-        return frozenset(start for start, end, prose in self.named
-                         if start in own or start <= article < end or 2 * prose > self.prose)
+        return frozenset(start for start, end, prose, inside in self.named
+                         if start in own or start <= article < end or 2 * prose > self.prose
+                         or inside and self._titled(start, end, prose))
+
+    def _titled(self, start: int, end: int, prose: int) -> bool:
+        """Whether an element's id is made from its heading's words, and most of it is no links."""
+        title, markup = TITLE.search(self.html, start, end), MARKUP.match(self.html, start)
+        if not title or not markup:
+            return False
+        words = re.findall(r"\w+", unescape(MARKUP.sub("", title[2])).lower())
+        values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(markup[3])}
+        text = len(" ".join(MARKUP.sub(" ", self.html[start:end]).split()))
+        return len(words) > 1 and re.findall(r"[^\W_]+", values.get("id", "").lower()) == words and 2 * prose > text
 
     def _add(self, text: str) -> None:
         if not self.dropped:
@@ -134,7 +160,7 @@ class Page:
             self._pop(start)
         if tag in VOID:
             return
-        dropped, named = _dropped_by(tag, attributes)
+        dropped, named = _dropped_by(tag, attributes, self.inside["article"] > 0)
         if named and self.spared is not None:
             dropped = start not in self.spared
         if tag == "header" and not self.inside["article"]:
@@ -162,7 +188,7 @@ class Page:
         tag, start, first, dropped, named, before = self.open.pop()
         self._count(tag, -1)
         if named:
-            self.named.append((start, end, self.prose - before))
+            self.named.append((start, end, self.prose - before, self.inside["article"] > 0))
         if tag in ("article", "main") and not self.inside[tag] and not self.dropped:
             self.articles.append((self.prose - before, start, end, tag))
         self.dropped -= dropped
@@ -186,11 +212,16 @@ class Page:
             self.blocks.append((self._region(), text))
 
     def main(self) -> tuple[list[str], list[tuple[int, int, int]]]:
-        """The article's blocks, or those of the main element, or all; and subtrees among them."""
-        region = max((region for region, _ in self.blocks), default=0)
+        """The articles' blocks, or those of the main element, or all; and subtrees among them.
+
+        The narrowest region counts that holds a fair share of the page's text.
+        """
+        sizes = [sum(len(text) for region, text in self.blocks if region >= least) for least in range(3)]
+        region = max(least for least in range(3) if least == 0 or sizes[least] > 0 and (
+            sizes[least] >= ARTICLE_SHARE * sizes[0] or sizes[0] - sizes[least] < STORY_CHARS))
         places, kept = [0], []
         for block_region, text in self.blocks:
-            if block_region == region:
+            if block_region >= region:
                 kept.append(text)
             places.append(len(kept))
         subtrees = {(digest, places[first], places[last]) for digest, first, last in self.subtrees}

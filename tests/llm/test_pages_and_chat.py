@@ -121,3 +121,37 @@ def test_no_pages_give_an_empty_manifest(spark):
     path = fresh_dir(spark, "test-archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+STORY = [f"Paragraph {n} of the story, which goes on for a while and says what happened next." for n in range(4)]
+
+
+@pytest.mark.parametrize("page", [
+    # A form around the whole page, with a small one inside.
+    '<body><form action="x"><div class="menu"><a href="x">Menu</a></div>{}<form class="login">Name</form></form></body>',
+    # A card beside the story is no article.
+    '<body><div class="story">{}</div></body>',
+    # A stray quote in a tag.
+    '<article><p class="x""></p>{}<p id=o\'neil></p></article>',
+])
+def test_stories_stay_whole(page):
+    paragraphs = "".join(f"<p>{text}</p>" for text in STORY)
+    assert extraction.Page(page.format(paragraphs)).main()[0] == STORY
+
+
+def test_a_card_beside_the_story_does_not_replace_it():
+    page = "<div>" + "".join(f"<p>{text}</p>" for text in STORY) + "</div><article>Read on</article>"
+    assert extraction.Page(page).main()[0] == [*STORY, "Read on"]
+
+
+def test_quotes_open_values_only_after_an_equals_sign():
+    page = f"""<p>{STORY[0]}</p><p class="x"">{STORY[1]}</p><p>{STORY[2]}</p><p class=o'neil>{STORY[3]}</p><p title="a>b">It's "so".</p>"""
+    assert extraction.Page(page).main()[0] == [*STORY, """It's "so"."""]
+
+
+def test_names_inside_an_article():
+    page = f"""<article><h2 id="notices">Notices</h2><p class="share-price">{STORY[0]}</p><p class="ad">Buy</p>
+      <section id="related-work"><h2>Related work</h2><p>{STORY[1]}</p></section>
+      <section id="related-articles"><h2>Related articles</h2><a href="x">{STORY[2]}</a></section>
+      <section id="comments"><h2>Comments</h2><p>bad</p></section></article>"""
+    assert extraction.Page(page).main()[0] == ["Notices", STORY[0], "Related work", STORY[1]]
