@@ -55,15 +55,17 @@ class Pair:
                              for n in range(second.get_piece_size())]
         self.lengths = [np.fromiter(map(len, x), np.int64, len(x)) for x in (self.first_bytes, self.second_bytes)]
 
-        def encode(pieces: list[str]) -> list[list[int]]:
-            """Both tokenizers' ids, after their numbers; nothing where the bytes are not those of the piece."""
-            found = []
+        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            """Both tokenizers' ids after the number of the first's; nothing where the bytes are not the piece's."""
+            found, counts = [], []
             for piece, b in zip(pieces, second.encode(pieces, num_threads=1)):
                 a, whole = first.encode(" " + piece, add_special_tokens=False).ids, b" " + piece.encode()
                 same = (b"".join(map(self.first_bytes.__getitem__, a)) == whole
                         and b"".join(map(self.second_bytes.__getitem__, b)) == whole)
-                found.append([len(a), *a, *b] if same else [])
-            return found
+                before = len(found)
+                found += [len(a), *a, *b] if same else []
+                counts.append(len(found) - before)
+            return np.array(found, np.uint32), np.array(counts)
 
         self.pieces = PieceTable(encode)
 

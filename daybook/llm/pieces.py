@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
@@ -13,10 +13,10 @@ MOST_PIECES = 400_000        # pieces remembered before the table starts anew
 class PieceTable:
     """Remembers what ``encode`` gives for each different piece; natural text repeats most of them.
 
-    Only right where a tokenizer treats the pieces of a text independently of each other.
+    ``encode`` turns a list of pieces into all their ids and how many each piece has. Only right where a tokenizer treats the pieces of a text independently of each other.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], most: int = MOST_PIECES):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = MOST_PIECES):
         self.encode, self.most = encode, most
         self._forget()
 
@@ -29,11 +29,12 @@ class PieceTable:
         if len(self.rows) > self.most:
             self._forget()
         rows = self.rows
-        new = list({piece for piece in set(pieces) if piece not in rows})
-        for piece, ids in zip(new, self.encode(new) if new else ()):
-            rows[piece] = len(rows)
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
+        new = [piece for piece in set(pieces) if piece not in rows]
+        if new:
+            ids, counts = self.encode(new)
+            rows.update(zip(new, range(len(rows), len(rows) + len(new))))
+            self.ends.frombytes((len(self.ids) + np.cumsum(counts, dtype=np.int64)).tobytes())
+            self.ids.frombytes(ids.astype(np.uint32).tobytes())
         row = np.fromiter(map(rows.__getitem__, pieces), np.int64, len(pieces))
         ends = np.array(self.ends, np.int64)
         starts, counts = ends[row], np.diff(ends)[row]

@@ -1,16 +1,15 @@
 """Token ids as compact binary files: frequency-ranked, byte-aligned, read by table look-up.
 
-Every id is replaced by its rank among the corpus's ids, the most frequent first, so that small
-numbers are common. A number takes one to four bytes; two bits in a separate control byte say how
-many, four numbers to a control byte. A control byte so decodes by one look-up in a table of 256
-byte masks, with no branch per id.
+Every id is replaced by its rank among the ids of its block, the most frequent first, so that
+small numbers are common. A number takes one to four bytes; two bits in a separate control byte say
+how many, four numbers to a control byte. A control byte so decodes by one look-up in a table of
+256 byte masks, with no branch per id.
 
 A dataset is a folder:
 
-- ``vocabulary``: the id of every rank, as Parquet.
 - ``tokens``: files of blocks in ascending document id order. A block is a header (HEADER: mark,
-  documents, ids, bytes of ids), the documents' ids (64 bits; NO_ID for null), their numbers of
-  ids (32 bits), control bytes, number bytes, and END.
+  documents, ids, ranks, bytes of ids), the documents' ids (64 bits; NO_ID for null), their numbers
+  of ids and the ids of the ranks (32 bits), control bytes, number bytes, and END.
 - ``index``: per file how many ids all files before it hold, as Parquet. It is written last: a
   folder without an index is unfinished.
 """
@@ -29,11 +28,11 @@ from tokenizers import Tokenizer
 from daybook.llm.pieces import PieceTable
 from daybook.llm.tables import text_groups
 
-HEADER = struct.Struct("<4sIQQ")
+HEADER = struct.Struct("<4sIQIQ")
 MARK, END = b"TOK1", "\nEND\n"
 NO_ID = -(1 << 63)
-BLOCK_IDS = 1 << 18          # a block is closed once it holds this many ids
-FILE_BLOCKS = 64             # blocks to a file, about 32 MB
+BLOCK_IDS = 1 << 21          # a block is closed once it holds this many ids, about 4 MB
+FILE_BLOCKS = 8
 TEXTS_AT_ONCE = 2_000_000    # characters encoded together
 
 # For each control byte, which of the four bytes of its four numbers are stored.
@@ -59,7 +58,22 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
 def _pieces(tokenizer: bytes) -> PieceTable:
     """Looks up words of a tokenizer that never joins characters across white space."""
     encoder = Tokenizer.from_buffer(tokenizer)
-    return PieceTable(lambda words: [encoder.encode(word, add_special_tokens=False).ids for word in words])
+    special = {token.content: number for number, token in encoder.get_added_tokens_decoder().items()}
+
+    def encode_each(words):
+        ids = [found.ids for found in encoder.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([n for found in ids for n in found], np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def encode(words):
+        """All words as one text, which costs far less than one by one; a special token parts them."""
+        if not special or any(token in word for token in special for word in words):
+            return encode_each(words)
+        (text, mark), *_ = special.items()
+        ids = np.array(encoder.encode_batch_fast([text.join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == mark)
+        return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+
+    return PieceTable(encode)
 
 
 def _encode(table: PieceTable, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,26 +89,15 @@ def _encode(table: PieceTable, texts: list[str | None], end_id: int) -> tuple[np
     return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
 
-def _count_ids(texts: DataFrame, tokenizer, size: int, end_id: int) -> np.ndarray:
-    """How often the corpus holds each id; at most one row per id and task is shuffled."""
-    def run(batches):
-        total = np.zeros(size, np.int64)
-        for _, group in text_groups(batches, TEXTS_AT_ONCE):
-            total += np.bincount(_encode(_pieces(tokenizer.value), group, end_id)[0], minlength=size)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["id", "times"])
-
-    counts = np.zeros(size, np.int64)
-    for row in texts.mapInArrow(run, "id long, times long").groupBy("id").agg(F.sum("times")).collect():
-        counts[row[0]] = row[1]
-    return counts
-
-
-def _block(ids: list[np.ndarray], sizes: list[np.ndarray], numbers: list[np.ndarray]) -> bytes:
-    ids, sizes, numbers = (np.concatenate(x) for x in (ids, sizes, numbers))
-    control, data = pack(numbers)
-    return b"".join([HEADER.pack(MARK, len(ids), len(numbers), len(data)), ids.astype("<i8").tobytes(),
-                     sizes.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
+def _block(ids: list[np.ndarray], sizes: list[np.ndarray], tokens: list[np.ndarray]) -> bytes:
+    ids, sizes, tokens = (np.concatenate(x) for x in (ids, sizes, tokens))
+    times = np.bincount(tokens)
+    id_of = np.argsort(-times, kind="stable")[:np.count_nonzero(times)]
+    rank_of = np.empty(len(times), np.uint32)
+    rank_of[id_of] = np.arange(len(id_of), dtype=np.uint32)
+    control, data = pack(rank_of[tokens])
+    return b"".join([HEADER.pack(MARK, len(ids), len(tokens), len(id_of), len(data)), ids.astype("<i8").tobytes(),
+                     sizes.astype("<u4").tobytes(), id_of.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
@@ -108,18 +111,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """
     spark = documents.sparkSession
     with open(tokenizer_path, "rb") as file:
-        content = file.read()
-    tokenizer = spark.sparkContext.broadcast(content)
+        tokenizer = spark.sparkContext.broadcast(file.read())
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    size = max(Tokenizer.from_buffer(content).get_vocab_size(), end_id + 1)
-    id_of = np.argsort(-_count_ids(texts, tokenizer, size, end_id), kind="stable")
-    (spark.createDataFrame(list(enumerate(id_of.tolist())), "rank long, id long").coalesce(1)
-     .write.parquet(f"{path}/vocabulary"))
-    rank_of = np.empty(size, np.uint32)
-    rank_of[id_of] = np.arange(size, dtype=np.uint32)
 
     def blocks(batches):
-        ids, sizes, numbers, held = [], [], [], 0
+        ids, sizes, tokens, held = [], [], [], 0
         for group, group_texts in text_groups(batches, TEXTS_AT_ONCE):
             found, counts = _encode(_pieces(tokenizer.value), group_texts, end_id)
             names, start = group.fill_null(NO_ID).to_numpy(zero_copy_only=False), 0
@@ -128,13 +124,13 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                 part = counts[start:cut]
                 ids.append(names[start:cut])
                 sizes.append(part)
-                numbers.append(rank_of[found[:part.sum()]])
+                tokens.append(found[:part.sum()])
                 found, held, start = found[part.sum():], held + int(part.sum()), cut
                 if held >= BLOCK_IDS:
-                    yield _column("value", [_block(ids, sizes, numbers)])
-                    ids, sizes, numbers, held = [], [], [], 0
+                    yield _column("value", [_block(ids, sizes, tokens)])
+                    ids, sizes, tokens, held = [], [], [], 0
         if ids:
-            yield _column("value", [_block(ids, sizes, numbers)])
+            yield _column("value", [_block(ids, sizes, tokens)])
 
     # Hash and row number let equal ids spread over several ranges.
     order = ["id", "_hash", "_row"]
@@ -159,22 +155,22 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
         F.element_at(F.split("path", "/"), -1).alias("file"), "content")
 
 
-def _read_blocks(content: memoryview) -> Iterator[tuple[int, int, int, memoryview]]:
-    """(documents, ids, bytes of ids, rest of the block) of every block of a file."""
+def _read_blocks(content: memoryview) -> Iterator[tuple[int, int, int, int, memoryview]]:
+    """(documents, ids, ranks, bytes of ids, rest of the block) of every block of a file."""
     at, end = 0, END.encode()
     while at < len(content):
-        mark, documents, count, size = HEADER.unpack_from(content, at)
+        mark, documents, count, ranks, size = HEADER.unpack_from(content, at)
         at += HEADER.size
-        length = 12 * documents + -(-count // 4) + size
+        length = 12 * documents + 4 * ranks + -(-count // 4) + size
         if mark != MARK or content[at + length:at + length + len(end)] != end:
             raise ValueError("damaged block of token ids")
-        yield documents, count, size, content[at:at + length]
+        yield documents, count, ranks, size, content[at:at + length]
         at += length + len(end)
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        totals = [sum(count for _, count, _, _ in _read_blocks(memoryview(content.as_buffer())))
+        totals = [sum(count for _, count, *_ in _read_blocks(memoryview(content.as_buffer())))
                   for content in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())], names=["file", "n_ids"])
 
@@ -185,19 +181,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``offset`` counts the ids before the document in its file; :func:`token_starts` turns it into
     a place in the whole corpus.
     """
-    rows = spark.read.parquet(f"{path}/vocabulary").collect()      # one row per id of the tokenizer
-    id_of = np.zeros(len(rows), "<u4")
-    for rank, value in rows:
-        id_of[rank] = value
-
     def run(batches):
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 offset = 0
-                for documents, count, size, block in _read_blocks(memoryview(content.as_buffer())):
+                for documents, count, ranks, size, block in _read_blocks(memoryview(content.as_buffer())):
                     ids = np.frombuffer(block, "<i8", documents)
                     sizes = np.frombuffer(block, "<u4", documents, 8 * documents)
-                    control = np.frombuffer(block, np.uint8, -(-count // 4), 12 * documents)
+                    id_of = np.frombuffer(block, "<u4", ranks, 12 * documents)
+                    control = np.frombuffer(block, np.uint8, -(-count // 4), 12 * documents + 4 * ranks)
                     data = np.frombuffer(block, np.uint8, size, len(block) - size)
                     tokens = id_of[unpack(control, data, count)].tobytes()
                     ends = np.cumsum(sizes, dtype=np.int64)
