@@ -34,6 +34,8 @@ NO_ID = -(1 << 63)
 BLOCK_IDS = 1 << 21          # a block is closed once it holds this many ids, about 4 MB
 FILE_BLOCKS = 8
 TEXTS_AT_ONCE = 2_000_000    # characters encoded together
+# ASCII signs that end words, and never belong to a token with the letter or digit before them.
+SIGNS = '.,;:!?&$#*%)"'
 
 # For each control byte, which of the four bytes of its four numbers are stored.
 STORED = np.arange(4)[None, None, :] <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]
@@ -73,7 +75,24 @@ def _pieces(tokenizer: bytes) -> PieceTable:
         marks = np.flatnonzero(ids == mark)
         return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
 
-    return PieceTable(encode)
+    parts = PieceTable(encode)
+
+    def encode_parts(words):
+        """New words by their letters in lower case and their closing signs, of which fewer are new."""
+        pieces, starts = [], []
+        for word in words:
+            starts.append(len(pieces))
+            stem = word.rstrip(SIGNS)
+            if not stem[-1:].isalnum():
+                pieces.append(word)
+                continue
+            pieces.append(stem.lower() if stem.isascii() and stem.isalpha() else stem)
+            if len(stem) < len(word):
+                pieces.append(word[len(stem):])
+        ids, counts = parts.look_up(pieces)
+        return ids, np.add.reduceat(counts, starts)
+
+    return PieceTable(encode_parts)
 
 
 def _encode(table: PieceTable, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
