@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from daybook import jobs
+from daybook.functions.nested import stringify_complex
 from daybook.plans import warehouse
 from daybook.session import fresh_dir
 from daybook.sources import bodies
@@ -59,6 +60,8 @@ def test_a_new_field_is_queried_by_day_and_days_are_ingested_once(spark):
     players = spark.read.parquet(f"{store}/player_daily").select(
         F.dayofmonth("snapshot_date"), extra_field("extra", "mood", "struct<level:int>").getField("level"), "now_cost")
     assert sorted(map(tuple, players.collect())) == [(1, None, 55), (2, 3, 55), (3, 7, None)]
+    texts = stringify_complex(spark.read.parquet(f"{store}/player_daily")).orderBy("snapshot_date").select("extra").collect()
+    assert [r["extra"] for r in texts] == [None, '{"mood":{"level":3}}', '{"mood":{"level":7}}']
 
 
 def test_every_body_is_archived_once(spark, root, duck):
