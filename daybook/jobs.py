@@ -552,6 +552,23 @@ def _fresh_namespace(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+def player_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Store the player history by player, then follow ownership rises and price peaks in it."""
+    ns = _fresh_namespace(spark, "players")
+    history = catalog.save_by_key(silver.silver_base(load_player_daily(_landed(spark, root))), ns,
+                                  "player_history", "player_id", "snapshot_date")
+    return analytics.player_momentum(silver.with_player_trends(spark.table(history)))
+
+
+def regular_movers(spark: SparkSession, root: str, min_minutes: int = 900) -> DataFrame:
+    """Latest-day movers among regular players, by the warehouse's SQL function for any limit of minutes."""
+    t, ns = _landed(spark, root), _fresh_namespace(spark, "reports")
+    catalog.save_table(load_silver_player_daily(t), ns, "silver_player_daily", partition_by="snapshot_date")
+    catalog.save_table(t.squad_roster.select("web_name", "role"), ns, "gold_my_squad")
+    warehouse.publish_reports(spark, ns)
+    return catalog.call_function(spark, ns, f"movers(min_minutes => {int(min_minutes)})")
+
+
 def transfer_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     """Stationary score of players over the graph of players sold for players bought."""
     return managers.transfer_flow_rank(_distinct_transfers(_landed(spark, root)))

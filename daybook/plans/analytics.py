@@ -214,6 +214,28 @@ PROFILE_COLUMNS = ("expected_goals_per_90", "expected_assists_per_90", "expected
                    "saves_per_90", "starts_per_90", "clean_sheets_per_90")
 
 
+def player_momentum(silver: DataFrame) -> DataFrame:
+    """Each player's rises of ownership and price peak, with the newest day's values.
+
+    A rise is a run of rows whose ownership grew since the row before; ``current_rise`` is the one
+    that reaches the newest day, 0 if ownership did not grow on it. ``peak_date`` is the last day
+    at the highest price. Every step is keyed by player: a table stored by player is not shuffled.
+    """
+    grew = F.coalesce(F.col("ownership_chg_1d") > 0, F.lit(False))
+    upto = entity_window("player_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = F.struct("snapshot_date", "web_name", "price_m", "ownership_pct")
+    peak = F.when(F.col("price_m").isNotNull(), F.struct("price_m", "snapshot_date"))
+    rises = (silver.withColumn("_rise", F.count_if(~grew).over(upto)).groupBy("player_id", "_rise")
+             .agg(F.count_if(grew).alias("rows"), F.count(F.lit(1)).alias("days"),
+                  F.max(newest).alias("newest"), F.max(peak).alias("peak")))
+    return (rises.groupBy("player_id")
+            .agg(F.max("newest").alias("newest"), F.max("peak").alias("peak"), F.sum("days").alias("days"),
+                 F.max_by("rows", "_rise").alias("current_rise"), F.max("rows").alias("longest_rise"))
+            .select("player_id", "newest.web_name", "newest.snapshot_date", "days", "newest.ownership_pct",
+                    "current_rise", "longest_rise", "newest.price_m", F.col("peak.price_m").alias("peak_price_m"),
+                    F.col("peak.snapshot_date").alias("peak_date")))
+
+
 def regular_profiles(players: DataFrame, min_minutes: int = 450) -> DataFrame:
     """Per-90 profiles (nulls as 0) of players with ``min_minutes`` on the table-wide newest day."""
     latest = newest_rows(players, "snapshot_date").where(F.col("minutes") >= min_minutes)
@@ -530,3 +552,21 @@ SELECT player_id, row_number() OVER (PARTITION BY player_id ORDER BY similarity
        neighbour_id, similarity
 FROM s QUALIFY neighbour_rank <= 5
 """
+
+PLAYER_MOMENTUM_SQL = f"""
+WITH s AS ({SILVER_PLAYER_DAILY_SQL}),
+numbered AS (
+  SELECT *, coalesce(ownership_chg_1d > 0, false) AS grew,
+         row_number() OVER (PARTITION BY player_id ORDER BY snapshot_date) AS n,
+         max(price_m) OVER (PARTITION BY player_id) AS peak_price_m
+  FROM s),
+runs AS (
+  SELECT *, n - coalesce(max(CASE WHEN NOT grew THEN n END) OVER (PARTITION BY player_id ORDER BY snapshot_date), 0) AS rise
+  FROM numbered)
+SELECT player_id, arg_max(struct_pack(v := web_name), snapshot_date).v AS web_name, max(snapshot_date) AS snapshot_date,
+       count(*) AS days, arg_max(struct_pack(v := ownership_pct), snapshot_date).v AS ownership_pct,
+       arg_max(rise, snapshot_date) AS current_rise, max(rise) AS longest_rise,
+       arg_max(struct_pack(v := price_m), snapshot_date).v AS price_m, any_value(peak_price_m) AS peak_price_m,
+       max(CASE WHEN price_m = peak_price_m THEN snapshot_date END) AS peak_date
+FROM runs GROUP BY player_id
+"""

@@ -154,6 +154,8 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM player_feed)
   AND NOT EXISTS (SELECT 1 FROM squad_roster r WHERE r.web_name = s.web_name)
 """
 
+REGULAR_MOVERS_SQL = GOLD_MOVERS_SQL.replace("minutes > 0", "minutes >= 900")
+
 GOLD_SQUAD_LATEST_SQL = f"""
 SELECT r.role, s.* FROM {_SILVER} s JOIN squad_roster r ON r.web_name = s.web_name
 WHERE s.snapshot_date = (SELECT max(snapshot_date) FROM player_feed)
