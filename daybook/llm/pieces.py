@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-MOST_PIECES = 400_000        # pieces remembered before the table starts anew
+MOST_PIECES = 1_000_000        # pieces remembered before the table starts anew
 
 
 class PieceTable:

@@ -16,6 +16,7 @@ A dataset is a folder:
 
 from __future__ import annotations
 
+import json
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -66,8 +67,8 @@ def _pieces(tokenizer: bytes) -> PieceTable:
         ids = [found.ids for found in encoder.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([n for found in ids for n in found], np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    def encode(words):
-        """All words as one text, which costs far less than one by one; a special token parts them."""
+    def encode_apart(words):
+        """All words as one text, which costs less than one by one; a special token parts them."""
         if not special or any(token in word for token in special for word in words):
             return encode_each(words)
         (text, mark), *_ = special.items()
@@ -75,6 +76,28 @@ def _pieces(tokenizer: bytes) -> PieceTable:
         marks = np.flatnonzero(ids == mark)
         return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
 
+    suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+    ends_word = np.zeros(encoder.get_vocab_size() + 1, bool)
+    ends_word[[number for token, number in encoder.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode(words):
+        """Words of letters alone, nearly all, between spaces: the ids that end words part them."""
+        plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        letters = [word for word, is_plain in zip(words, plain) if is_plain]
+        ids = np.array(encoder.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        # Some letters fall apart when they are normalised; their words then end more than once.
+        if len(ends) != len(letters) or not letters:
+            return encode_apart(words)
+        if len(letters) == len(words):
+            return ids, np.diff(ends, prepend=0)
+        others, other_counts = encode_apart([word for word, is_plain in zip(words, plain) if not is_plain])
+        counts = np.empty(len(words), np.int64)
+        counts[plain], counts[~plain] = np.diff(ends, prepend=0), other_counts
+        merged, of_letters = np.empty(len(ids) + len(others), np.uint32), np.repeat(plain, counts)
+        merged[of_letters], merged[~of_letters] = ids, others
+        return merged, counts
+
     parts = PieceTable(encode)
 
     def encode_parts(words):
