@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.pieces import PieceTable
@@ -182,12 +182,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
      .write.option("lineSep", END).option("maxRecordsPerFile", FILE_BLOCKS).text(f"{path}/tokens"))
 
     # One row per file: small enough for one task at any size of the corpus.
-    part = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"part-(\d+)", r"-c(\d+)")]
-    before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*_place(F.col("file"))).rowsBetween(Window.unboundedPreceding, -1)
     (_files(spark, path).mapInArrow(_totals, "file string, n_ids long")
      .withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0))).write.parquet(f"{path}/index"))
 
 
+def _place(file: Column) -> list[Column]:
+    """A file's task and its number within the task; the random part of the name between them may look like either."""
+    return [F.regexp_extract(file, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+
+
 def _column(name: str, values: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], names=[name])
 

@@ -35,6 +35,14 @@ def documents(spark, root):
 
 # Token files
 
+def test_files_are_ordered_by_their_numbers_alone(spark):
+    # Made-up names whose random part holds what looks like a file number.
+    names = [f"part-{task:05d}-5be1a3f0-c123-4c55-c99a-c00000000001-c{number:03d}.txt" for task in (0, 2, 11) for number in (0, 1, 12)]
+    files = spark.createDataFrame([(name,) for name in reversed(names)], "file string")
+    assert [row[0] for row in files.orderBy(*token_files._place(F.col("file"))).collect()] == names
+    assert files.select(*token_files._place(F.col("file"))).distinct().count() == len(names)
+
+
 def test_numbers_of_every_length_survive_packing():
     numbers = np.array([0, 1, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7], np.uint32)
     for size in range(len(numbers) + 1):
