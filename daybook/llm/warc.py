@@ -15,8 +15,10 @@ import re
 import uuid
 import zlib
 from base64 import b32decode, b32encode
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -87,22 +89,56 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def _ranges(sizes: DataFrame, shard_bytes: int, bins: int = 16384) -> list[int]:
-    """First ids of the shards, from exact payload sums over equal id intervals.
+def _ranges(sizes: DataFrame, shard_bytes: int, parts: int = 16384) -> list[int]:
+    """First ids of the shards, from exact payload sums over id intervals.
 
-    Unlike sampled range partitioning this gives the same shards on every run. At most ``bins``
-    sums reach the driver.
+    Unlike sampled range partitioning this gives the same shards on every run. Intervals that
+    hold more than a shard are divided again, however unevenly the ids lie; what reaches the
+    driver is bounded by ``parts`` and a few sums per shard.
     """
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
+    known = sizes.where("page_id is not null").select("page_id", "length")
+    low, high = known.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
         return []
-    width = (high - low) // bins + 1
-    sums = (sizes.where("page_id is not null").groupBy(F.floor((F.col("page_id") - low) / width).alias("bin"))
-            .agg(F.sum("length").alias("bytes")).collect())
+    # Intervals to divide: first id, width of a part, and how far the last id is from the first.
+    open_intervals, closed = [(low, (high - low) // parts + 1, high - low)], []
+    while open_intervals:
+        firsts = np.array([first for first, *_ in open_intervals], np.int64)
+        widths, reach = (np.array([interval[at] for interval in open_intervals], np.uint64) for at in (1, 2))
+
+        def add_up(batches, firsts=firsts, widths=widths, reach=reach):
+            for batch in batches:
+                ids, lengths = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                own = np.searchsorted(firsts, ids, "right") - 1
+                ids, lengths, own = ids[own >= 0], lengths[own >= 0], own[own >= 0]
+                # Unsigned, as ids may lie further apart than a signed number can say.
+                offset = ids.view(np.uint64) - firsts[own].view(np.uint64)
+                inside = offset <= reach[own]
+                if not inside.any():
+                    continue
+                part = (offset // widths[own]).astype(np.int64)
+                places, which = np.unique(np.stack([own, part])[:, inside], axis=1, return_inverse=True)
+                total = np.zeros(places.shape[1], np.int64)
+                np.add.at(total, which.reshape(-1), lengths[inside])
+                yield pa.RecordBatch.from_arrays([pa.array(places[0]), pa.array(places[1]), pa.array(total)],
+                                                 names=["interval", "part", "bytes"])
+
+        sums = (known.mapInArrow(add_up, "interval long, part long, bytes long")
+                .groupBy("interval", "part").agg(F.sum("bytes").alias("bytes")).collect())
+        heavy = [row for row in sums if row["bytes"] > shard_bytes and widths[row["interval"]] > 1]
+        divided, again = {(row["interval"], row["part"]) for row in heavy}, []
+        for interval, part, size in sums:
+            first, width, last = open_intervals[interval]
+            if (interval, part) in divided:
+                finer = max(parts // len(heavy), 4 * (size // shard_bytes + 1))
+                again.append((first + part * width, (width - 1) // finer + 1, min(width - 1, last - part * width)))
+            else:
+                closed.append((first + part * width, size))
+        open_intervals = sorted(again)
     starts, filled = [], 0
-    for number, size in sorted((row[0], row[1]) for row in sums):
+    for first, size in sorted(closed):
         if filled and filled + size > shard_bytes:
-            starts.append(low + number * width)
+            starts.append(first)
             filled = 0
         filled += size
     return starts
@@ -121,25 +157,27 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html_column).cast("binary"), F.lit(b""))
     source = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
-                          payload.alias("payload"))
+                          payload.alias("payload"), F.sha1(payload).alias("sha1"))
     sizes = keep(source.select("page_id", F.octet_length("payload").cast("long").alias("length"),
-                               F.when(F.octet_length("payload") >= SMALLEST_REVISIT, F.sha2("payload", 256)).alias("same")),
+                               F.when(F.octet_length("payload") >= SMALLEST_REVISIT, F.col("sha1")).alias("same")),
                  "payload-sizes")
     originals = (sizes.where("same is not null").groupBy(F.col("same").alias("_same"))
                  .agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
     revisits = keep(sizes.join(originals, F.col("same") == F.col("_same")).where("page_id < refers_to")
-                    .select(F.col("page_id").alias("_page_id"), "refers_to").distinct(), "revisits")
+                    .select(F.col("page_id").alias("_page_id"), "_same", "refers_to").distinct(), "revisits")
     starts = _ranges(sizes, shard_bytes)
 
     def compress(row):
         page_id, url, data, length, sha1, refers_to = row
         record = build_record(page_id, url, data, length, sha1, refers_to, date)
-        shard = sum(start <= page_id for start in starts) if page_id is not None else 0
+        shard = bisect_right(starts, page_id) if page_id is not None else 0
         return shard, page_id, gzip.compress(record, 6, mtime=0)
 
-    described = source.join(revisits, F.col("page_id") == F.col("_page_id"), "left").select(
+    # By id and content: of pages that share an id, each keeps its own payload.
+    same_page = (F.col("page_id") == F.col("_page_id")) & (F.col("sha1") == F.col("_same"))
+    described = source.join(revisits, same_page, "left").select(
         "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
-        F.octet_length("payload").cast("long"), F.sha1("payload"), "refers_to")
+        F.octet_length("payload").cast("long"), "sha1", "refers_to")
     members = (map_rows(described, compress, "shard long, page_id long, member binary", rows=256)
                .repartition("shard").sortWithinPartitions("shard", "page_id", "member"))
 

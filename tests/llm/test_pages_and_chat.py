@@ -155,3 +155,26 @@ def test_names_inside_an_article():
       <section id="related-articles"><h2>Related articles</h2><a href="x">{STORY[2]}</a></section>
       <section id="comments"><h2>Comments</h2><p>bad</p></section></article>"""
     assert extraction.Page(page).main()[0] == ["Notices", STORY[0], "Related work", STORY[1]]
+
+
+def test_pages_that_share_an_id_keep_their_content(spark):
+    first, second = "a" * 1500, "b" * 1500
+    pages = spark.createDataFrame([(1, "u", first), (1, "u", second), (5, "u", first)], "page_id long, url string, html string")
+    path = fresh_dir(spark, "archives-test")
+    warc.write_archives(pages, path)
+    found = {(r["page_id"], r["record_type"], r["refers_to"], bytes(r["payload"] or b"").decode())
+             for r in warc.read_archives(spark, path).collect()}
+    assert found == {(1, "revisit", 5, ""), (1, "response", None, second), (5, "response", None, first)}
+
+
+@pytest.mark.parametrize("far", [[], [10 ** 15], [-2 ** 63, 2 ** 63 - 1]])
+def test_shards_are_even_wherever_ids_lie(spark, far):
+    ids = [*range(3000), *far]
+    sizes = spark.createDataFrame([(i, 100) for i in ids] + [(None, 100)], "page_id long, length long")
+    starts = warc._ranges(sizes, 10_000)
+    assert starts == sorted(set(starts)) and starts == warc._ranges(sizes.repartition(5), 10_000)
+    held = [0] * (len(starts) + 1)
+    for i in ids:
+        held[sum(start <= i for start in starts)] += 100
+    assert max(held) <= 10_000 and len(held) <= 2 * len(ids) / 100
+    assert warc._ranges(sizes.where("page_id is null"), 10_000) == []
