@@ -78,29 +78,31 @@ def labelled_sample(documents: DataFrame, text_column: str, language_column: str
                     per_language: int) -> list[tuple[str, str]]:
     """(text, language) of two windows, long and short, from up to ``per_language`` documents each.
 
-    Documents are taken by the hash of their id, so the same table gives the same sample. Only
-    ids are ranked, and every task passes on no more than ``per_language`` of a language.
+    Documents are taken by the hashes of their id and text, so the same table gives the same
+    sample; rows that repeat both count once. Only hashes are ranked, and every task passes on no
+    more than ``per_language`` different ones of a language.
     """
-    order = F.xxhash64(F.col(id_column).cast("string"))
+    hashes = {"_order": F.xxhash64(F.col(id_column).cast("string")), "_content": F.xxhash64(text_column),
+              "_language": F.col(language_column).cast("string")}
+    usable = F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")
+    labelled = documents.where(usable).select(*(value.alias(name) for name, value in hashes.items()))
 
     def first(df, *keys):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_order", "_id"))
-        return df.withColumn("_rank", rank).where(F.col("_rank") <= per_language)
+        rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy("_order", "_content"))
+        return df.withColumn("_rank", rank).where(F.col("_rank") <= per_language).select(*labelled.columns).distinct()
 
     # Ranked first in parts, so that a common language is not gathered from all tasks at once.
-    labelled = (documents.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-              .select(F.col(id_column).alias("_id"), F.col(language_column).cast("string").alias("_language"),
-                      order.alias("_order"), F.pmod(order, F.lit(PARTS)).alias("_part")))
-    picked = first(first(labelled, "_language", "_part"), "_language").select("_id", "_language", "_order")
+    picked = first(first(labelled, "_language", F.pmod("_order", F.lit(PARTS))), "_language")
     size = F.length(text_column)
 
     def window(length):
         start = F.pmod(F.col("_order"), F.greatest(F.lit(1), size - length + 1)) + 1
         return F.substring(F.col(text_column), start.cast("int"), F.lit(length))
 
-    # The picked ids are bounded by per_language for each language, so every task can hold them.
-    rows = (documents.join(F.broadcast(picked), F.col(id_column) == F.col("_id"))
-            .select("_order", "_language", window(BLOCK).alias("long"), window(60).alias("short")).collect())
+    # The picked hashes are bounded by per_language for each language, so every task can hold them.
+    rows = (documents.where(usable).select(text_column, *(value.alias(name) for name, value in hashes.items()))
+            .join(F.broadcast(picked), list(hashes), "left_semi")
+            .select(*hashes, window(BLOCK).alias("long"), window(60).alias("short")).distinct().collect())
     rows.sort(key=lambda row: (row["_order"], row["long"]))
     return [(row[name], row["_language"]) for name in ("long", "short") for row in rows if has_letter(row[name])]
 
