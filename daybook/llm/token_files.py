@@ -35,6 +35,7 @@ NO_ID = -(1 << 63)
 BLOCK_IDS = 1 << 21          # a block is closed once it holds this many ids, about 4 MB
 FILE_BLOCKS = 8
 TEXTS_AT_ONCE = 2_000_000    # characters encoded together
+MOST_WORDS = 800_000         # words remembered before the table starts anew
 # ASCII signs that end words, and never belong to a token with the letter or digit before them.
 SIGNS = '.,;:!?&$#*%)"'
 
@@ -115,7 +116,7 @@ def _pieces(tokenizer: bytes) -> PieceTable:
         ids, counts = parts.look_up(pieces)
         return ids, np.add.reduceat(counts, starts)
 
-    return PieceTable(encode_parts)
+    return PieceTable(encode_parts, MOST_WORDS)
 
 
 def _encode(table: PieceTable, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
