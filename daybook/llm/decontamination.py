@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 MIX = np.uint64(0x9E3779B97F4A7C15)      # odd multiplier that spreads word hashes over shingles
 TABLE_BITS = 20                          # first look-up of shingle hashes, by their top bits
 BLOCK_BYTES = 8_000_000                  # benchmark text searched for in one pass over the documents
+COMMON_SHARE, COMMON_LEAST = 0.001, 10   # an item shorter than a shingle is common in more documents than both allow
 # UTF-8 characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3[\x80-\x83\x87\x90-\xbf][\x80-\xbf]"
                       rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab][\x80-\xbf]|\xef\xbd[\xa6-\xbf]|\xef\xbe[\x80-\x9f]"
@@ -71,6 +72,7 @@ class Sketches:
         self.threshold, known = threshold, WordHashes()
         self.spans: set[int] = set()             # lengths of the runs that make up the items
         self.items, self.by_hash, everything = [], {}, []
+        self.short: set[int] = set()             # positions of items shorter than a shingle
         for item, text in items:
             words = words_of(text)
             if not words:
@@ -83,6 +85,8 @@ class Sketches:
             sketch = hashes[:floor(largest * (1 - threshold) + 1e-9) + 1]
             for value in sketch.tolist():
                 self.by_hash.setdefault(value, []).append(len(self.items))
+            if len(words) < size:
+                self.short.add(len(self.items))
             self.items.append((item, shingles))
             everything.append(hashes)
         self.sketched = self._table(np.array(list(self.by_hash), np.uint64))
@@ -96,6 +100,11 @@ class Sketches:
 
     def find(self, text: bytes | None, known: WordHashes) -> Iterator[tuple]:
         """(item, shared shingles, item's shingles) of the items that ``text`` contains."""
+        for index, shared in self.places(text, known):
+            yield self.items[index][0], shared, len(self.items[index][1])
+
+    def places(self, text: bytes | None, known: WordHashes) -> Iterator[tuple[int, int]]:
+        """(position in ``items``, shared shingles) of the items that ``text`` contains."""
         words = words_of(text)
         single = word_hashes(words, known)
         runs = {span: shingle_hashes(single, span) for span in self.spans}
@@ -108,10 +117,10 @@ class Sketches:
         shingles = {b" ".join(words[at:at + span]) for span, hashes in runs.items()
                     for at in np.flatnonzero(np.isin(hashes, self.hashes)).tolist()}
         for index in sorted(found):
-            item, wanted = self.items[index]
+            wanted = self.items[index][1]
             shared = len(wanted & shingles)
             if shared >= self.threshold * len(wanted) - 1e-9:
-                yield item, shared, len(wanted)
+                yield index, shared
 
 
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str, size: int, threshold: float):
@@ -159,17 +168,44 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, id_column: str =
     return result
 
 
+def _common(documents: DataFrame, sketches, text_column: str) -> frozenset[int]:
+    """Positions of the short items that are everyday wording: too many documents contain them.
+
+    At most one number per item of the block reaches the driver.
+    """
+    if not sketches.value.short:
+        return frozenset()
+    known = WordHashes()
+
+    def short(row):
+        found = [index for index, _ in sketches.value.places(row[0], known) if index in sketches.value.short]
+        return (found,) if found else None
+
+    counts = (map_rows(documents.select(F.col(text_column).cast("binary")), short, "found array<int>")
+              .select(F.explode("found").alias("item")).groupBy("item").count())
+    most = max(COMMON_LEAST, COMMON_SHARE * documents.count())
+    return frozenset(row["item"] for row in counts.where(F.col("count") > most).select("item").collect())
+
+
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, text_column: str = "text",
                             item_column: str = "item_id", item_text_column: str = "text",
                             shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns unchanged, in one pass per block."""
+    """The documents that contain no benchmark item, with their columns unchanged, in one pass per block.
+
+    An item shorter than a shingle, such as a single word, says nothing where it is everyday wording.
+    It removes no document if more than ten documents and more than one in a thousand contain it;
+    ``contained_items`` reports it all the same. Null and empty texts stay, as do rows with null
+    or repeated ids, each judged by its own text. An empty table or benchmark changes nothing.
+    """
+    given = documents
     for sketches in _blocks(benchmark, item_column, item_text_column, shingle_words, threshold):
         known, at = WordHashes(), documents.columns.index(text_column)
+        common = _common(given, sketches, text_column)
 
-        def clean(batches, sketches=sketches, known=known, at=at):
+        def clean(batches, sketches=sketches, known=known, at=at, common=common):
             for batch in batches:
                 texts = (value.as_py() for value in batch.column(at))
-                keep = [next(sketches.value.find(text.encode() if text else None, known), None) is None
+                keep = [all(index in common for index, _ in sketches.value.places(text.encode() if text else None, known))
                         for text in texts]
                 yield batch.filter(pa.array(keep, pa.bool_()))
 

@@ -2,7 +2,8 @@
 
 The automaton accepts every run of words of every template. Reading a text word by word gives
 the matching statistics: at each word, the longest run ending there that some template holds.
-Long runs that continue each other in the same template are chained into spans.
+Long runs that continue each other in the same template are chained into spans. Short notices
+count only where they stand whole: half of one says little.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql.types import StructType
 # Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Wording by which files state their licence, with the licence's label.
+# Wording by which files state their licence, with the licence's label. The short ones must stand whole.
+SHORT_WORDS = 16
 TEMPLATES = (
     ("mit", "Released under the MIT License"),
     ("mit", "This project is licensed under the terms of the MIT license"),
@@ -86,6 +88,8 @@ NAMES = {
     "unlicense": ("Unlicense",),
     "cc0": ("CC0", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0"),
 }
+# Names that mean other things as well, as in "the MIT faculty"; after "the" they need the word "License".
+AMBIGUOUS = {"MIT", "BSD", "ISC"}
 NOTICES = ("{}", "Licensed under {}", "Licensed under the {}", "Released under {}", "Released under the {}",
            "Distributed under the {}", "Available under the {}", "This work is licensed under the {}",
            "This project is licensed under the {}", "under the terms of the {}", "This project is licensed under the terms of the {}",
@@ -108,7 +112,8 @@ VERSIONS = ("4.0", "3.0", "2.5", "2.0", "1.0")
 
 def _short_notices():
     for label, names in NAMES.items():
-        yield from ((label, notice.format(name)) for name in names for notice in NOTICES)
+        yield from ((label, notice.format(name)) for name in names for notice in NOTICES
+                    if name not in AMBIGUOUS or not notice.endswith("the {}"))
     for code, names in CREATIVE_COMMONS.items():
         label = f"cc-{code}"
         yield from ((label, notice.format(f"CC {code}")) for notice in (*NOTICES, "License: {}", "under a {} license"))
@@ -250,8 +255,32 @@ class Automaton:
 
 @lru_cache(maxsize=1)
 def automaton(shortest: int) -> Automaton:
-    short = dict.fromkeys((label, text) for label, text in _short_notices() if len(words_of(text.encode())) >= shortest)
-    return Automaton(PHRASES, (*TEMPLATES, *short))
+    """Whole texts as templates; phrases and short notices, the latter marked by (label, words), as phrases."""
+    long = tuple((label, text) for label, text in TEMPLATES if len(words_of(text.encode())) >= SHORT_WORDS)
+    short = {}
+    for label, text in (*(t for t in TEMPLATES if t not in long), *_short_notices()):
+        words = words_of(text.encode())
+        if len(words) >= shortest:
+            short[b" ".join(words).decode()] = (label, len(words))
+    return Automaton({**PHRASES, **short}, long)
+
+
+def licence_spans(words: list[bytes], shortest: int, gap: int, covered: float) -> tuple[list, list, float]:
+    """Phrase places, labelled spans ``(label, start, end, share)``, and the largest share of any template."""
+    known = automaton(shortest)
+    found, runs = known.scan(words, shortest)
+    chains = known.spans(runs, gap)
+    spans = [(label, start, end, min(1.0, share)) for label, start, end, share, certain in chains
+             if certain and share >= covered]
+    reached = 0
+    # "CC BY" inside "CC BY-SA" is no notice of its own.
+    for start, end, label in sorted(((start, start + mark[1], mark[0]) for mark, start in found if isinstance(mark, tuple)),
+                                    key=lambda notice: (notice[0], -notice[1])):
+        if end > reached:
+            spans.append((label, start, end, 1.0))
+            reached = end
+    best = max([min(1.0, share) for *_, share, _ in chains] + [share for *_, share in spans], default=0.0)
+    return [place for place in found if isinstance(place[0], str)], sorted(spans), best
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -261,8 +290,8 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     ``phrases`` is ``array<struct<label,start>>``: every place where a phrase of PHRASES stands.
     ``spans`` is ``array<struct<label,start,end,share>>``: chains of runs of at least
     ``shortest`` words, at most ``gap`` words apart, that cover at least ``covered`` of a
-    template and fit no other licence as well. ``score`` is the largest share covered of any template, 0 to 1. Places are word
-    numbers from 0, ends exclusive. Null and empty texts have no words; repeated rows are
+    template and fit no other licence as well, and short notices that stand whole. ``score`` is the
+    largest share covered of any of them, 0 to 1. Places are word numbers from 0, ends exclusive. Null and empty texts have no words; repeated rows are
     scanned each; an empty table gives no rows.
     """
     named = documents.select(F.col(id_column).alias("id"))
@@ -272,12 +301,8 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def compute(row):
         words = words_of(row[1])
-        known = automaton(shortest)
-        found, runs = known.scan(words, shortest)
-        chains = known.spans(runs, gap)
+        found, spans, best = licence_spans(words, shortest, gap, covered)
         return (row[0], len(words), [dict(label=label, start=start) for label, start in found],
-                [dict(label=label, start=start, end=end, share=min(1.0, share))
-                 for label, start, end, share, certain in chains if certain and share >= covered],
-                min(1.0, max((share for *_, share, _ in chains), default=0.0)))
+                [dict(label=label, start=start, end=end, share=share) for label, start, end, share in spans], best)
 
     return map_rows(documents.select(F.col(id_column), F.col(text_column).cast("binary")), compute, schema)

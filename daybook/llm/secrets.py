@@ -1,7 +1,7 @@
 """Secret scans: credentials in whole texts, told apart by how many owners share them.
 
-A credential that many owners have is an example copied from documentation; one that a single
-owner has, in the format of a real one, is probably live. Candidates are compared over the
+A credential that many owners or many repositories have is an example copied from documentation;
+one that stays with its owner, in the format of a real one, is probably live. Candidates are compared over the
 whole corpus by hash, so no secret leaves its document. Everything is built-in Spark SQL.
 """
 
@@ -84,12 +84,13 @@ def secrets_in(text: Column) -> Column:
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  owner_column: str = "source", repository_column: str = "doc_id",
-                 max_owners: int = 2) -> DataFrame:
+                 max_owners: int = 2, max_repositories: int = 25) -> DataFrame:
     """``(id, spans, n_live, n_shared)`` per document.
 
     ``spans`` is ``array<struct<start,kind,end,hash,owners,repositories,live>>``: where each
     secret stands, the hash of its value, how many owners and repositories of the whole corpus
-    have it, and whether it looks live: at most ``max_owners`` have it and it is no placeholder.
+    have it, and whether it looks live: at most ``max_owners`` and ``max_repositories`` have it and it
+    is no placeholder.
     Null texts have no spans; a null owner or repository counts as one; repeated rows are
     scanned each; an empty table gives no rows. Counts combine before each shuffle, so a value
     that a third of the documents hold is a few partial counts.
@@ -111,7 +112,8 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     judged = (single.drop("repository").join(owned, F.col("hash") == F.col("_hash"))
               .groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(F.struct(
                   "start", "rank", "end", kind.alias("kind"), "hash", "owners", "repositories",
-                  (F.col("real") & (F.col("owners") <= max_owners)).alias("live")))).alias("spans")))
+                  (F.col("real") & (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+                  .alias("live")))).alias("spans")))
     none = F.array().cast(judged.schema["spans"].dataType)
     spans = F.coalesce("spans", none)
     return (scanned.select("row", "id").join(judged, F.col("row") == F.col("_row"), "left")

@@ -25,6 +25,7 @@ FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 ROWS_PER_COUNT = 1 << 16     # hashes whose bits are unpacked at a time
 QUERIES_AT_ONCE = 128        # fingerprints compared with the planes at a time
 GROUP = 1024                 # small neighbouring key groups are compared together up to this size
+CROWDED = 1 << 17            # fingerprints under one key that are compared in one task
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
@@ -176,10 +177,25 @@ def _keys(bits, blocks: int, max_distance: int):
     return F.array(*keys)
 
 
+def _split_crowded(keyed: DataFrame) -> DataFrame:
+    """Spread keys with more than CROWDED rows over several keys, so that no task holds them all.
+
+    Such a key's rows are cut into parts, and every two parts meet under a key of their own.
+    """
+    crowded = keep(keyed.groupBy(F.col("key").alias("_key")).count().where(F.col("count") > CROWDED)
+                   .select("_key", (F.ceil(F.col("count") * 2 / CROWDED)).cast("int").alias("parts")), "crowded-keys")
+    part = F.pmod(F.xxhash64("bits", F.lit("part")), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != part)
+    keys = F.transform(others, lambda other: F.xxhash64("key", F.least(part, other), F.greatest(part, other)))
+    return keyed.join(crowded, F.col("key") == F.col("_key"), "left").select(
+        "bits", "label", F.explode(F.when(F.col("parts").isNull(), F.array("key")).otherwise(keys)).alias("key"))
+
+
 def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """``(child, parent)`` labels of linked rows of ``distinct(bits, label)``.
 
-    At most one row per fingerprint and key leaves a task, however many pairs are close.
+    At most one row per fingerprint and key leaves a task, however many pairs are close, and no
+    task holds more than about CROWDED fingerprints of one key.
     """
     count = distinct.count()
     blocks = blocks_for(count, max_distance)
@@ -218,7 +234,7 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
         if held:
             yield search()
 
-    return (keyed.repartition("key").sortWithinPartitions("key").select("bits", "label", "key")
+    return (_split_crowded(keyed).repartition("key").sortWithinPartitions("key").select("bits", "label", "key")
             .mapInArrow(run, "child long, parent long"))
 
 

@@ -6,7 +6,10 @@ import re
 import numpy as np
 import xxhash
 
+from pyspark.sql import functions as F
+
 from daybook.llm import simhash
+from daybook.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, bits string, component string"
 
@@ -79,6 +82,19 @@ def test_near_duplicates_match_brute_force_with_odd_rows(spark):
     assert kept.columns == ["doc_id", "text", "bits", "component"]
 
 
+def test_crowded_keys_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 20)
+    rng = random.Random(4)
+    centres = [rng.getrandbits(63) for _ in range(3)]
+    values = sorted({c ^ sum(1 << b for b in rng.sample(range(40), rng.randint(0, 9))) for c in centres for _ in range(150)})
+    distinct = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "bits long, label long")
+    root = {r["node"]: r["component"] for r in connected_components(simhash.links(distinct, 4)).collect()}
+    assert {i: root.get(i, i) for i in range(len(values))} == smallest_reachable(dict(enumerate(values)), 4)
+    keyed = distinct.withColumn("key", F.lit(7).cast("long"))
+    sizes = [r["count"] for r in simhash._split_crowded(keyed).groupBy("key").count().collect()]
+    assert len(sizes) > 100 and max(sizes) < 50
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     twice = spark.createDataFrame([(5, "a b c d e", "", ""), (5, "a b c d e", "", ""), (None, "z", "", "")], SCHEMA)
