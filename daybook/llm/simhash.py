@@ -234,7 +234,9 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
         if held:
             yield search()
 
-    return (_split_crowded(keyed).repartition("key").sortWithinPartitions("key").select("bits", "label", "key")
+    # A key cannot be crowded where the whole table has no more fingerprints than a crowded key.
+    spread = _split_crowded(keyed) if count > CROWDED else keyed
+    return (spread.repartition("key").sortWithinPartitions("key").select("bits", "label", "key")
             .mapInArrow(run, "child long, parent long"))
 
 
