@@ -26,9 +26,10 @@ LISTS = {
 def newest_bodies(payloads: DataFrame) -> DataFrame:
     """Each day's newest request whose body is one whole JSON object.
 
-    A body that was cut short never stands for its day, however late it came.
+    A body that was cut short never stands for its day, however late it came. Nor does one in which an
+    object repeats a key, as a VARIANT cannot hold it.
     """
-    usable = payloads.where(is_json_object(F.col("body")))
+    usable = payloads.where(is_json_object(F.col("body")) & F.try_parse_json("body").isNotNull())
     newest = usable.groupBy("snapshot_date").agg(F.max(F.struct("snapshot_ts", "request_id")).alias("_newest"))
     return (usable.join(F.broadcast(newest), "snapshot_date")      # one row per day
             .where((F.col("snapshot_ts") == F.col("_newest.snapshot_ts")) & (F.col("request_id") == F.col("_newest.request_id")))

@@ -167,11 +167,11 @@ def test_roster_and_known_names(spark):
 
 def test_json_object_check(spark):
     from daybook.functions.nested import is_json_object
-    # Made-up bodies: objects, then a list, cut-short texts, more than one value, empty text and null.
-    texts = ['{"a": 1}', '  {"a": [1, 2]} ', '\n{"a": 1}\n', '[1]', '{"a": ', '{"a": 1} trailing', '{}, {}',
+    # Made-up bodies: objects, the last with a repeated key, then a list, cut-short texts, more than one value, empty text and null.
+    texts = ['{"a": 1}', '  {"a": [1, 2]} ', '\n{"a": 1}\n', '{"a": 1, "a": 2}', '[1]', '{"a": ', '{"a": 1} trailing', '{}, {}',
              '{} "b": 1', '{"a": 1}]', '', None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True] * 3 + [False] * 8
+    assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True] * 4 + [False] * 8
 
 
 def test_iso_instants(spark):
