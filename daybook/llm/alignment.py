@@ -7,7 +7,9 @@ one group are linked.
 
 How many documents hold a pair of token ids is counted over the whole corpus. The pairs of a
 bundle of documents are listed once for the bundle, and documents refer to them by their place in
-that list; so what is shuffled is the different pairs of each bundle, not all links.
+that list; so what is shuffled is the different pairs of each bundle, not all links. Every document
+stays a row of its own, and bundles meet their counts one at a time, so a task's memory does not
+depend on how many bundles it has.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -150,12 +153,13 @@ def _digests(pair: Pair, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_gr
     return found
 
 
-BUNDLE = ("ids array<long>, n_first array<long>, n_second array<long>, n_groups array<long>, digests array<string>, "
-          "sizes array<long>, places array<int>, times array<long>, pairs array<long>, holders array<long>")
+# ``pairs`` and ``holders`` are the bundle's and stand in its first document's row.
+BUNDLED = ("bundle long, id long, n_first long, n_second long, n_groups long, digest string, places array<int>, "
+           "times array<long>, pairs array<long>, holders array<long>")
 
 
-def _bundle(pair: Pair, texts: list[str | None]) -> tuple:
-    """The columns of BUNDLE after ``ids``, for texts that share a list of pairs."""
+def _bundle(pair: Pair, number: int, ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+    """The rows of BUNDLED for texts that share a list of pairs."""
     a, b, n_first, n_second = pair.encode(texts)
     a_group, b_group = group_tokens(*(np.cumsum(length[ids]) for length, ids in zip(pair.lengths, (a, b))))
     groups = int(a_group[-1]) + 1 if len(a) else 0
@@ -166,27 +170,33 @@ def _bundle(pair: Pair, texts: list[str | None]) -> tuple:
     pairs, place = np.unique(links, return_inverse=True)
     held, which = np.unique(owner[group] * max(1, len(pairs)) + place, return_inverse=True)
     text, place = np.divmod(held, max(1, len(pairs)))
-    return (n_first, n_second, np.bincount(owner, minlength=len(texts)),
-            _digests(pair, a.astype(np.int64), b.astype(np.int64), a_group, b_group, n_first + n_second),
-            np.bincount(text, minlength=len(texts)), place, np.bincount(which, weights=times, minlength=len(held)),
-            pairs, np.bincount(place, minlength=len(pairs)))
-
-
-def _weigh(batches):
-    """Bundles and what the corpus says of their pairs, to one row per document."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            ids, n_first, n_second, n_groups, digests, sizes, places, times, counts, best = (
-                column[row].values for column in batch.columns)
-            times, place = times.to_numpy(), places.to_numpy()
-            counts = (counts.to_numpy() if counts else np.zeros(0, np.int64))[place]
-            best = (best.to_numpy(zero_copy_only=False) if best else np.zeros(0, bool))[place]
-            ends = np.cumsum(sizes.to_numpy())
-            sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends], prepend=0))
-                    for x in (times, times * best, times * counts)]
-            yield pa.RecordBatch.from_arrays(
-                [ids, n_first, n_second, n_groups, *sums, digests],
-                names=["id", "n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+    by_text = np.cumsum(np.bincount(text, minlength=len(texts)))
+    by_bundle = np.full(len(texts), len(pairs))
+
+    def lists(ends: np.ndarray, values: np.ndarray, kind: type) -> pa.Array:
+        return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values.astype(kind)))
+
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(texts), number)), ids, pa.array(n_first), pa.array(n_second),
+         pa.array(np.bincount(owner, minlength=len(texts))),
+         pa.array(_digests(pair, a.astype(np.int64), b.astype(np.int64), a_group, b_group, n_first + n_second), pa.string()),
+         lists(by_text, place, np.int32), lists(by_text, np.bincount(which, weights=times, minlength=len(held)), np.int64),
+         lists(by_bundle, pairs, np.int64), lists(by_bundle, np.bincount(place, minlength=len(pairs)), np.int64)],
+        names=[field.split()[0] for field in BUNDLED.split(", ")])
+
+
+def _weigh(documents: pa.Table, weights: pa.Table) -> pa.Table:
+    """A bundle's documents, and what the corpus says of its pairs, to one row per document."""
+    at = weights["at"].to_numpy()
+    counts, best = np.zeros(len(at), np.int64), np.zeros(len(at), bool)
+    counts[at], best[at] = weights["count"].to_numpy(), weights["best"].to_numpy()
+    places, times = (documents[name].combine_chunks() for name in ("places", "times"))
+    ends = np.cumsum(places.value_lengths().to_numpy())
+    place, times = places.flatten().to_numpy(), times.flatten().to_numpy()
+    sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends], prepend=0)
+            for x in (times, times * best[place], times * counts[place])]
+    return pa.table([*(documents[name] for name in ("id", "n_first", "n_second", "n_groups")), *sums, documents["digest"]],
+                    names=["id", "n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokens(documents: DataFrame, byte_level_path: str, sentence_model_path: str, id_column: str = "doc_id",
@@ -206,27 +216,22 @@ def align_tokens(documents: DataFrame, byte_level_path: str, sentence_model_path
         models = spark.sparkContext.broadcast((first.read(), second.read()))
 
     def bundle(batches):
-        for ids, texts in text_groups(batches, BUNDLE_CHARS):
-            columns = [ids, *_bundle(load_pair(*models.value), texts)]
-            types = [pa.int64()] * 4 + [pa.string(), pa.int64(), pa.int32()] + [pa.int64()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([column if isinstance(column, (list, pa.Array)) else column.astype(kind.to_pandas_dtype())],
-                          pa.list_(kind)) for column, kind in zip(columns, types)],
-                names=[field.split()[0] for field in BUNDLE.split(", ")])
+        first = TaskContext.get().partitionId() << 32
+        for number, (ids, texts) in enumerate(text_groups(batches, BUNDLE_CHARS), first):
+            yield _bundle(load_pair(*models.value), number, ids, texts)
 
     texts = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    bundles = keep(texts.mapInArrow(bundle, BUNDLE).withColumn("bundle", F.monotonically_increasing_id()), "token-bundles")
-    counted = (bundles.select(F.explode(F.arrays_zip("pairs", "holders")).alias("x")).groupBy("x.pairs")
-               .agg(F.sum("x.holders").alias("count"))
-               .select("pairs", "count", F.shiftright("pairs", TOKEN_BITS).alias("token")))
+    bundled = keep(texts.mapInArrow(bundle, BUNDLED), "token-bundles")
+    pairs = bundled.select("bundle", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "x")).select(
+        "bundle", "at", F.col("x.pairs").alias("pair"), "x.holders")
+    counted = (pairs.groupBy("pair").agg(F.sum("holders").alias("count"))
+               .withColumn("token", F.shiftright("pair", TOKEN_BITS)))
     # A token has at most as many partners as the second tokenizer has ids.
     most = counted.groupBy(F.col("token").alias("_token")).agg(F.max("count").alias("most"))
     judged = counted.join(most, F.col("token") == F.col("_token")).select(
-        F.col("pairs").alias("_pair"), "count", (F.col("count") == F.col("most")).alias("best"))
-    weights = (bundles.select("bundle", F.posexplode("pairs").alias("at", "pair")).join(judged, F.col("pair") == F.col("_pair"))
-               .groupBy(F.col("bundle").alias("_bundle"))
-               .agg(F.array_sort(F.collect_list(F.struct("at", "count", "best"))).alias("weights")))
-    return (bundles.join(weights, F.col("bundle") == F.col("_bundle"), "left")
-            .select(*(field.split()[0] for field in BUNDLE.split(", ")[:8]), "weights.count", "weights.best")
-            .mapInArrow(_weigh, "id long, n_first long, n_second long, n_groups long, n_links long, n_best long, "
-                                "count_sum long, groups_sha256 string"))
+        F.col("pair").alias("_pair"), "count", (F.col("count") == F.col("most")).alias("best"))
+    weights = pairs.join(judged, F.col("pair") == F.col("_pair")).select(
+        F.col("bundle").alias("_bundle"), "at", "count", "best")
+    return (bundled.drop("pairs", "holders").groupBy("bundle").cogroup(weights.groupBy("_bundle"))
+            .applyInArrow(_weigh, "id long, n_first long, n_second long, n_groups long, n_links long, n_best long, "
+                                  "count_sum long, groups_sha256 string"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm import alignment, queries, resampling, token_files
+from daybook.llm.tables import keep
 
 SCHEMA = "doc_id long, text string, id string, row string, pair string"
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -146,6 +147,15 @@ def test_alignment_matches_a_plain_one(spark, monkeypatch, characters):
     assert alignment.align_tokens(table(spark, []), BYTES, PIECES).count() == 0
 
 
+def test_bundled_documents_stay_rows_of_their_own(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(alignment, "keep", lambda *given: kept.append(keep(*given)) or kept[-1])
+    rows = table(spark, ["Some words here", "and there", "", None] * 25).coalesce(1)
+    assert alignment.align_tokens(rows, BYTES, PIECES).count() == 100
+    # One list of pairs, and no row that grows with the documents beside it.
+    assert kept[0].count() == 100 and kept[0].where("size(pairs) > 0").count() == 1
+
+
 def test_alignment_query(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     found = queries.aligned_tokens(spark, root)
