@@ -188,3 +188,17 @@ def test_name_checks(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert [r[0] for r in df.select(is_untrimmed(F.col("n"))).collect()] == [False, True, False, False, False]
     assert [r[0] for r in texts_not_nfc(df.unionAll(df), "n").collect()] == [names[3]]
+
+
+def test_graph_scores_pass_no_table_through_the_driver(spark, monkeypatch):
+    from daybook.operators.graph import stationary_scores
+    edges = spark.createDataFrame([(1, 2, 3.0), (2, 1, 1.0), (2, 3, 1.0), (4, 1, 2.0)], "src bigint, dst bigint, weight double")
+    plans, frame = [], type(edges)
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df))
+    scores = dict(map(tuple, stationary_scores(edges).collect()))
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
+    start = 0.15 / 4 + 0.85 * scores[3] / 4
+    want = {1: start + 0.85 * (scores[2] / 2 + scores[4]), 2: start + 0.85 * scores[1], 3: start + 0.85 * scores[2] / 2, 4: start}
+    assert all(abs(scores[node] - score) < 1e-6 for node, score in want.items()) and abs(sum(scores.values()) - 1) < 1e-6
