@@ -106,6 +106,12 @@ def test_neighbours_of_signed_vectors_and_of_a_crowd_of_equal_ones(spark):
     assert len(got) == 600
 
 
+def test_neighbours_stay_exact_where_few_are_compared_first(spark, monkeypatch):
+    from daybook.operators import neighbours
+    monkeypatch.setattr(neighbours, "_FIRST_COMPARED", 1)
+    test_neighbours_exact_on_clustered_points(spark)
+
+
 def test_style_clusters_are_a_lloyd_fixed_point(spark, root):
     import numpy as np
     from daybook.plans.normalize import player_daily
