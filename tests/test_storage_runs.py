@@ -51,6 +51,19 @@ def test_bronze_text_parses_back(spark, root):
     assert text.where("stats LIKE '% %'").count() == 0
 
 
+def test_archived_days_are_written_where_they_are_put_together(spark):
+    from daybook.sources import archive
+    path, sc = f"{fresh_dir(spark, 'archive-test')}/days", spark.sparkContext
+    documents = spark.range(3).coalesce(1).select(F.date_add(F.lit("2025-08-01").cast("date"), F.col("id").cast("int")).alias(
+        "snapshot_date"), F.struct("id").alias("doc"))
+    sc.setJobGroup("archive-test", "archive")
+    archive.write_archive(documents, path)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs_run = sc.statusTracker().getJobIdsForGroup("archive-test")
+    assert sum(len(sc.statusTracker().getJobInfo(job).stageIds) for job in jobs_run) == 1
+    assert spark.read.text(path).count() == 3
+
+
 def test_archive_replay_equals_player_daily(spark, root, duck):
     cols = [c for c in normalize.PLAYER_COLUMNS if c != "snapshot_ts"]
     sql = (f"SELECT snapshot_date, snapshot_date::TIMESTAMPTZ AS snapshot_ts, {', '.join(cols[1:])} "
