@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import jobs
 from daybook.plans import season, squads
@@ -72,6 +73,17 @@ def test_every_transfer_is_in_one_chain(spark, folder):
     assert links == Counter(tuple(r[:4]) for r in log if tuple(r[:2]) not in hits and r["time"][:2] == "20") and links
 
 
+def test_more_squads_are_counted_by_more_tasks(spark, monkeypatch):
+    tasks, fit = [], squads.FPGrowth.fit
+    monkeypatch.setattr(squads.FPGrowth, "fit", lambda model, df: tasks.append(model.getNumPartitions()) or fit(model, df))
+    for count in (10, 100):
+        picks = spark.range(count).select(F.lit(1).alias("event"), F.col("id").alias("entry_id"), F.current_timestamp().alias(
+            "snapshot_ts"), F.explode(F.array(F.lit(1), F.lit(2))).cast("bigint").alias("element"))
+        monkeypatch.setattr(squads, "SQUADS_PER_TASK", 10)
+        assert [tuple(row) for row in squads.players_owned_together(picks).collect()] == [([1, 2], count, 1.0)]
+    assert tasks[1] == tasks[0] + 9
+
+
 def test_players_owned_together(spark, folder):
     t = Landed(spark, folder)
     found = {tuple(r["players"]): (r["owners"], r["share"]) for r in jobs.players_owned_together(spark, folder).collect()}
