@@ -222,33 +222,36 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())], names=["file", "n_ids"])
 
 
+def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Words remembered for writing, often by the same process, are of no use here and take much memory.
+    _pieces.cache_clear()
+    for batch in batches:
+        for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            offset = 0
+            for documents, count, ranks, size, block in _read_blocks(memoryview(content.as_buffer())):
+                ids = np.frombuffer(block, "<i8", documents)
+                sizes = np.frombuffer(block, "<u4", documents, 8 * documents)
+                id_of = np.frombuffer(block, "<u4", ranks, 12 * documents)
+                control = np.frombuffer(block, np.uint8, -(-count // 4), 12 * documents + 4 * ranks)
+                data = np.frombuffer(block, np.uint8, size, len(block) - size)
+                tokens = id_of[unpack(control, data, count)].tobytes()
+                ends = np.cumsum(sizes, dtype=np.int64)
+                starts = ends - sizes
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file] * documents, pa.string()), pa.array(ids, mask=ids == NO_ID),
+                     pa.array(offset + starts), pa.array(sizes.astype(np.int64)),
+                     pa.array([tokens[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
+                    names=["file", "id", "offset", "n_tokens", "ids"])
+                offset += count
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file, id, offset, n_tokens, ids)`` per document; ``ids`` are little-endian unsigned 32-bit integers.
 
     ``offset`` counts the ids before the document in its file; :func:`token_starts` turns it into
     a place in the whole corpus.
     """
-    def run(batches):
-        for batch in batches:
-            for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                offset = 0
-                for documents, count, ranks, size, block in _read_blocks(memoryview(content.as_buffer())):
-                    ids = np.frombuffer(block, "<i8", documents)
-                    sizes = np.frombuffer(block, "<u4", documents, 8 * documents)
-                    id_of = np.frombuffer(block, "<u4", ranks, 12 * documents)
-                    control = np.frombuffer(block, np.uint8, -(-count // 4), 12 * documents + 4 * ranks)
-                    data = np.frombuffer(block, np.uint8, size, len(block) - size)
-                    tokens = id_of[unpack(control, data, count)].tobytes()
-                    ends = np.cumsum(sizes, dtype=np.int64)
-                    starts = ends - sizes
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([file] * documents, pa.string()), pa.array(ids, mask=ids == NO_ID),
-                         pa.array(offset + starts), pa.array(sizes.astype(np.int64)),
-                         pa.array([tokens[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
-                        names=["file", "id", "offset", "n_tokens", "ids"])
-                    offset += count
-
-    return _files(spark, path).mapInArrow(run, "file string, id long, offset long, n_tokens long, ids binary")
+    return _files(spark, path).mapInArrow(_read_documents, "file string, id long, offset long, n_tokens long, ids binary")
 
 
 def token_starts(tokens: DataFrame, path: str) -> DataFrame:

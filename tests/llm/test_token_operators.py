@@ -36,6 +36,13 @@ def documents(spark, root):
 
 # Token files
 
+def test_reading_forgets_the_words_remembered_for_writing():
+    with open(WORDS, "rb") as file:
+        token_files._pieces(file.read())
+    assert token_files._pieces.cache_info().currsize and not list(token_files._read_documents(iter([])))
+    assert not token_files._pieces.cache_info().currsize
+
+
 def test_files_are_ordered_by_their_numbers_alone(spark):
     # Made-up names whose random part holds what looks like a file number.
     names = [f"part-{task:05d}-5be1a3f0-c123-4c55-c99a-c00000000001-c{number:03d}.txt" for task in (0, 2, 11) for number in (0, 1, 12)]

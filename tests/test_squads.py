@@ -78,7 +78,7 @@ def test_more_squads_are_counted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(squads.FPGrowth, "fit", lambda model, df: tasks.append(model.getNumPartitions()) or fit(model, df))
     for count in (10, 100):
         picks = spark.range(count).select(F.lit(1).alias("event"), F.col("id").alias("entry_id"), F.current_timestamp().alias(
-            "snapshot_ts"), F.explode(F.array(F.lit(1), F.lit(2))).cast("bigint").alias("element"))
+            "snapshot_ts"), F.explode(F.array(F.lit(1), F.lit(2)).cast("array<bigint>")).alias("element"))
         monkeypatch.setattr(squads, "SQUADS_PER_TASK", 10)
         assert [tuple(row) for row in squads.players_owned_together(picks).collect()] == [([1, 2], count, 1.0)]
     assert tasks[1] == tasks[0] + 9
