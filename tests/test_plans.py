@@ -1,7 +1,11 @@
 """Physical plan shapes that matter at scale."""
 
+import re
+
 from daybook import jobs
 from daybook.plans import analytics
+from daybook.sources import archive
+from daybook.sources.landed import Landed
 
 
 def _plan(df) -> str:
@@ -30,3 +34,13 @@ def test_latest_day_reads_one_column_of_the_feed(spark, root):
 def test_top_movers_limit_before_shuffle(spark, root):
     plan = _plan(analytics.top_movers_per_day(jobs.silver_player_daily(spark, root)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_archived_documents_are_put_together_in_one_shuffle(spark, root):
+    t = Landed(spark, root)
+    docs = archive.bootstrap_documents(t.listed("player_feed"), t.team_feed, t.position_types, t.gameweek_feed)
+    plan = _plan(docs.where("snapshot_date = DATE'2025-09-05'"))
+    # One for the items, and one for each feed's small list of runs.
+    assert plan.count("Exchange hashpartitioning") == 5
+    # Only the day asked for is read and moved.
+    assert plan.count("FileScan") == len(re.findall(r"DataFilters: \[[^]]*snapshot_date#\d+ = 2025-09-05", plan)) == 8
