@@ -8,6 +8,7 @@ from daybook import jobs
 from daybook.functions.nested import stringify_complex
 from daybook.plans import normalize, silver
 from daybook.plans import warehouse
+from daybook.plans.quality import payload_verdicts
 from daybook.session import fresh_dir
 from daybook.sources import storage
 from daybook.sources.landed import Landed
@@ -184,3 +185,31 @@ def test_day_rewritten_elsewhere_keeps_its_new_column(spark):
     spark.sql("SELECT 1 AS id, 'x' AS added").write.mode("overwrite").parquet(f"{store}/snapshot_date=2025-08-02")
     rows = storage.read_snapshots(spark, store).orderBy("snapshot_date").collect()
     assert [r["added"] for r in rows] == [None, "x"]
+
+
+def test_rows_gathered_by_day_are_the_same_and_moved_once(spark, root):
+    t = Landed(spark, root)
+    build = {
+        "players": lambda **how: normalize.player_daily(t.listed("player_feed"), t.team_feed, t.position_types, t.gameweek_feed, **how),
+        "profiles": lambda **how: normalize.manager_entry_daily(t.entry_payloads, **how),
+        "picks": lambda **how: normalize.manager_picks_current(t.manager_picks, t.gameweek_feed, **how),
+        "transfers": lambda **how: normalize.manager_transfers_daily(t.manager_transfers, **how),
+    }
+    for name, rows in build.items():
+        gathered, store = rows(by_day=True), f"{fresh_dir(spark, 'test-gathered')}/{name}"
+        assert gathered.columns == rows().columns
+        assert sorted(map(str, spark_rows(gathered))) == sorted(map(str, spark_rows(rows()))), name
+        storage.write_snapshot(gathered, store, by_day=True)
+        # Gathered days are written as few files, although no further shuffle comes before the write.
+        files, days = len(spark.read.parquet(store).inputFiles()), len(storage.day_folders(spark, store))
+        assert days <= files <= 4 * days, name
+
+
+def test_set_aside_requests_move_no_usable_body(spark, root):
+    payloads = Landed(spark, root).entry_payloads
+    copies = fresh_dir(spark, "test-copies")
+    normalize.landed_copies(payloads).write.parquet(copies)
+    _, found = payload_verdicts(payloads, spark.read.parquet(copies))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, spark_rows(found))) == sorted(map(str, spark_rows(payload_verdicts(payloads)[1])))
+    assert found.where("verdict = 'duplicate'").count() > 0
