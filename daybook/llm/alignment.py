@@ -15,22 +15,29 @@ depend on how many bundles it has.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm.pieces import PieceTable, ragged
+from daybook.llm.bpe import SPLIT_PATTERN, encode_text
+from daybook.llm.pieces import ragged
 from daybook.llm.tables import keep, text_groups
 
 BUNDLE_CHARS = 2_000_000     # characters whose documents share a list of pairs
-# A space after another kind of character: no token of either tokenizer holds both.
-CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+# Some words up to a space after another kind of character: no token of either tokenizer holds both.
+PIECE = re.compile(r" .{30,}?\S(?= .)|.+", re.DOTALL)
+LONG_PIECE = 300             # characters
+NOTHING = np.zeros(0, np.uint32)
 TOKEN_BITS = 20              # ids are below a million, so two fit into a 64-bit number
 
 
@@ -41,13 +48,59 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + at): byte for at, byte in enumerate(others)}
 
 
+def cut(text: str) -> list[str]:
+    """Short pieces that tokenizers treat independently of each other; the spaces between them are left out."""
+    return [piece[1:] for piece in PIECE.findall(" " + text)]
+
+
+def merges_by_rank(tokenizer: Tokenizer, settings: dict) -> bool:
+    """Whether ids alone say which tokens are merged first, and texts are split by SPLIT_PATTERN and not changed."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    if (settings["normalizer"] or settings["truncation"] or splitter.get("type") != "ByteLevel"
+            or splitter.get("add_prefix_space", True) or not splitter.get("use_regex", True)
+            or any(not token["special"] for token in settings["added_tokens"]) or model["type"] != "BPE"
+            or any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))):
+        return False
+    vocabulary, last = model["vocab"], -1
+    for merge in model["merges"]:
+        left, right = merge.split(" ") if isinstance(merge, str) else merge
+        merged = vocabulary[left + right]
+        if merged <= max(last, vocabulary[left], vocabulary[right]):
+            return False
+        last = merged
+    # A token that its own characters do not lead to is never given, but would be by its rank.
+    return byte_characters().keys() <= vocabulary.keys() and all(
+        len(tokenizer.model.tokenize(token)) == 1 for token in tokenizer.get_vocab(with_added_tokens=False))
+
+
+def text_encoder(file: bytes, tokens: list[bytes]) -> Callable[[list[str], str], np.ndarray]:
+    """Gives ids by a byte-level BPE tokenizer for a text and its pieces, or none where their bytes are not the text's.
+
+    Nearly all such tokenizers merge by rank. By ranks alone this is several times as fast, but takes
+    time quadratic in the length of a word, so texts with very long ones are left to the tokenizer.
+    """
+    tokenizer = Tokenizer.from_buffer(file)
+    tokenizer.encode_special_tokens = True
+    encoding = None
+    if merges_by_rank(tokenizer, json.loads(file)):
+        ranks = {token: number for number, token in enumerate(tokens) if token}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(pieces: list[str], text: str) -> np.ndarray:
+        if encoding and max(map(len, pieces)) <= LONG_PIECE:
+            return encode_text(encoding, text)
+        ids = [n for piece in pieces for n in tokenizer.encode(" " + piece, add_special_tokens=False).ids]
+        return np.array(ids if b"".join(map(tokens.__getitem__, ids)) == text.encode() else [], np.uint32)
+
+    return encode
+
+
 class Pair:
-    """Both tokenizers over pieces of text, with the length and the text bytes of every token."""
+    """Both tokenizers over whole texts, with the length and the text bytes of every token."""
 
     def __init__(self, byte_level: bytes, sentence_model: bytes):
         first = Tokenizer.from_buffer(byte_level)
-        first.encode_special_tokens = True
-        second = sentencepiece.SentencePieceProcessor(model_proto=sentence_model)
+        self.second = second = sentencepiece.SentencePieceProcessor(model_proto=sentence_model)
         characters = byte_characters()
         self.first_bytes = [b""] * first.get_vocab_size()
         for token, number in first.get_vocab(with_added_tokens=False).items():
@@ -57,40 +110,21 @@ class Pair:
                              else second.id_to_piece(n).replace("▁", " ").encode()
                              for n in range(second.get_piece_size())]
         self.lengths = [np.fromiter(map(len, x), np.int64, len(x)) for x in (self.first_bytes, self.second_bytes)]
-
-        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            """Both tokenizers' ids after the number of the first's; nothing where the bytes are not the piece's."""
-            found, counts = [], []
-            for piece, b in zip(pieces, second.encode(pieces, num_threads=1)):
-                a, whole = first.encode(" " + piece, add_special_tokens=False).ids, b" " + piece.encode()
-                same = (b"".join(map(self.first_bytes.__getitem__, a)) == whole
-                        and b"".join(map(self.second_bytes.__getitem__, b)) == whole)
-                before = len(found)
-                found += [len(a), *a, *b] if same else []
-                counts.append(len(found) - before)
-            return np.array(found, np.uint32), np.array(counts)
-
-        self.pieces = PieceTable(encode)
+        self.encode_first = text_encoder(byte_level, self.first_bytes)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts by the first and the second tokenizer, and how many each text has of them."""
-        pieces, sizes = [], []
-        for text in texts:
-            before = len(pieces)
-            if text:
-                pieces += CUT.split(text)
-            sizes.append(len(pieces) - before)
-        packed, counts = self.pieces.look_up(pieces)
-        text = np.repeat(np.arange(len(texts)), sizes)
-        # A text with a piece that differs has no tokens at all.
-        failed = np.bincount(text[counts == 0], minlength=len(texts)) > 0
-        heads = np.cumsum(counts) - counts
-        used = ~failed[text]
-        heads, counts, text = heads[used], counts[used], text[used]
-        n_first = packed[heads].astype(np.int64)
-        n_second = counts - 1 - n_first
-        totals = [np.bincount(text, weights=n, minlength=len(texts)).astype(np.int64) for n in (n_first, n_second)]
-        return packed[ragged(heads + 1, n_first)], packed[ragged(heads + 1 + n_first, n_second)], *totals
+        cuts = [cut(text) if text else [] for text in texts]
+        found = self.second.encode(list(chain.from_iterable(cuts)), num_threads=1)
+        owner = np.repeat(np.arange(len(texts)), [len(pieces) for pieces in cuts])
+        n_second = np.bincount(np.repeat(owner, [len(ids) for ids in found]), minlength=len(texts))
+        found, first, second = chain.from_iterable(found), [], []
+        for text, pieces, size in zip(texts, cuts, n_second.tolist()):
+            ids, whole = list(islice(found, size)), " " + (text or "")
+            same = b"".join(map(self.second_bytes.__getitem__, ids)) == whole.encode()
+            first.append(self.encode_first(pieces, whole) if text and same else NOTHING)
+            second.append(np.array(ids, np.uint32) if len(first[-1]) else NOTHING)
+        return np.concatenate(first), np.concatenate(second), *(np.array([len(ids) for ids in x]) for x in (first, second))
 
 
 @lru_cache(maxsize=2)
@@ -104,15 +138,19 @@ def group_tokens(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.nd
     Tokens follow each other without gaps, and both lists end at the same offset.
     """
     n = len(first_ends)
+    if not n:
+        return first_ends, second_ends
+    # How many tokens of each list end at or before every byte.
+    first_before, second_before = (np.cumsum(np.bincount(x)) for x in (first_ends, second_ends))
     # The token of the other list that covers a token's last byte reaches at least as far right.
-    right = np.concatenate([n + np.searchsorted(second_ends, first_ends), np.searchsorted(first_ends, second_ends)])
+    right = np.concatenate([n + second_before[first_ends - 1], first_before[second_ends - 1]])
     ends = np.concatenate([first_ends, second_ends])
     # A token of the second list that nothing outreaches is the last one of its group.
     alone = np.flatnonzero(ends[right[n:]] == second_ends) + n
     right[alone] = alone
     while not np.array_equal(farther := right[right], right):
         right = farther
-    groups = np.searchsorted(alone, right)
+    groups = (np.cumsum(right == np.arange(len(right))) - 1)[right]
     return groups[:n], groups[n:]
 
 
@@ -144,8 +182,12 @@ def _digests(pair: Pair, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_gr
     n_a, n_b = len(pair.first_bytes), len(pair.second_bytes)
     last = [np.diff(group, append=-1) != 0 for group in (a_group, b_group)]
     codes = np.concatenate([a + last[0] * n_a, 2 * n_a + b + last[1] * n_b])
-    order = np.argsort(np.concatenate([a_group * 2, b_group * 2 + 1]), kind="stable")
-    names, codes, at, found = _names(n_a, n_b), codes[order].tolist(), 0, []
+    # Before a token stand those of its own list and the other list's up to its group.
+    a_upto, b_upto = (np.cumsum(np.bincount(group)) for group in (a_group, b_group))
+    ordered = np.empty_like(codes)
+    ordered[np.arange(len(a)) + np.concatenate([[0], b_upto])[a_group]] = codes[:len(a)]
+    ordered[np.arange(len(b)) + a_upto[b_group]] = codes[len(a):]
+    names, codes, at, found = _names(n_a, n_b), ordered.tolist(), 0, []
     for size in totals.tolist():
         text = "".join(map(names.__getitem__, codes[at:at + size]))[:-1]
         found.append(hashlib.sha256(text.encode()).hexdigest() if size else "")
@@ -167,7 +209,8 @@ def _bundle(pair: Pair, number: int, ids: pa.Array, texts: list[str | None]) ->
     owner = np.empty(groups, np.int64)
     owner[a_group] = np.repeat(np.arange(len(texts)), n_first)
     group, links, times = _links(groups, _times(a_group, a), _times(b_group, b))
-    pairs, place = np.unique(links, return_inverse=True)
+    listed = pa.array(links).dictionary_encode()
+    pairs, place = listed.dictionary.to_numpy(), listed.indices.to_numpy().astype(np.int64)
     held, which = np.unique(owner[group] * max(1, len(pairs)) + place, return_inverse=True)
     text, place = np.divmod(held, max(1, len(pairs)))
     by_text = np.cumsum(np.bincount(text, minlength=len(texts)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import re
@@ -140,6 +141,38 @@ def plain_alignment(rows):
     return found
 
 
+def test_ranks_alone_encode_texts_but_not_very_long_words(monkeypatch):
+    by_ranks, encode_text = [], alignment.encode_text
+    monkeypatch.setattr(alignment, "encode_text", lambda encoding, text: by_ranks.append(text) or encode_text(encoding, text))
+    with open(BYTES, "rb") as first, open(PIECES, "rb") as second:
+        pair = alignment.Pair(first.read(), second.read())
+    texts = ["Some words, " * 100, "", "unbroken" * 20_000, "some " + "unbroken" * 50, None, "a  b\n c "]
+    ids, _, counts, _ = pair.encode(texts)
+    assert by_ranks == [" " + texts[0], " " + texts[5]]
+    plain = [Tokenizer.from_file(BYTES).encode(" " + text).ids if text else [] for text in texts]
+    assert ids.tolist() == sum(plain, []) and counts.tolist() == [len(x) for x in plain]
+
+
+@pytest.mark.parametrize("change", [{}, {"normalizer": {"type": "Lowercase"}}, {"merges": "reversed"}])
+def test_tokenizers_that_ranks_do_not_describe_encode_texts_themselves(change):
+    with open(BYTES, "rb") as file:
+        settings = json.loads(file.read())
+    if "merges" in change:
+        settings["model"]["merges"].reverse()
+    else:
+        settings |= change
+    tokenizer = Tokenizer.from_str(json.dumps(settings))
+    assert alignment.merges_by_rank(tokenizer, settings) == (not change)
+    characters, tokens = alignment.byte_characters(), [b""] * tokenizer.get_vocab_size()
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        tokens[number] = bytes(characters[c] for c in token)
+    encode = alignment.text_encoder(json.dumps(settings).encode(), tokens)
+    for text in ("some words, and more of them than one piece holds", "Some Words"):
+        # Texts that the tokenizer changes have no ids.
+        want = [] if "normalizer" in change and text != text.lower() else tokenizer.encode(" " + text).ids
+        assert encode(alignment.cut(text), " " + text).tolist() == want
+
+
 def test_groups_follow_the_common_ends():
     first, second = alignment.group_tokens(np.array([2, 3, 6, 9]), np.array([1, 3, 4, 5, 9]))
     assert first.tolist() == [0, 0, 1, 1] and second.tolist() == [0, 0, 1, 1, 1]
